@@ -238,3 +238,7 @@ def run_log_record(spark: SparkSession, data_dir: str) -> DataFrame:
     fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), workspace, history,
                                    autolog=True)
     return run_history.read_history(spark, history)
+
+
+# One typed row per dispatch: repeats of a RowID are exact copies.
+FIRE_CALLS_DEDUPLICATED_SQL = f"SELECT DISTINCT * FROM ({FIRE_CALLS_TYPED_LOAD_SQL})"
