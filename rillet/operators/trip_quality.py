@@ -66,22 +66,29 @@ def fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def distinct_dropoffs_per_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pickup zip and UTC month of pickup: trips, and approximate distinct drop-off zips.
-
-    HyperLogLog++ with relative standard deviation ``rsd``; null drop-off zips are not
-    counted, and a group with none gives 0.
+def distinct_dropoffs_per_month(trips: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per pickup zip and UTC month of pickup: trips, and distinct drop-off zips.
+
+    Null drop-off zips are not counted; a group with none gives 0. By default the
+    distinct count is exact, from two partially aggregated steps: (pickup, month,
+    drop-off) triples first, then per (pickup, month). Postal codes are a small
+    domain, so the first step's output is tiny next to the trips, and a pickup zip
+    holding a large share of trips is spread over its drop-off zips. HyperLogLog++
+    registers can collide for small groups (17 distinct values can read as 16), so the
+    sketch is used only when ``rsd`` is given, for columns with many distinct values.
     """
-    return (
-        trips.where(F.col("tpep_pickup_datetime").isNotNull())
-        .select(
-            "pickup_zip",
-            utc_month_key("tpep_pickup_datetime").alias("month"),
-            "dropoff_zip",
-        )
-        .groupBy("pickup_zip", "month")
-        .agg(
+    timed = trips.where(F.col("tpep_pickup_datetime").isNotNull()).select(
+        "pickup_zip", utc_month_key("tpep_pickup_datetime").alias("month"), "dropoff_zip"
+    )
+    if rsd is not None:
+        return timed.groupBy("pickup_zip", "month").agg(
             F.count(F.lit(1)).alias("n_trips"),
             F.approx_count_distinct("dropoff_zip", rsd).alias("n_dropoff_zips"),
         )
+    triples = timed.groupBy("pickup_zip", "month", "dropoff_zip").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return triples.groupBy("pickup_zip", "month").agg(
+        F.sum("n").alias("n_trips"),
+        F.count("dropoff_zip").alias("n_dropoff_zips"),
     )

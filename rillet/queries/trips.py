@@ -241,7 +241,7 @@ def distinct_dropoff_zips_approx(spark: SparkSession, data_dir: str) -> DataFram
     return trip_quality.distinct_dropoffs_per_month(_trips(spark, data_dir))
 
 
-# Exact counterpart of the sketch; the approximate query stays within 5% of it.
+# The same counts in SQL; the query computes the distinct counts exactly by default.
 DISTINCT_DROPOFF_ZIPS_EXACT_SQL = """
 SELECT pickup_zip, strftime(tpep_pickup_datetime AT TIME ZONE 'UTC', '%Y-%m') AS month,
        count(*) AS n_trips, count(DISTINCT dropoff_zip) AS n_dropoff_zips

@@ -215,7 +215,13 @@ def binary_files(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.load(folder)
 
 
-def image_source(spark: SparkSession, path: str, drop_invalid: bool = False) -> DataFrame:
+def image_source(spark: SparkSession, path: str, drop_invalid: bool = False,
+                 recursive: bool = True) -> DataFrame:
     """Spark's own ``image`` source over files on storage, flattened to image columns."""
-    df = spark.read.format("image").option("dropInvalid", drop_invalid).load(path)
+    df = (
+        spark.read.format("image")
+        .option("dropInvalid", drop_invalid)
+        .option("recursiveFileLookup", recursive)
+        .load(path)
+    )
     return df.select("image.*").select(*IMAGE_COLUMNS)
