@@ -65,3 +65,12 @@ def grid_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GRID_RANGE_EXTRACT_SQL = "SELECT sheet_id, row_no, cells[2:4] AS cells FROM sheet_rows"
+
+
+SHEET_IMPORT_REJECTS_SQL = """
+WITH r AS (SELECT sheet_id, row_no, cells[1:26] AS cells FROM sheet_rows),
+s AS (SELECT sheet_id, max(CASE WHEN row_no = 1 THEN len(cells) END) AS n_columns,
+             max(CASE WHEN row_no >= 2 THEN len(cells) END) AS widest_row
+      FROM r GROUP BY sheet_id)
+SELECT sheet_id, 'too_wide' AS reason, n_columns, widest_row FROM s WHERE widest_row > n_columns
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators import trip_quality
 from rillet.operators.features import pickup_features
 from rillet.operators.windows import sliding_window_mean_count, tumbling_window_agg
-from rillet.plans import feature_jobs
+from rillet.plans import feature_jobs, trip_checks
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 from rillet.store import TableStore
@@ -200,8 +200,13 @@ FEATURE_MONTHLY_BACKFILL_SQL = _backfill_sql()
 
 
 def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with the first reason it is unusable, or null when clean."""
-    return trip_quality.with_reject_reason(_trips(spark, data_dir))
+    """Every trip with the first reason it is unusable, or null when clean.
+
+    Runs the validation job on a new store: clean trips and quarantined trips go to
+    tables of their own, and the result reads both back.
+    """
+    store = new_store(spark, "trip-checks")
+    return trip_checks.quarantine_job(store, _trips(spark, data_dir))
 
 
 TRIPS_QUARANTINE_SQL = """
