@@ -24,10 +24,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group_int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
 def empty_as_null(c: Column | str) -> Column:
     """The text itself, or null when it is the empty string."""
     return F.nullif(_col(c), F.lit(""))
@@ -48,29 +44,27 @@ def strict_bool(c: Column | str) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
+def _parse_utc(text: Column, layout: str) -> Column:
+    """Parse ``text`` laid out as ``layout`` as a UTC wall-clock instant, else null.
+
+    An explicit ``+0000`` offset is appended, so the session time zone plays no part;
+    impossible dates and times give null.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{layout} Z"))
+
+
 def us_date(c: Column | str) -> Column:
     """Midnight UTC of a real calendar date written ``M/d/yyyy``, else null."""
     text = _col(c)
-    month, day, year = (_group_int(text, US_DATE_TEXT, i) for i in (1, 2, 3))
-    stamp = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(text.rlike(US_DATE_TEXT), stamp)
+    return F.when(text.rlike(US_DATE_TEXT), _parse_utc(text, "M/d/yyyy"))
 
 
 def us_timestamp_12h(c: Column | str) -> Column:
     """Wall-clock second of ``M/d/yyyy hh:mm:ss AM`` text, read as UTC; else null.
 
     Hours run 1 to 12; 12 AM is midnight and 12 PM is noon. Trailing text, other
-    layouts and impossible dates or times give null.
+    layouts and impossible dates or times give null. The regular expression pins the
+    layout exactly; one parse then checks the calendar and builds the instant.
     """
     text = _col(c)
-    pattern = US_TIMESTAMP_12H_TEXT
-    month, day, year, hour12, minute, second = (
-        _group_int(text, pattern, i) for i in (1, 2, 3, 4, 5, 6)
-    )
-    pm = F.regexp_extract(text, pattern, 7) == "PM"
-    hour24 = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    valid = text.rlike(pattern) & hour12.between(1, 12)
-    stamp = F.try_make_timestamp(
-        year, month, day, hour24, minute, second.cast("decimal(8,6)"), F.lit("UTC")
-    )
-    return F.when(valid, stamp)
+    return F.when(text.rlike(US_TIMESTAMP_12H_TEXT), _parse_utc(text, "M/d/yyyy h:mm:ss a"))

@@ -10,6 +10,7 @@ from rillet.ml.categories import attach_index, category_index
 from rillet.ml.splits import hash_split, random_split
 from rillet.operators import incidents
 from rillet.plans import fire_jobs
+from rillet.session import cut_lineage
 from rillet.sources.tables import read_table
 
 CATEGORY_INPUTS = ["CallType", "UnitType"]
@@ -137,7 +138,9 @@ FROM c
 def fire_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five model inputs per usable dispatch, as doubles, in the model's order."""
     frame = incidents.training_frame(_typed(spark, data_dir), keep_row_id=True)
-    index = category_index(incidents.training_frame(_typed(spark, data_dir)), CATEGORY_INPUTS)
+    index = cut_lineage(
+        category_index(incidents.training_frame(_typed(spark, data_dir)), CATEGORY_INPUTS)
+    )
     usable = frame.where(
         F.col("StationArea").isNotNull()
         & F.col("FinalPriority").isNotNull()

@@ -59,11 +59,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when a count proves it has at most ``max_rows``.
 
-    Larger inputs are returned unchanged, so the join falls back to a shuffle join
-    (and to adaptive skew handling) instead of flooding every executor.
+    ``df`` is checkpointed first, so counting it and joining it compute it once.
+    Larger inputs are not marked, so the join falls back to a shuffle join (with
+    adaptive skew handling) instead of flooding every executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    side = cut_lineage(df)
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

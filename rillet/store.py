@@ -52,6 +52,27 @@ def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeyError(f"key {shown} occurs {dup[0]['count']} times in the input")
 
 
+def key_profile(df: DataFrame, keys: list[str], partition_by: list[str]) -> list:
+    """Per partition value of ``df``: its rows and the largest number of rows sharing a key.
+
+    One job: rows are counted per key (and partition, which the key determines), then
+    per partition. Both steps aggregate partially before their shuffle. The result has
+    one row per touched partition, so it is metadata-sized.
+    """
+    per_key = df.groupBy(*keys, *partition_by).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_key.groupBy(*partition_by)
+        .agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
+        .collect()
+    )
+
+
+def _raise_on_duplicates(profile: list, name: str) -> None:
+    worst = max((r["most"] for r in profile), default=0)
+    if worst > 1:
+        raise DuplicateKeyError(f"input for {name} holds a key {worst} times")
+
+
 def null_safe_match(left: str, right: str, keys: list[str]):
     """Join condition equating ``keys`` of two aliased frames, null equal to null."""
     conds = [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
@@ -118,7 +139,7 @@ class TableStore:
         df.write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         try:
-            assert_unique_keys(staged, keys)
+            _raise_on_duplicates(key_profile(staged, keys, partition_by), name)
             staged.write.mode("overwrite").partitionBy(*partition_by).parquet(self.table_path(name))
             self._write_meta(
                 name, df, keys=list(keys), partition_by=list(partition_by), description=description
@@ -142,11 +163,13 @@ class TableStore:
         updates.select(*columns).write.parquet(staged_path)
         try:
             staged = self.spark.read.parquet(staged_path)
-            assert_unique_keys(staged, keys)
-            # Distinct partition values: one row per touched partition, metadata-sized.
-            touched = staged.select(*parts).distinct().collect()
+            touched = key_profile(staged, keys, parts)
+            _raise_on_duplicates(touched, name)
             if not touched:
                 return
+            if not parts:
+                self._merge_whole(name, staged, keys, columns)
+                return
             prune = reduce(
                 lambda a, b: a | b,
                 [
@@ -168,6 +191,26 @@ class TableStore:
         finally:
             fs.delete_own(self.spark, staged_path)
 
+    def _merge_whole(self, name: str, staged: DataFrame, keys: list[str], columns: list[str]):
+        """Merge into an unpartitioned keyed table: stage the merged rows, then replace.
+
+        The replacement removes the folder's metadata file with the data, so it is
+        written back afterwards.
+        """
+        meta = self.describe(name)
+        kept = self.read(name).alias("old").join(
+            staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
+        )
+        merged_path = scratch_path(self.spark, "merge-output")
+        kept.unionByName(staged.select(*columns)).write.parquet(merged_path)
+        try:
+            self.spark.read.parquet(merged_path).write.mode("overwrite").parquet(
+                self.table_path(name)
+            )
+            fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)
+        finally:
+            fs.delete_own(self.spark, merged_path)
+
     # -- derived tables -------------------------------------------------------------
 
     def replace(self, name: str, df: DataFrame, comment: str) -> None:

@@ -87,3 +87,11 @@ def test_replace_is_repeatable(spark, store):
     store.replace("db.d", df, "derived")
     assert _rows(store, "db.d") == [(1, 1, "a", 1)]
     assert store.describe("db.d")["comment"] == "derived"
+
+
+def test_unpartitioned_keyed_table(spark, store):
+    store.create_database("db")
+    a = spark.createDataFrame([(1, 1, "x", 1), (2, 2, "y", 2)], SCHEMA)
+    store.create_table("db.u", a, ["zip"], [], "no partitions")
+    store.merge("db.u", spark.createDataFrame([(2, 5, "z", 20), (3, 3, "w", 3)], SCHEMA))
+    assert _rows(store, "db.u") == [(1, 1, "x", 1), (2, 5, "z", 20), (3, 3, "w", 3)]
