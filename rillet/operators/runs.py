@@ -34,6 +34,11 @@ def latest_run(spark: SparkSession, runs: DataFrame) -> DataFrame:
     return spark.sql(LATEST_RUN_SQL)
 
 
+def experiment_runs(runs: DataFrame, experiment_id: str) -> DataFrame:
+    """The runs of one experiment, as a table (the filter reaches the Parquet scan)."""
+    return runs.where(F.col("experiment_id") == experiment_id)
+
+
 def metric_value(name: str):
     """Largest non-null, non-NaN value logged under ``name``, null when none."""
     values = F.transform(

@@ -58,3 +58,13 @@ def test_append_and_read_history(spark):
     assert hist.count() == 6
     mine = hist.where(hist.run_id == rec.run_id).first()
     assert mine.metrics[0]["value"] == 0.5 and mine.artifacts[0]["length"] == 10
+
+
+def test_experiment_runs_filter_reaches_scan(spark):
+    from rillet.operators.runs import experiment_runs
+    path = scratch_path(spark, "test-runs")
+    _runs(spark).write.parquet(path)
+    df = experiment_runs(spark.read.parquet(path), "e2")
+    assert sorted(r.run_id for r in df.collect()) == ["d", "e"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(experiment_id,e2)" in plan
