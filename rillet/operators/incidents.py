@@ -18,6 +18,7 @@ from rillet.functions.parsing import (
     us_date,
     us_timestamp_12h,
 )
+from rillet.operators.sketches import salted_quantiles
 
 # The export's declared columns, in file order, with their types.
 INCIDENT_SCHEMA = """CallNumber INTEGER,
@@ -152,13 +153,19 @@ def response_time_by_call_type(frame: DataFrame) -> DataFrame:
     )
 
 
-def response_time_quantiles(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per call type: timed rows and approximate median and 90th percentile seconds."""
+def response_time_quantiles(frame: DataFrame) -> DataFrame:
+    """Per call type: timed rows and approximate median and 90th percentile seconds.
+
+    Salted two-level KLL sketches, so the dominant call type is split over tasks.
+    """
     timed = frame.where(F.col("response_seconds").isNotNull())
-    return timed.groupBy("CallType").agg(
-        F.count(F.lit(1)).alias("n_timed"),
-        F.percentile_approx("response_seconds", 0.5, accuracy).alias("p50_response_seconds"),
-        F.percentile_approx("response_seconds", 0.9, accuracy).alias("p90_response_seconds"),
+    return salted_quantiles(
+        timed,
+        "CallType",
+        "response_seconds",
+        {"p50_response_seconds": 0.5, "p90_response_seconds": 0.9},
+        "n_timed",
+        kind="bigint",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.calendar import utc_month_key
+from rillet.operators.sketches import salted_quantiles
 
 
 def reject_rules():
@@ -51,18 +52,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Per pickup zip: exact fare count and approximate 50th and 90th percentiles.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so the work is partially
-    aggregated before the shuffle and a zip holding a large share of all trips does
-    not land whole in one task. Its rank error is at most ``n / accuracy``.
+    Salted two-level KLL sketches (see :mod:`rillet.operators.sketches`), so a zip
+    holding a large share of all trips is split over parallel tasks.
     """
     fares = trips.select("pickup_zip", "fare_amount").where(F.col("fare_amount").isNotNull())
-    return fares.groupBy("pickup_zip").agg(
-        F.count(F.lit(1)).alias("n_fares"),
-        F.percentile_approx("fare_amount", 0.5, accuracy).alias("fare_p50"),
-        F.percentile_approx("fare_amount", 0.9, accuracy).alias("fare_p90"),
+    return salted_quantiles(
+        fares, "pickup_zip", "fare_amount", {"fare_p50": 0.5, "fare_p90": 0.9}, "n_fares"
     )
 
 

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rillet.queries import fire, trips
@@ -16,9 +18,13 @@ def _rank_ok(values, got, q):
     return any(abs(p - target) <= 0.01 * n + 1e-9 for p in positions)
 
 
-def test_fare_quantiles(spark, sf001):
-    out = trips.fare_quantiles_by_zip_approx(spark, sf001).collect()
-    raw = spark.read.parquet(f"{sf001}/trips.parquet").where(F.col("fare_amount").isNotNull())
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fare_quantiles(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    out = trips.fare_quantiles_by_zip_approx(spark, d).collect()
+    assert dict(trips.fare_quantiles_by_zip_approx(spark, d).dtypes) == {
+        "pickup_zip": "int", "n_fares": "bigint", "fare_p50": "double", "fare_p90": "double"}
+    raw = spark.read.parquet(f"{d}/trips.parquet").where(F.col("fare_amount").isNotNull())
     groups = {}
     for r in raw.select("pickup_zip", "fare_amount").collect():
         groups.setdefault(r.pickup_zip, []).append(r.fare_amount)
