@@ -242,7 +242,7 @@ def fare_quantiles_by_zip_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def distinct_dropoff_zips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct drop-off zips per pickup zip and month, exact trip counts."""
+    """Distinct drop-off zips per pickup zip and month (exact unless a sketch is asked for), with trip counts."""
     return trip_quality.distinct_dropoffs_per_month(_trips(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB running reference SQL over the same tables."""
+"""Compare Spark results with DuckDB running SQL oracles over the same tables."""
 
 import datetime as dt
 import math
