@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import trip_quality
-from rillet.operators.features import pickup_features
 from rillet.operators.windows import sliding_window_mean_count, tumbling_window_agg
 from rillet.plans import feature_jobs, trip_checks
 from rillet.session import scratch_path

@@ -40,18 +40,6 @@ class TableNotFoundError(LookupError):
     """The named table has not been created in this store."""
 
 
-def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
-    """Raise :class:`DuplicateKeyError` when two rows of ``df`` share a key.
-
-    Null key parts compare equal, as they do in a merge. One aggregation over the key,
-    with partial aggregation before the shuffle; only one offending key is fetched.
-    """
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        shown = {k: dup[0][k] for k in keys}
-        raise DuplicateKeyError(f"key {shown} occurs {dup[0]['count']} times in the input")
-
-
 def key_profile(df: DataFrame, keys: list[str], partition_by: list[str]) -> list:
     """Per partition value of ``df``: its rows and the largest number of rows sharing a key.
 
