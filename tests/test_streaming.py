@@ -128,6 +128,29 @@ def test_dropoff_stream_counts_late_rows(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == 4
 
+    # With an explicit one-day lateness a row three days late is left out. Spark judges
+    # lateness against the watermark of the previous batch, so a filler batch comes
+    # between the newest rows and the late one.
+    bounded_parts = parts[:2] + [
+        [(datetime(2016, 1, 14, 10, 0, tzinfo=utc), 2)],
+        [(datetime(2016, 1, 11, 12, 10, tzinfo=utc), 1)],
+    ]
+    for i, rows in enumerate(bounded_parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/late/p{i}")
+    bounded = TableStore(spark, f"{root}/bounded")
+
+    def start_bounded():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{root}/late/*"))
+        return jobs.streaming_dropoff_features(stream, bounded, f"{root}/ckpt-bounded", *RANGE,
+                                               lateness="1 day")
+
+    _two_runs(start_bounded)
+    kept = bounded.read(feature_jobs.DROPOFF_TABLE).collect()
+    late_window_end = 1452515400  # 2016-01-11 12:30 UTC
+    assert all(r.ts != late_window_end for r in kept)
+    assert sum(r.count_trips_window_30m_dropoff_zip for r in kept) == 5
+
 
 def test_image_stream_processes_each_file_once(spark):
     from rillet.sources.images import image_rows, select_class_files
