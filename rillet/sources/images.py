@@ -202,8 +202,15 @@ def one_level_glob(root: str, extension: str) -> str:
 
 
 def select_class_files(files: DataFrame, root: str, extension: str = "png") -> DataFrame:
-    """Files directly inside a class folder below ``root`` with the given extension."""
-    return files.where(F.col("path").rlike(one_level_glob(root, extension)))
+    """Files directly inside a class folder below ``root`` with the given extension.
+
+    The prefix test reaches the Parquet scan of a stored listing, so row groups of
+    other folders are skipped before the exact pattern is checked.
+    """
+    prefix = root.rstrip("/") + "/"
+    return files.where(
+        F.col("path").startswith(prefix) & F.col("path").rlike(one_level_glob(root, extension))
+    )
 
 
 def binary_files(spark: SparkSession, folder: str, glob: str | None = None,

@@ -61,6 +61,27 @@ def _raise_on_duplicates(profile: list, name: str) -> None:
         raise DuplicateKeyError(f"input for {name} holds a key {worst} times")
 
 
+def partition_filter(parts: list[str], touched: list):
+    """A filter matching exactly the partition values in ``touched`` (null matches null).
+
+    With one partition column it is an ``IN`` list, which partition pruning applies
+    directly; with several it is an OR of null-safe equalities.
+    """
+    if len(parts) == 1:
+        p = parts[0]
+        values = [row[p] for row in touched]
+        known = [v for v in values if v is not None]
+        cond = F.col(p).isin(known) if known else F.lit(False)
+        return cond | F.col(p).isNull() if len(known) < len(values) else cond
+    return reduce(
+        lambda a, b: a | b,
+        [
+            reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(row[c])) for c in parts])
+            for row in touched
+        ],
+    )
+
+
 def null_safe_match(left: str, right: str, keys: list[str]):
     """Join condition equating ``keys`` of two aliased frames, null equal to null."""
     conds = [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
@@ -158,14 +179,7 @@ class TableStore:
             if not parts:
                 self._merge_whole(name, staged, keys, columns)
                 return
-            prune = reduce(
-                lambda a, b: a | b,
-                [
-                    reduce(lambda x, y: x & y, [F.col(p).eqNullSafe(F.lit(row[p])) for p in parts])
-                    for row in touched
-                ],
-            )
-            existing = self.read(name).where(prune)
+            existing = self.read(name).where(partition_filter(parts, touched))
             kept = existing.alias("old").join(
                 staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
             )

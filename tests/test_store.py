@@ -95,3 +95,12 @@ def test_unpartitioned_keyed_table(spark, store):
     store.create_table("db.u", a, ["zip"], [], "no partitions")
     store.merge("db.u", spark.createDataFrame([(2, 5, "z", 20), (3, 3, "w", 3)], SCHEMA))
     assert _rows(store, "db.u") == [(1, 1, "x", 1), (2, 5, "z", 20), (3, 3, "w", 3)]
+
+
+def test_merge_into_null_partition(spark, store):
+    store.create_database("db")
+    a = spark.createDataFrame([(1, 1, None, 1), (2, 2, "2016-01", 2)], SCHEMA)
+    store.create_table("db.n", a, ["zip", "ts"], ["yyyy_mm"], "null partition")
+    store.merge("db.n", spark.createDataFrame([(1, 1, None, 10), (3, 3, None, 3)], SCHEMA))
+    assert _rows(store, "db.n") == sorted(
+        [(1, 1, None, 10), (2, 2, "2016-01", 2), (3, 3, None, 3)], key=repr)
