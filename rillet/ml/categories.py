@@ -7,9 +7,10 @@ ordered by value in ascending code-point order, the order a ``StringIndexer`` wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.ranking import group_positions
 from rillet.session import broadcast_if_small
 
 
@@ -17,8 +18,9 @@ def category_index(frame: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, value, n_rows, idx`` for every non-null value of ``columns``.
 
     Values of all columns are counted in one aggregation (partially aggregated before
-    the shuffle). Ranking then runs per column over the distinct values only, which
-    is the model's vocabulary and far smaller than the rows.
+    the shuffle). The distinct values are then ranked by a distributed sort
+    (:func:`rillet.operators.ranking.group_positions`), so even a column with a very
+    large vocabulary is never ranked inside a single task.
     """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
@@ -29,8 +31,8 @@ def category_index(frame: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
+    ranked = group_positions(counts, "column_name", [F.desc("n_rows"), F.asc("value")], "idx")
+    return ranked.select("column_name", "value", "n_rows", "idx")
 
 
 def attach_index(frame: DataFrame, index: DataFrame, column: str, out: str) -> DataFrame:

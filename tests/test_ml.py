@@ -95,3 +95,18 @@ def test_classification_metrics():
     m = classification_metrics([(1.0, 1.0, 3), (0.0, 0.0, 5), (1.0, 0.0, 2)])
     assert m["accuracy"] == 0.8
     assert 0 < m["f1"] <= 1
+
+
+def test_group_positions_match_row_number(spark):
+    from pyspark.sql import Window
+
+    from rillet.operators.ranking import group_positions
+
+    rng = random.Random(11)
+    rows = [(rng.choice("ab"), rng.randint(0, 30), f"v{rng.randint(0, 500)}") for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, n int, v string").distinct().repartition(7)
+    order = [F.desc("n"), F.asc("v")]
+    got = {(r.g, r.n, r.v): r.position for r in group_positions(df, "g", order).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r.g, r.n, r.v): r.p for r in df.withColumn("p", F.row_number().over(w) - 1).collect()}
+    assert got == want
