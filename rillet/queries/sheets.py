@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import grids
+from rillet.plans import sheet_jobs
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
+from rillet.store import TableStore
 
 # The range every sheet is read with: the first 26 columns of every row.
 DEFAULT_RANGE = "A1:Z"
@@ -35,9 +38,14 @@ FROM s
 
 
 def sheet_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long table rows of every well-formed sheet (rejected sheets give none)."""
-    table, _ = grids.import_sheets(_rows(spark, data_dir))
-    return table
+    """Long table rows of every well-formed sheet (rejected sheets give none).
+
+    Runs the import job on a new store: the rows and the report of rejected sheets
+    are stored as tables, and the result reads the rows back.
+    """
+    store = TableStore(spark, scratch_path(spark, "sheet-import"))
+    return sheet_jobs.sheet_import_job(store, read_table(spark, data_dir, "sheet_rows"),
+                                       DEFAULT_RANGE)
 
 
 def sheet_import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,24 @@
 
 All three read the header line. With a declared schema the columns bind by position
 and fields that do not fit their type become null (``PERMISSIVE`` mode); without one
-every column is text named by the header.
+every column is text named by the header. White space around values is kept on
+both read and write (Spark's writer trims it unless told not to), so text survives a
+round trip exactly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Reader and writer options that keep white space around values.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def csv_declared(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """CSV with a header, typed by the DDL column list ``ddl`` (bound by position)."""
     return (
         spark.read.schema(ddl)
+        .options(**KEEP_SPACES)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
@@ -24,14 +30,22 @@ def csv_declared(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and types inferred from the values (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+    return spark.read.options(**KEEP_SPACES).csv(
+        path, header=True, inferSchema=True, multiLine=True, escape='"'
+    )
 
 
 def csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header; every column is text."""
-    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return spark.read.options(**KEEP_SPACES).csv(path, header=True, multiLine=True, escape='"')
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files under ``path``, replacing what is there."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .options(**KEEP_SPACES)
+        .option("header", True)
+        .option("escape", '"')
+        .csv(path)
+    )

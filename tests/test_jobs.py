@@ -62,3 +62,34 @@ def test_csv_sources(spark):
     assert [r.years for r in typed.collect()] == [31, None]
     inferred = csv_inferred(spark, folder)
     assert dict(inferred.dtypes)["Age"] == "string"
+
+
+def test_export_round_trips_through_csv(spark, data_root):
+    from rillet.operators.incidents import INCIDENT_SCHEMA, text_columns, type_incidents
+    from rillet.sources.csv import write_csv
+
+    raw = spark.read.parquet(f"{data_root}/odd/fire_calls.parquet")
+    folder = scratch_path(spark, "test-export-csv")
+    write_csv(raw, folder)
+    back = text_columns(csv_strings(spark, folder))
+    want = text_columns(raw)
+    assert back.columns == want.columns
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    typed_from_csv = type_incidents(text_columns(csv_declared(
+        spark, folder, INCIDENT_SCHEMA.replace("INTEGER", "STRING").replace("BOOLEAN", "STRING"))))
+    typed = type_incidents(raw)
+    assert typed_from_csv.exceptAll(typed).count() == 0
+
+
+def test_sheet_import_job_stores_rows_and_rejects(spark):
+    from rillet.plans import sheet_jobs
+
+    fetched = spark.createDataFrame(
+        [("ok", 1, ["a", "b"]), ("ok", 2, ["1"]), ("bad", 1, ["a"]), ("bad", 2, ["1", "2"])],
+        "sheet_id string, row_no int, cells array<string>",
+    )
+    store = TableStore(spark, scratch_path(spark, "test-sheets"))
+    rows = sheet_jobs.sheet_import_job(store, fetched)
+    assert sorted((r.col_no, r.value) for r in rows.collect()) == [(1, "1"), (2, "")]
+    rejects = store.read(sheet_jobs.REJECTS_TABLE).collect()
+    assert [(r.sheet_id, r.reason) for r in rejects] == [("bad", "too_wide")]
