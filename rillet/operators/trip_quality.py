@@ -35,14 +35,6 @@ def with_reject_reason(trips: DataFrame) -> DataFrame:
     return trips.withColumn("reason", reject_reason())
 
 
-def split_clean(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)``: clean rows without a reason, the others with theirs."""
-    marked = with_reject_reason(trips)
-    clean = marked.where(F.col("reason").isNull()).drop("reason")
-    quarantine = marked.where(F.col("reason").isNotNull())
-    return clean, quarantine
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row; nulls compare equal, nothing else changes.
 

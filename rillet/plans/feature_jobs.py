@@ -96,7 +96,7 @@ def monthly_pickup_backfill(
     """
     progress = f"{store.table_path(PICKUP_TABLE)}_backfill"
     months = month_starts(first_month, last_month)
-    for i, start in enumerate(months):
+    for start in months:
         marker = f"{progress}/{start:%Y-%m}.done"
         if fs.exists(store.spark, marker):
             continue

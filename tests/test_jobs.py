@@ -93,3 +93,9 @@ def test_sheet_import_job_stores_rows_and_rejects(spark):
     assert sorted((r.col_no, r.value) for r in rows.collect()) == [(1, "1"), (2, "")]
     rejects = store.read(sheet_jobs.REJECTS_TABLE).collect()
     assert [(r.sheet_id, r.reason) for r in rejects] == [("bad", "too_wide")]
+
+
+def test_range_source(spark):
+    from rillet.sources.tables import range_source
+
+    assert [r.id for r in range_source(spark, 1, 10).collect()] == list(range(1, 10))
