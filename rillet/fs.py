@@ -36,6 +36,14 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``, sorted; empty when it is absent."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
     """Write ``value`` as JSON to ``path``, replacing it in one rename.
 

@@ -16,10 +16,20 @@ Two ways of writing exist:
 
 Both are repeatable: running the same write again leaves the same table, which is
 what lets a stopped job simply be run again.
+
+A merge is also safe against a stop during its final overwrite: the merged content
+of the touched partitions is first written under the table's hidden ``_pending``
+folder and recorded by a marker file; only then are the partitions overwritten from
+it. Any later read or merge first applies a recorded merge that has no ``.done``
+file, so a stop at any point leaves either the old table or the finished merge.
+Recovery only adds files; a merge removes its own pending files once it has applied
+them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +40,7 @@ from rillet import fs
 from rillet.session import scratch_path
 
 META_FILE = "_table.json"
+PENDING_DIR = "_pending"
 
 
 class DuplicateKeyError(ValueError):
@@ -119,6 +130,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows with its declared columns, in declared order."""
+        self._finish_pending(name)
         meta = self.describe(name)
         schema = StructType.fromJson(meta["schema"])
         df = self.spark.read.schema(schema).parquet(self.table_path(name))
@@ -184,15 +196,44 @@ class TableStore:
                 staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
             )
             merged = kept.unionByName(staged.select(*columns))
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(self.table_path(name))
-            )
+            merge_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+            pending = f"{self.table_path(name)}/{PENDING_DIR}/{merge_id}"
+            marker = f"{pending}.json"
+            merged.write.partitionBy(*parts).parquet(pending)
+            fs.write_json(self.spark, marker, {"path": pending})
+            self._apply_merged(name, pending)
+            fs.delete_own(self.spark, marker)
+            fs.delete_own(self.spark, pending)
         finally:
             fs.delete_own(self.spark, staged_path)
 
+    def _apply_merged(self, name: str, merged_path: str) -> None:
+        """Overwrite the partitions held in ``merged_path`` with its rows.
+
+        Writing the same partitions with the same content again is harmless, so a stop
+        during this step is repaired by running it once more.
+        """
+        meta = self.describe(name)
+        schema = StructType.fromJson(meta["schema"])
+        merged = self.spark.read.schema(schema).parquet(merged_path).select(*schema.fieldNames())
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*meta["partition_by"])
+            .parquet(self.table_path(name))
+        )
+
+    def _finish_pending(self, name: str) -> None:
+        """Apply, in the order they were made, recorded merges that have not finished."""
+        folder = f"{self.table_path(name)}/{PENDING_DIR}"
+        names = fs.list_names(self.spark, folder)
+        for entry in names:
+            if not entry.endswith(".json") or entry[:-5] + ".done" in names:
+                continue
+            marker = fs.read_json(self.spark, f"{folder}/{entry}")
+            self._apply_merged(name, marker["path"])
+            fs.write_json(self.spark, f"{folder}/{entry[:-5]}.done", {"applied": True})
+
     def _merge_whole(self, name: str, staged: DataFrame, keys: list[str], columns: list[str]):
         """Merge into an unpartitioned keyed table: stage the merged rows, then replace.
 

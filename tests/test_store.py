@@ -104,3 +104,28 @@ def test_merge_into_null_partition(spark, store):
     store.merge("db.n", spark.createDataFrame([(1, 1, None, 10), (3, 3, None, 3)], SCHEMA))
     assert _rows(store, "db.n") == sorted(
         [(1, 1, None, 10), (2, 2, "2016-01", 2), (3, 3, None, 3)], key=repr)
+
+
+def test_merge_stopped_before_overwrite_is_finished_later(spark, store, monkeypatch):
+    store.create_database("db")
+    a = spark.createDataFrame([(1, 1, "2016-01", 1), (2, 2, "2016-01", 2), (3, 3, "2016-02", 3)],
+                              SCHEMA)
+    store.create_table("db.t", a, ["zip", "ts"], ["yyyy_mm"], "x")
+
+    class Stop(Exception):
+        pass
+
+    def stop(self, name, merged_path):
+        raise Stop()
+
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_apply_merged", stop)
+        with pytest.raises(Stop):
+            store.merge("db.t", spark.createDataFrame([(2, 2, "2016-01", 20)], SCHEMA))
+    # A new store object, as after a restart: reading finishes the recorded merge.
+    again = TableStore(spark, store.root)
+    expected = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 20), (3, 3, "2016-02", 3)]
+    assert _rows(again, "db.t") == expected
+    assert _rows(again, "db.t") == expected
+    again.merge("db.t", spark.createDataFrame([(4, 4, "2016-02", 4)], SCHEMA))
+    assert _rows(again, "db.t") == expected + [(4, 4, "2016-02", 4)]
