@@ -62,40 +62,43 @@ def _paeth(a: int, b: int, c: int) -> int:
 
 
 def _unfilter(raw: bytes, offset: int, width: int, height: int, bpp: int):
-    """Undo the per-line PNG filters; return (pixel bytes as uint8 array, next offset)."""
+    """Undo the per-line PNG filters; return (pixel bytes as uint8 array, next offset).
+
+    None, Sub and Up are whole-line numpy operations (uint8 arithmetic wraps modulo
+    256 as the format requires); Average and Paeth depend on the byte to the left, so
+    they run byte by byte.
+    """
     stride = width * bpp
     end = offset + height * (stride + 1)
     if end > len(raw):
         raise ValueError("image data too short")
+    lines = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1), offset=offset)
+    lines = lines.reshape(height, stride + 1)
     out = np.empty((height, stride), dtype=np.uint8)
-    prev = [0] * stride
+    prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        start = offset + y * (stride + 1)
-        kind = raw[start]
-        line = list(raw[start + 1:start + 1 + stride])
+        kind = lines[y, 0]
+        line = lines[y, 1:]
         if kind == 0:
             cur = line
         elif kind == 1:
-            cur = line
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
+            cur = np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint8).reshape(stride)
         elif kind == 2:
-            cur = [(v + p) & 0xFF for v, p in zip(line, prev)]
-        elif kind == 3:
-            cur = line
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line
+            cur = line + prev
+        elif kind in (3, 4):
+            cur_l, up = line.tolist(), prev.tolist()
             for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                up_left = prev[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + _paeth(left, prev[i], up_left)) & 0xFF
+                left = cur_l[i - bpp] if i >= bpp else 0
+                if kind == 3:
+                    pred = (left + up[i]) >> 1
+                else:
+                    pred = _paeth(left, up[i], up[i - bpp] if i >= bpp else 0)
+                cur_l[i] = (cur_l[i] + pred) & 0xFF
+            cur = np.array(cur_l, dtype=np.uint8)
         else:
             raise ValueError("unknown filter type")
         out[y] = cur
-        prev = cur
+        prev = out[y]
     return out, end
 
 

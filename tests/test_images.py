@@ -53,11 +53,11 @@ def test_matches_spark_image_source(spark):
     rng = random.Random(7)
     folder = scratch_path(spark, "test-images")
     files = []
-    for i in range(12):
+    for i in range(20):
         w, h, ch = rng.randint(1, 9), rng.randint(1, 9), rng.choice([1, 3, 4])
         pixels = [[tuple(rng.randrange(256) for _ in range(ch)) for _ in range(w)]
                   for _ in range(h)]
-        files.append((f"{folder}/c{i % 3}/img{i}.png", png(pixels, filter_type=i % 3)))
+        files.append((f"{folder}/c{i % 3}/img{i}.png", png(pixels, filter_type=i % 5)))
     files.append((f"{folder}/c0/broken.png", b"\x89PNG\r\n\x1a\nshort"))
     for path, content in files:
         os.makedirs(os.path.dirname(path), exist_ok=True)
