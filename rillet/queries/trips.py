@@ -208,6 +208,28 @@ def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_checks.quarantine_job(store, _trips(spark, data_dir))
 
 
+def clean_pickup_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup features for January 2016 built from validated trips only.
+
+    Runs the validation job, then the pickup feature job over its clean table, so
+    trips without times, ending before they start or with refunds do not feed the
+    features.
+    """
+    store = new_store(spark, "clean-features")
+    trip_checks.quarantine_job(store, _trips(spark, data_dir))
+    clean = store.read(trip_checks.CLEAN_TABLE)
+    return feature_jobs.pickup_feature_job(store, clean, *JANUARY_2016)
+
+
+CLEAN_PICKUP_FEATURE_JOB_SQL = _pickup_features_sql("2016-01-01", "2016-01-31").replace(
+    "FROM trips, range(0, 4) r(k)",
+    """FROM (SELECT * FROM trips
+            WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+              AND tpep_dropoff_datetime >= tpep_pickup_datetime
+              AND (fare_amount IS NULL OR fare_amount >= 0)) trips, range(0, 4) r(k)""",
+)
+
+
 TRIPS_QUARANTINE_SQL = """
 SELECT *,
        CASE WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup_time'
