@@ -99,3 +99,48 @@ def test_range_source(spark):
     from rillet.sources.tables import range_source
 
     assert [r.id for r in range_source(spark, 1, 10).collect()] == list(range(1, 10))
+
+
+def test_feature_job_after_killed_process(spark, sf001):
+    """A job process killed while writing leaves a store that a rerun repairs."""
+    import os
+    import signal
+    import subprocess
+    import sys
+    import textwrap
+    import time
+
+    root = scratch_path(spark, "test-killed")
+    table = f"{root}/feature_store_taxi.db/trip_pickup_features"
+    script = textwrap.dedent(f"""
+        from datetime import date
+        from pyspark.sql import SparkSession
+        from rillet.plans import feature_jobs
+        from rillet.store import TableStore
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .getOrCreate())
+        trips = spark.read.parquet("{sf001}/trips.parquet")
+        feature_jobs.pickup_feature_job(TableStore(spark, "{root}"), trips,
+                                        date(2016, 1, 1), date(2016, 1, 31))
+    """)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    child = subprocess.Popen([sys.executable, "-c", script], env=env,
+                             stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    deadline = time.time() + 120
+    while time.time() < deadline and child.poll() is None and not os.path.exists(table):
+        time.sleep(0.05)
+    killed = child.poll() is None
+    if killed:
+        os.kill(child.pid, signal.SIGKILL)
+    code = child.wait(timeout=60)
+    print(f"child {'killed while writing' if killed else 'finished'} after "
+          f"{time.time() - deadline + 120:.1f}s, exit {code}")
+
+    trips_df = spark.read.parquet(f"{sf001}/trips.parquet")
+    store = TableStore(spark, root)
+    want = pickup_features(trips_df, *RANGE)
+    for _ in range(2):
+        got = feature_jobs.pickup_feature_job(store, trips_df, *RANGE)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
