@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.trip_quality import with_reject_reason
-from rillet.session import stage
 from rillet.store import TableStore
 
 CLEAN_TABLE = "trips_checked.trips_clean"
@@ -21,10 +20,11 @@ QUARANTINE_TABLE = "trips_checked.trips_quarantine"
 def quarantine_job(store: TableStore, trips: DataFrame) -> DataFrame:
     """Write the clean and quarantine tables; return every trip with its reason.
 
-    The marked trips are staged once, so both tables come from one scan and one
-    evaluation of the rules.
+    Each table is written from its own filtered scan of the trips, with the rules
+    evaluated in the scan's projection. Every trip is written once, to one of the two
+    tables, rather than first copied whole to a staging area.
     """
-    marked = stage(with_reject_reason(trips), "trip-checks")
+    marked = with_reject_reason(trips)
     store.create_database(CLEAN_TABLE.split(".")[0])
     store.replace(CLEAN_TABLE, marked.where(F.col("reason").isNull()).drop("reason"),
                   "Trips fit for the feature jobs")
