@@ -9,6 +9,7 @@ refits.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import pyspark
@@ -23,6 +24,7 @@ from rillet.operators.incidents import training_frame
 from rillet.session import scratch_path
 
 DEFAULT_EXPERIMENT = "fire-dispatch-als"
+log = logging.getLogger(__name__)
 
 
 def run_name(train_weight: float, test_weight: float, seed: int) -> str:
@@ -131,6 +133,9 @@ def train_dispatch_model(
     skipped: dict[str, dict[str, int]] = {}
     for r in skipped_rows:
         skipped.setdefault(r["split"], {})[r["reason"]] = r["count"]
+    for split_name, reasons in sorted(skipped.items()):
+        log.info("%s rows the model skipped: %s", split_name,
+                 ", ".join(f"{k}={v}" for k, v in sorted(reasons.items())))
 
     record.params = {"maxDepth": str(max_depth), "seed": str(seed),
                      "trainWeight": str(train_weight), "testWeight": str(test_weight)}
