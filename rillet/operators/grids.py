@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.session import broadcast_if_small
+from rillet.session import broadcast_if_small, cut_lineage
 
 OK, TOO_WIDE, HEADER_ONLY = "ok", "too_wide", "header_only"
 
@@ -97,7 +97,8 @@ def import_sheets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     header. Header-only sheets give no rows; sheets with a row wider than the
     header are rejected as a whole and reported instead of failing the run.
     """
-    report = sheet_report(rows)
+    # One aggregation over all rows, computed once for both the headers and the report.
+    report = cut_lineage(sheet_report(rows))
     headers = report.where(F.col("status") == OK).select("sheet_id", "header")
     rejected = report.where(F.col("status") == TOO_WIDE).select(
         "sheet_id", F.col("status").alias("reason"), "n_columns", "widest_row"
