@@ -144,3 +144,17 @@ def test_feature_job_after_killed_process(spark, sf001):
         got = feature_jobs.pickup_feature_job(store, trips_df, *RANGE)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from rillet.session import broadcast_if_small
+
+    small = spark.range(10).withColumn("text", F.lit("x"))
+    wide = spark.range(10).withColumn("text", F.lit("x" * 1000))
+    probe = spark.range(100)
+    joined_small = probe.join(broadcast_if_small(small), "id")
+    joined_wide = probe.join(broadcast_if_small(wide, max_bytes=5_000), "id")
+    assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
+    plan = joined_wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
+    assert joined_small.count() == joined_wide.count() == 10
