@@ -136,6 +136,12 @@ class TableStore:
         df = self.spark.read.schema(schema).parquet(self.table_path(name))
         return df.select(*schema.fieldNames())
 
+    def view(self, name: str) -> str:
+        """Register the table as a session view ``database_table`` for SQL; return its name."""
+        view_name = name.replace(".", "_")
+        self.read(name).createOrReplaceTempView(view_name)
+        return view_name
+
     def _write_meta(self, name: str, df: DataFrame, **extra) -> None:
         meta = {"name": name, "schema": df.schema.jsonValue(), **extra}
         fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)

@@ -129,3 +129,10 @@ def test_merge_stopped_before_overwrite_is_finished_later(spark, store, monkeypa
     assert _rows(again, "db.t") == expected
     again.merge("db.t", spark.createDataFrame([(4, 4, "2016-02", 4)], SCHEMA))
     assert _rows(again, "db.t") == expected + [(4, 4, "2016-02", 4)]
+
+
+def test_view_for_sql(spark, store):
+    store.create_database("db")
+    store.replace("db.d", spark.createDataFrame([(1, 1, "a", 5)], SCHEMA), "derived")
+    view = store.view("db.d")
+    assert spark.sql(f"SELECT sum(v) AS s FROM {view}").first().s == 5
