@@ -112,13 +112,25 @@ def sliding_window_mean_count(
 
     Returns ``key, window_start, window_end, mean_value double, row_count bigint``.
     The count includes rows whose value is null; the mean ignores them and is null
-    when the window holds no value. ``size`` must be a whole multiple of ``slide``.
+    when the window holds no value. When ``size`` is not a whole multiple of
+    ``slide`` panes do not tile the windows, and Spark's own sliding ``window`` is used.
     """
     size_s, slide_s = _duration_seconds(size), _duration_seconds(slide)
+    value = F.col(value_column).cast("double")
     if size_s % slide_s:
-        raise ValueError(f"window size {size} is not a multiple of the slide {slide}")
+        direct = (
+            df.where(F.col(ts_column).isNotNull())
+            .groupBy(F.col(key), F.window(ts_column, size, slide).alias("w"))
+            .agg(F.avg(value).alias("mean_value"), F.count(F.lit(1)).alias("row_count"))
+        )
+        return direct.select(
+            key,
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "mean_value",
+            "row_count",
+        )
     fan_out = size_s // slide_s
-    value = F.col(value_column).cast("double")
 
     panes = (
         df.where(F.col(ts_column).isNotNull())

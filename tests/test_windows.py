@@ -101,3 +101,19 @@ def test_range_filter_pushed_to_scan(spark, sf001):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sliding_window_when_size_is_not_a_multiple(spark):
+    rows = [(_t(2016, 1, 1, 0, m), None, float(m), 1, 1) for m in (0, 7, 20, 44)]
+    out = sliding_window_mean_count(_trips(spark, rows), "pickup_zip", "tpep_pickup_datetime",
+                                    "fare_amount", "25 minutes", "10 minutes").select(
+        F.unix_seconds("window_start").alias("start"), "row_count", "mean_value").collect()
+    # Brute force: every 10-minute-aligned window of 25 minutes holding a row.
+    expected = {}
+    for m in (0, 7, 20, 44):
+        for start in range((m // 10) * 10 - 20, m + 1, 10):
+            if start <= m < start + 25:
+                expected.setdefault(start, []).append(float(m))
+    midnight = int(_t(2016, 1, 1).timestamp())
+    got = {(r.start - midnight) // 60: (r.row_count, r.mean_value) for r in out}
+    assert got == {s: (len(v), sum(v) / len(v)) for s, v in expected.items()}
