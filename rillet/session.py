@@ -62,7 +62,10 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
