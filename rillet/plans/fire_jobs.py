@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillet import fs
 from rillet.ml import run_history, tree
-from rillet.ml.splits import TEST, TRAIN, random_split
+from rillet.ml.splits import TEST, TRAIN, hash_split, random_split
 from rillet.operators.incidents import training_frame
 from rillet.session import scratch_path
 
@@ -27,8 +27,9 @@ DEFAULT_EXPERIMENT = "fire-dispatch-als"
 log = logging.getLogger(__name__)
 
 
-def run_name(train_weight: float, test_weight: float, seed: int) -> str:
-    return f"Data partitioned Randomly {round(train_weight * 100)}/{round(test_weight * 100)} Seed {seed}"
+def run_name(train_weight: float, test_weight: float, seed: int, split: str = "random") -> str:
+    how = "Randomly" if split == "random" else "by Hash of RowID"
+    return f"Data partitioned {how} {round(train_weight * 100)}/{round(test_weight * 100)} Seed {seed}"
 
 
 @dataclass
@@ -43,9 +44,16 @@ class TrainingRun:
     skipped: dict[str, dict[str, int]]
 
 
-def labelled_split(typed: DataFrame, train_weight: float, test_weight: float, seed: int) -> DataFrame:
-    """Modelling rows with a label, each with its RowID and a random ``split``."""
+def labelled_split(typed: DataFrame, train_weight: float, test_weight: float, seed: int,
+                   split: str = "random") -> DataFrame:
+    """Modelling rows with a label, each with its RowID and a ``split``.
+
+    ``split`` is 'random' (a seeded draw) or 'hash' (md5 of seed and RowID, the same
+    whatever the partitioning).
+    """
     frame = training_frame(typed, keep_row_id=True).where(F.col("ALSUnit").isNotNull())
+    if split == "hash":
+        return hash_split(frame, "RowID", seed, train_weight / (train_weight + test_weight))
     return random_split(frame, train_weight, test_weight, seed)
 
 
@@ -98,6 +106,7 @@ def train_dispatch_model(
     seed: int = 16,
     max_depth: int = 3,
     autolog: bool = False,
+    split: str = "random",
 ) -> TrainingRun:
     """Split, fit, evaluate, save and record one training run.
 
@@ -109,13 +118,14 @@ def train_dispatch_model(
     start = run_history.now_utc()
     record = run_history.RunRecord(
         experiment_id=experiment_id,
-        run_name=run_name(train_weight, test_weight, seed),
+        run_name=run_name(train_weight, test_weight, seed, split),
         start_time=start,
     )
-    split = _stage(labelled_split(typed, train_weight, test_weight, seed), workspace, "split")
-    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
-    training = split.where(F.col("split") == TRAIN)
-    test = split.where(F.col("split") == TEST)
+    rows = _stage(labelled_split(typed, train_weight, test_weight, seed, split), workspace,
+                  "split")
+    sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    training = rows.where(F.col("split") == TRAIN)
+    test = rows.where(F.col("split") == TEST)
 
     model = tree.fit_classifier(training, max_depth=max_depth)
     model_path = f"{workspace}/model"
@@ -124,7 +134,7 @@ def train_dispatch_model(
     predictions = tree.score(model, test)
     summary = tree.accuracy_summary(predictions).first()
     skipped_rows = (
-        split.select("split", tree.skip_reason(model).alias("reason"))
+        rows.select("split", tree.skip_reason(model).alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("split", "reason")
         .count()
@@ -137,7 +147,7 @@ def train_dispatch_model(
         log.info("%s rows the model skipped: %s", split_name,
                  ", ".join(f"{k}={v}" for k, v in sorted(reasons.items())))
 
-    record.params = {"maxDepth": str(max_depth), "seed": str(seed),
+    record.params = {"maxDepth": str(max_depth), "seed": str(seed), "split": split,
                      "trainWeight": str(train_weight), "testWeight": str(test_weight)}
     record.metrics = {
         "training_rows": float(sizes.get(TRAIN, 0)),

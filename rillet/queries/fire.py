@@ -222,6 +222,18 @@ def fire_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fire_jobs.run_summary(run_history.read_history(spark, history), run.run_id)
 
 
+def fire_model_hash_split_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and record the tree on the key-hashed 80/20 split; the run's summary.
+
+    Which rows train depends only on each dispatch id, so the split sizes repeat
+    exactly whatever the partitioning.
+    """
+    workspace, history = fire_jobs.new_workspace(spark)
+    run = fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), workspace, history,
+                                         split="hash")
+    return fire_jobs.run_summary(run_history.read_history(spark, history), run.run_id)
+
+
 def fire_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every dispatch with the model the training job saved (trained first here)."""
     typed = _typed(spark, data_dir)

@@ -121,3 +121,14 @@ def test_single_image_decode(spark, sf001):
         got = images.single_image_decode(spark, sf001, deep.path).collect()
         assert [r.origin for r in got] == [deep.path]
     assert images.single_image_decode(spark, sf001, "/no/such/file.png").count() == 0
+
+
+def test_hash_split_training_sizes_follow_the_rule(spark, sf001):
+    import hashlib
+
+    summary = fire.fire_model_hash_split_training(spark, sf001).first()
+    ids = [r.RowID for r in _labelled(spark, sf001).collect()]
+    train = sum(int(hashlib.md5(f"16:{k}".encode()).hexdigest()[:8], 16) < 0.8 * 2**32 for k in ids)
+    assert (summary.training_rows, summary.test_rows) == (train, len(ids) - train)
+    assert summary.run_name == "Data partitioned by Hash of RowID 80/20 Seed 16"
+    assert 0 < summary.scored_rows <= summary.test_rows
