@@ -8,8 +8,9 @@ share of equal hashes measures how alike two texts are. Subsets of several densi
 both short and long texts keep some hashes after an edit.
 
 Document frequencies are counted for ``2**20`` hash slots rather than for every term, so
-the lexicon is one bit per slot, 128 KB at any corpus size. A text without any
-informative term is fingerprinted by all its terms.
+the lexicon is one bit per slot, 128 KB at any corpus size. A text with few
+informative terms, such as one of a large group of copies, is fingerprinted by all its
+terms.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from rillet.llm.order import next_lower
 
 SLOTS = 1 << 20
 MIN_IDF, MAX_IDF = 1.5, 9.0
+# At least one term in so many must be informative, else all terms count.
+LEAST_PARTS = 4
 # Lexicon subsets: out of so many random parts of the lexicon, the first few are used.
 SUBSETS = ((1, 1), (16, 7), (128, 20), (1024, 20))
 
@@ -78,11 +81,15 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         terms(text),
         lambda every: let(
             F.filter(every, in_band),
-            lambda kept: let(F.sort_array(F.when(F.size(kept) > 0, kept).otherwise(every)), hashes),
+            lambda kept: let(F.sort_array(F.when(_enough(kept, every), kept).otherwise(every)), hashes),
         ),
     )
 
 
+def _enough(kept: Column, every: Column) -> Column:
+    return F.size(kept) * LEAST_PARTS >= F.size(every)
+
+
 def _subset_hashes(chosen: Column, parts: int, used: int) -> Column:
     """Hashes of the terms in each of the first ``used`` of ``parts`` lexicon parts."""
 
@@ -101,13 +108,12 @@ def _subset_hashes(chosen: Column, parts: int, used: int) -> Column:
 
 
 def _hash_or_null(members: Column) -> Column:
-    digits = F.lpad(F.hex(F.hash(members).bitwiseAND(0xFFFF)), 4, "0")
-    return F.when(F.size(members) > 0, digits)
+    return F.when(F.size(members) > 0, F.hash(members).bitwiseAND(0xFFFF))
 
 
 def as_text(hashes: Column) -> Column:
     """A fingerprint as text: four hexadecimal digits a subset, ``----`` for none."""
-    return F.array_join(hashes, "", "----")
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 4, "0")), "", "----")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -135,7 +141,7 @@ def fingerprint_documents(
     document).
 
     A null text counts as empty. Rows without an id are left out, and of rows that
-    repeat an id the one with the smallest text stands for the document.
+    repeat an id the one with the shortest text stands for the document.
     """
     texts = documents.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -143,16 +149,18 @@ def fingerprint_documents(
     lexicon = informative_slots(texts, "text")
     following = next_lower(texts.select("doc_id"), "doc_id")
 
-    once = Window.partitionBy("doc_id").orderBy("text")
+    once = Window.partitionBy("doc_id").orderBy("size", "text_key")
     prints = (
         texts.where("doc_id is not null")
+        .withColumn("size", F.length("text"))
+        .withColumn("text_key", F.xxhash64("text"))
         .withColumn("hashes", fingerprint(F.col("text"), lexicon))
         .withColumn("copy", F.row_number().over(once))
         .where("copy = 1")
-        .select("doc_id", "text", "hashes")
     )
-    cut = F.floor(F.length("text") / 3).cast("int")
+    cut = F.floor(F.col("size") / 3).cast("int")
     wanted = following.join(prints.select("doc_id", cut.alias("cut")), F.col("id") == F.col("doc_id"))
+    prints = prints.select("doc_id", "text", "hashes")
     starts = (
         wanted.select(F.col("id").alias("before_id"), F.col("next_id").alias("doc_id"), "cut")
         .join(prints, "doc_id")
