@@ -6,8 +6,8 @@ join works on distinct sets only, so copies cost one row each:
 1. Every document gets its set size, a hash of its set, a bitmap with one bit set per
    hashed shingle, and min-hash keys. Two sets at the threshold share a key with
    probability 1 - 6e-10, more similar ones with more.
-2. Each set is compared with the first set of its key, which joins a group of near
-   copies in one step.
+2. Each set is compared with one set of its key, which joins groups of near copies
+   without comparing all of their pairs.
 3. Keys whose sets are still apart are compared pair by pair in size-banded tiles. The
    bits that one bitmap has and the other lacks bound the overlap from above; most
    pairs end there.
@@ -37,7 +37,7 @@ BANDS, BAND_HASHES = 56, 4
 SHARE_PARTS, UNION_PARTS = 100, 75
 
 _SKETCH_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, set_id binary, bits binary, band_keys array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_id binary, band_keys array<bigint>"
 )
 _RANDOM = np.random.default_rng(20_240_101)
 _FACTOR = _RANDOM.integers(0, 1 << 32, BANDS * BAND_HASHES, dtype=np.uint32) | np.uint32(1)
@@ -61,7 +61,6 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.first("n_shingles").alias("n"),
-            F.first("bits").alias("bits"),
             F.first("band_keys").alias("band_keys"),
         ),
         "shingle-sets",
@@ -86,46 +85,55 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 def _similar_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all sets reachable from one another."""
     keyed = sets.select("doc_id", "n", F.explode("band_keys").alias("band"))
-    shared = (
-        keyed.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("doc_id", "n")).alias("first"))
-        .where("members > 1")
-    )
-    members = cut_lineage(keyed.join(shared.select("band", "first"), "band"))
-
+    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = cut_lineage(keyed.join(shared.select("band"), "band"))
     arrays = stage(
-        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-            _arrays, "doc_id bigint, shingles array<bigint>"
-        ).dropDuplicates(["doc_id"]),
+        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        .mapInArrow(_arrays, "doc_id bigint, shingles array<bigint>, bits binary")
+        .dropDuplicates(["doc_id"]),
         "shingle-arrays",
     )
-    with_first = (
-        members.where("doc_id != first.doc_id")
-        .where(_sizes_allow("n", "first.n"))
-        .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
-    )
-    links = cut_lineage(_decide(with_first, arrays))
-
-    # What remains are keys whose members lie in several groups.
-    groups = connected_components(links)
-    grouped = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    alone = members.withColumn("group_id", F.col("doc_id"))
+    links = cut_lineage(_decide(_pairs_with_first(_open_bands(alone)), arrays))
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    grouped = members.join(groups, "doc_id", "left").select(
         "band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group_id")
     )
-    apart = grouped.groupBy("band").agg(
-        F.min("group_id").alias("low_group"), F.max("group_id").alias("high_group")
-    ).where("low_group < high_group")
-    open_rows = grouped.join(apart.select("band"), "band", "left_semi").join(
-        sets.select("doc_id", "bits"), "doc_id"
+    apart = (
+        _open_bands(grouped)
+        .select(*grouped.columns)
+        .join(arrays.select("doc_id", "bits"), "doc_id")
+        .join(sets.select("doc_id", "band_keys"), "doc_id")
     )
-    candidates = (
-        into_tiles(open_rows, "band", "doc_id")
-        .mapInArrow(_bounded_pairs, "a bigint, b bigint")
-        .distinct()
+    candidates = into_tiles(apart, "band", "doc_id").mapInArrow(
+        _bounded_pairs, "a bigint, b bigint"
     )
     return links.union(_decide(candidates, arrays))
 
 
+def _open_bands(grouped: DataFrame) -> DataFrame:
+    """Rows of the keys whose members lie in several groups, with a ``first`` of each key.
+
+    Which member is first depends on a hash, so that near copies have the same one in the
+    many keys they share.
+    """
+    firsts = grouped.groupBy("band").agg(
+        F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "n", "group_id")).alias("first"),
+        F.min("group_id").alias("low_group"),
+        F.max("group_id").alias("high_group"),
+    )
+    return grouped.join(firsts.where("low_group < high_group").select("band", "first"), "band")
+
+
+def _pairs_with_first(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where("group_id != first.group_id")
+        .where(_sizes_allow("n", "first.n"))
+        .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def _sizes_allow(n: str, m: str):
     """Whether two set sizes can reach the threshold at all."""
     return F.least(n, m) * SHARE_PARTS >= F.greatest(n, m) * UNION_PARTS
@@ -158,37 +166,40 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             part = batch.slice(first, 256)
-            sets = [shingle_set(text).view(np.int64) for text in text_bytes(part["text"])]
+            sets = [shingle_set(text) for text in text_bytes(part["text"])]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                [
+                    part["doc_id"],
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([bitmap(s) for s in sets], pa.binary()),
+                ],
+                ["doc_id", "shingles", "bits"],
             )
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, names, bits, keys = [], [], [], []
+        sizes, names, keys = [], [], []
         for text in text_bytes(batch["text"]):
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            bits.append(bitmap(shingles))
             keys.append(_band_keys(shingles))
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
                 pa.array(sizes, pa.int64()),
                 pa.array(names, pa.binary()),
-                pa.array(bits, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "set_id", "bits", "band_keys"],
+            ["doc_id", "n_shingles", "set_id", "band_keys"],
         )
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """A power-of-two number of bits, two to four per shingle, one set for each."""
+    """A power-of-two number of bits, eight to sixteen per shingle, one set for each."""
     width = 64
-    while width < 2 * len(shingles):
+    while width < 8 * len(shingles):
         width *= 2
     flags = np.zeros(width, dtype=bool)
     flags[(shingles & np.uint64(width - 1)).astype(np.int64)] = True
@@ -209,7 +220,10 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bounded_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a tile, from different groups, whose bitmaps allow a link."""
+    """Pairs of a tile, from different groups, whose bitmaps allow a link.
+
+    A pair that shares several keys is returned for the first of them only.
+    """
     for table, bounds in tile_batches(batches, "band"):
         ids = table["doc_id"].to_numpy()
         sizes = table["n"].to_numpy()
@@ -217,6 +231,8 @@ def _bounded_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         slices = table["slice"].to_numpy()
         across = table["low"].to_numpy() != table["high"].to_numpy()
         bits = table["bits"]
+        keys = table["band_keys"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        place = (keys == table["band"].to_numpy()[:, None]).argmax(axis=1)
         for first, last in zip(bounds[:-1], bounds[1:]):
             order = first + np.argsort(sizes[first:last], kind="stable")
             words = [np.frombuffer(bits[int(k)].as_py(), dtype=np.uint64) for k in order]
@@ -238,6 +254,8 @@ def _bounded_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 most = sizes[k] - missing
                 total = sizes[k] + sizes[rest[near]]
                 passed = near[(SHARE_PARTS + UNION_PARTS) * most >= UNION_PARTS * total]
+                before = keys[rest[passed], : place[k]] == keys[k, : place[k]]
+                passed = passed[~before.any(axis=1)]
                 found_a.extend([ids[k]] * len(passed))
                 found_b.extend(ids[rest[passed]])
             if found_a:
