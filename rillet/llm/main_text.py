@@ -39,7 +39,8 @@ def features(block: Block) -> list[str]:
     """Names of the features a block has."""
     size = len(block.text.split())
     found = {f"in {tag}" for tag in block.tags if tag not in ("html", "body")}
-    found |= {f"name {name}" for name in block.names}
+    # "comments" and "comment" say the same.
+    found |= {f"name {name.removesuffix('s')}" for name in block.names}
     found.add(f"words {min(size.bit_length(), 6)}")
     found.add(f"links {round(4 * min(block.link_share, 1.0))}")
     found.add(f"ends {'.' if block.text[-1] in '.!?' else 'open'}")
@@ -52,8 +53,8 @@ def features(block: Block) -> list[str]:
 def train(pages: list[list[Block]], seed: int = 3) -> BlockModel:
     """Fit by stochastic gradient descent on the log likelihood of the marked labels.
 
-    In half of the visits either element or name features are left out, so that neither
-    is relied upon alone.
+    In half of the visits either element or name features are left out, and each name is
+    left out of a third of them, so that none is relied upon alone.
     """
     choose = random.Random(seed)
     weights: dict[str, float] = {}
@@ -64,7 +65,9 @@ def train(pages: list[list[Block]], seed: int = 3) -> BlockModel:
         choose.shuffle(examples)
         for named, labels in examples:
             dropped = choose.choice(("in ", "name ", None, None))
-            rows = [[f for f in row if not dropped or not f.startswith(dropped)] for row in named]
+            names = {f for row in named for f in row if f.startswith(dropped or "name ")}
+            gone = names if dropped else {f for f in sorted(names) if choose.random() < 1 / 3}
+            rows = [[f for f in row if f not in gone] for row in named]
             scores = np.array([sum(weights.get(f, 0.0) for f in row) for row in rows])
             chance, pairs = _expected(scores, steps)
             for row, label, expected in zip(rows, labels, chance):
