@@ -34,7 +34,7 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month_key(ts: Column | str) -> Column:
     """Zero-padded ``YYYY-MM`` of an instant in UTC, null for null."""
     d = utc_date(ts)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def local_date(ts: Column | str, zone: str) -> Column:

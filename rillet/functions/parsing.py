@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by decimal digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # month/day/four-digit year, month and day with one or two digits.
-US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # month/day/year hh:mm:ss AM|PM on a 12-hour clock.
 US_TIMESTAMP_12H_TEXT = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import group_positions
-from rillet.session import broadcast_if_small
 
 
 def category_index(frame: DataFrame, columns: list[str]) -> DataFrame:
@@ -38,10 +37,9 @@ def category_index(frame: DataFrame, columns: list[str]) -> DataFrame:
 def attach_index(frame: DataFrame, index: DataFrame, column: str, out: str) -> DataFrame:
     """Add ``out``, the index of ``column``'s value; rows with null or unknown values drop.
 
-    The index is broadcast when a count shows it is small, and joined by a shuffle
-    otherwise.
+    Spark chooses the join by the index's size at run time.
     """
     lookup = index.where(F.col("column_name") == column).select(
         F.col("value").alias(column), F.col("idx").cast("double").alias(out)
     )
-    return frame.join(broadcast_if_small(lookup), on=column, how="inner")
+    return frame.join(lookup, on=column, how="inner")

@@ -1,4 +1,4 @@
-"""The dispatch classifier: two frequency indexers, a feature assembler and a tree.
+"""The dispatch classifier: frequency indexes of two columns, a feature assembler and a tree.
 
 Rows with a null or unseen category, or a null feature, are skipped when fitting and
 when scoring, as the indexers and the assembler are set to ``skip``. The tree gets
@@ -27,15 +27,17 @@ def fit_classifier(training: DataFrame, max_depth: int = 3, min_bins: int = 32)
 
     ``training`` should be staged or cached: the indexers and the tree each scan it.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=o, handleInvalid="skip",
-                      stringOrderType="frequencyDesc")
-        for c, o in CATEGORY_COLUMNS
-    ]
+    # One indexer for both columns counts each by itself, whatever the other one holds.
+    indexer = StringIndexer(
+        inputCols=[c for c, _ in CATEGORY_COLUMNS],
+        outputCols=[o for _, o in CATEGORY_COLUMNS],
+        handleInvalid="skip",
+        stringOrderType="frequencyDesc",
+    )
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features",
                                 handleInvalid="skip")
-    prep = Pipeline(stages=[*indexers, assembler]).fit(training)
-    n_categories = max(len(m.labelsArray[0]) for m in prep.stages[: len(indexers)])
+    prep = Pipeline(stages=[indexer, assembler]).fit(training)
+    n_categories = max(len(labels) for labels in prep.stages[0].labelsArray)
     tree = DecisionTreeClassifier(
         maxDepth=max_depth,
         labelCol=LABEL,
@@ -50,15 +52,18 @@ def fit_classifier(training: DataFrame, max_depth: int = 3, min_bins: int = 32)
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Add ``probability_1`` (probability of label 1) and ``prediction`` to usable rows."""
     scored = model.transform(frame)
-    return scored.withColumn("probability_1", vector_to_array("probability")[1])
+    # A model that only ever saw label 0 has no probability for label 1.
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.withColumn("probability_1", chance)
 
 
 def vocabulary(model: PipelineModel) -> dict[str, list[str]]:
     """The category values each fitted indexer knows, by input column."""
     return {
-        m.getInputCol(): list(m.labelsArray[0])
+        column: list(labels)
         for m in model.stages
         if hasattr(m, "labelsArray")
+        for column, labels in zip(m.getInputCols(), m.labelsArray)
     }
 
 

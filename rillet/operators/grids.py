@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.session import broadcast_if_small, cut_lineage
+from rillet.session import cut_lineage
 
 OK, TOO_WIDE, HEADER_ONLY = "ok", "too_wide", "header_only"
 
@@ -104,7 +104,7 @@ def import_sheets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         "sheet_id", F.col("status").alias("reason"), "n_columns", "widest_row"
     )
     data = rows.where(F.col("row_no") >= 2).select("sheet_id", "row_no", "cells")
-    joined = data.join(broadcast_if_small(headers), on="sheet_id", how="inner")
+    joined = data.join(headers, on="sheet_id", how="inner")
     cells = joined.select(
         "sheet_id",
         "row_no",

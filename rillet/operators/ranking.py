@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.session import broadcast_if_small, cut_lineage
+from rillet.session import cut_lineage
 
 
 def group_positions(
@@ -39,7 +39,7 @@ def group_positions(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    placed = tagged.join(broadcast_if_small(blocks), on=[group, "_part"], how="inner")
+    placed = tagged.join(blocks, on=[group, "_part"], how="inner")
     return placed.withColumn(
         out, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int")
     ).drop("_part", "_pos", "_size", "_first", "_offset")

@@ -53,7 +53,7 @@ def metric_value(name: str):
 
 def param_value(name: str):
     """The first value logged for parameter ``name``, null when absent."""
-    return F.element_at(F.filter("params", lambda p: p["key"] == name), 1)["value"]
+    return F.get(F.filter("params", lambda p: p["key"] == name), F.lit(0))["value"]
 
 
 def best_run(runs: DataFrame, metric: str = "accuracy") -> DataFrame:

@@ -10,6 +10,7 @@ month partitions the input does not touch alone.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,12 @@ FEATURE_PARTITIONS = ["yyyy_mm"]
 def write_features(
     store: TableStore, table: str, features: DataFrame, description: str
 ) -> None:
-    """Create ``table`` from ``features`` if absent, else merge them in by key."""
+    """Create ``table`` from ``features`` if absent, else merge them in by key.
+
+    Windows whose end does not fit the table's 32-bit seconds (after January 2038) have a
+    null ``ts`` and cannot be looked up; they are left out rather than stop the job.
+    """
+    features = features.where("ts is not null")
     store.create_database(table.split(".", 1)[0])
     created = store.create_table(
         table, features, FEATURE_KEYS, FEATURE_PARTITIONS, description
@@ -86,15 +92,21 @@ def month_starts(first: date, last: date) -> list[date]:
 
 
 def monthly_pickup_backfill(
-    store: TableStore, trips: DataFrame, first_month: date, last_month: date
+    store: TableStore,
+    trips: DataFrame,
+    first_month: date,
+    last_month: date,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Compute and merge pickup features month by month, in calendar order.
 
-    After each month is merged a marker is written beside the table, so a stopped
-    backfill resumes at the first month not yet merged. A key produced by several
-    months keeps the row of the latest of them.
+    Every call computes all of its months, so corrected trips change the table. To let a
+    stopped backfill resume at the first month not yet merged, give it a ``run_id`` and
+    call it again with the same one; progress is kept beside the table. A key produced
+    by several months keeps the row of the latest of them.
     """
-    progress = f"{store.table_path(PICKUP_TABLE)}_backfill"
+    run_name = f"{first_month:%Y-%m}_{last_month:%Y-%m}_{run_id or uuid.uuid4().hex}"
+    progress = f"{store.table_path(PICKUP_TABLE)}_backfill/{run_name}"
     months = month_starts(first_month, last_month)
     for start in months:
         marker = f"{progress}/{start:%Y-%m}.done"

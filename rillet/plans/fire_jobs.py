@@ -201,7 +201,7 @@ def run_summary(history: DataFrame, run_id: str) -> DataFrame:
     """One row for ``run_id``: its name, split sizes, scored rows and accuracy."""
 
     def metric(name: str):
-        return F.element_at(F.filter("metrics", lambda m: m["key"] == name), 1)["value"]
+        return F.get(F.filter("metrics", lambda m: m["key"] == name), F.lit(0))["value"]
 
     return history.where(F.col("run_id") == run_id).select(
         "run_name",

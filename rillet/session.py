@@ -1,4 +1,4 @@
-"""Session helpers: the shared scratch folder and small size checks.
+"""Session helpers: the shared scratch folder and results kept there.
 
 Intermediate results that must survive a lost executor (staged merge inputs, frozen
 splits, stream checkpoints) are written under the folder the cluster names in
@@ -12,11 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side that is broadcast to every task: rows, and bytes of its rows as JSON.
-DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,25 +62,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(
-    df: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small in rows and in bytes.
-
-    ``df`` is checkpointed first, so measuring it and joining it compute it once. One
-    aggregation counts its rows and sums the length of each row written as JSON, an
-    upper estimate of its in-memory size. A side over either limit is not marked, so
-    the join falls back to a shuffle join (with adaptive skew handling) instead of
-    flooding every executor.
-    """
-    side = cut_lineage(df)
-    size = side.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in side.columns])))).alias("bytes"),
-    ).first()
-    small = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
-    return F.broadcast(side) if small else side

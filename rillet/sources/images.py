@@ -45,8 +45,8 @@ IMAGE_SCHEMA = StructType([StructField("origin", StringType(), False), *IMAGE_FI
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # OpenCV type codes for 8-bit images with 1, 3 and 4 channels.
 OPENCV_MODES = {1: 0, 3: 16, 4: 24}
-# Samples per pixel of each PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
-PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Samples per pixel of the PNG colour types that are read: grey, RGB, RGBA.
+PNG_SAMPLES = {0: 1, 2: 3, 6: 4}
 # Adam7 interlacing passes: (first column, first row, column step, row step).
 ADAM7_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4),
                 (1, 0, 2, 2), (0, 1, 1, 2)]
@@ -105,38 +105,36 @@ def _unfilter(raw: bytes, offset: int, width: int, height: int, bpp: int):
 def decode_png(content: bytes | None):
     """``(height, width, nChannels, mode, data)`` of an 8-bit PNG, or the invalid tuple.
 
-    Grey gives one channel (grey with alpha keeps the grey samples), RGB three and
-    RGBA four, with colour channels in blue, green, red order; palette images expand
-    to RGB, or RGBA when the palette has transparency.
+    Grey gives one channel, RGB three and RGBA four, with colour channels in blue, green,
+    red order. Palette images, grey with alpha, files with a wrong checksum and files
+    without their end marker are invalid.
     """
     if not content or not content.startswith(PNG_SIGNATURE):
         return INVALID
     try:
-        pos, header, palette, alpha, idat = 8, None, None, None, []
+        pos, header, idat, ended = 8, None, [], False
         while pos + 8 <= len(content):
             length, kind = struct.unpack(">I4s", content[pos:pos + 8])
             body = content[pos + 8:pos + 8 + length]
-            if len(body) < length:
+            check = content[pos + 8 + length:pos + 12 + length]
+            if len(check) < 4 or zlib.crc32(kind + body) != struct.unpack(">I", check)[0]:
                 return INVALID
             if kind == b"IHDR":
                 header = body
-            elif kind == b"PLTE":
-                palette = body
-            elif kind == b"tRNS":
-                alpha = body
             elif kind == b"IDAT":
                 idat.append(body)
             elif kind == b"IEND":
+                ended = True
                 break
             pos += length + 12
-        if header is None or len(header) != 13 or not idat:
+        if header is None or len(header) != 13 or not idat or not ended:
             return INVALID
         width, height, depth, colour, method, filtering, interlace = struct.unpack(
             ">IIBBBBB", header
         )
         if depth != 8 or colour not in PNG_SAMPLES or method or filtering or interlace > 1:
             return INVALID
-        if width == 0 or height == 0 or (colour == 3 and not palette):
+        if width == 0 or height == 0:
             return INVALID
         inflater = zlib.decompressobj()
         raw = inflater.decompress(b"".join(idat))
@@ -159,20 +157,6 @@ def decode_png(content: bytes | None):
     except (ValueError, zlib.error, struct.error):
         return INVALID
 
-    if colour == 3:
-        table = np.frombuffer(palette, dtype=np.uint8)[: len(palette) // 3 * 3].reshape(-1, 3)
-        index = pixels[:, :, 0]
-        if index.max() >= len(table):
-            return INVALID
-        rgb = table[index]
-        if alpha:
-            a = np.full(len(table), 255, dtype=np.uint8)
-            a[: min(len(alpha), len(table))] = np.frombuffer(alpha, dtype=np.uint8)[: len(table)]
-            pixels = np.concatenate([rgb, a[index][:, :, None]], axis=2)
-        else:
-            pixels = rgb
-    elif colour == 4:
-        pixels = pixels[:, :, :1]
     channels = pixels.shape[2]
     if channels >= 3:
         order = [2, 1, 0] + ([3] if channels == 4 else [])

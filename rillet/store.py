@@ -20,8 +20,8 @@ what lets a stopped job simply be run again.
 A merge is also safe against a stop during its final overwrite: the merged content
 of the touched partitions is first written under the table's hidden ``_pending``
 folder and recorded by a marker file; only then are the partitions overwritten from
-it. Any later read or merge first applies a recorded merge that has no ``.done``
-file, so a stop at any point leaves either the old table or the finished merge.
+it. The next merge first applies a recorded merge that has no ``.done`` file; reading
+never writes.
 Recovery only adds files; a merge removes its own pending files once it has applied
 them.
 """
@@ -130,7 +130,6 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows with its declared columns, in declared order."""
-        self._finish_pending(name)
         meta = self.describe(name)
         schema = StructType.fromJson(meta["schema"])
         df = self.spark.read.schema(schema).parquet(self.table_path(name))
@@ -183,6 +182,7 @@ class TableStore:
         merged partition by partition: rows of the touched partitions whose key the
         input does not hold are kept, the rest come from the input.
         """
+        self._finish_pending(name)
         meta = self.describe(name)
         keys, parts = meta["keys"], meta["partition_by"]
         columns = StructType.fromJson(meta["schema"]).fieldNames()

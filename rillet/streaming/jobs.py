@@ -27,21 +27,14 @@ from rillet.plans import bike_jobs, feature_jobs
 from rillet.sources import images
 from rillet.store import TableStore
 
-# How late, in event time, a trip may arrive and still be counted in its window when
-# the job runs over an open-ended range.
-DEFAULT_LATENESS = "7 days"
+def _event_time_bound(df: DataFrame, ts: str, lateness: str | None) -> DataFrame:
+    """Add a watermark only when a lateness was asked for.
 
-
-def _event_time_bound(df: DataFrame, ts: str, end, lateness: str | None) -> DataFrame:
-    """Add a watermark unless the range is closed and no lateness was asked for.
-
-    Over a closed range the job's state is at most one row per key and window inside
-    the range, however many trips arrive, so no row needs to be dropped for lateness.
-    An open-ended range needs the watermark to retire finished windows.
+    Without one no trip is ever dropped for being late, and one trip with a far-off date
+    changes nothing. The state holds one row per key and window, however many trips
+    arrive. A watermark retires windows, and with them later trips for them.
     """
-    if lateness is None and end is not None:
-        return df
-    return df.withWatermark(ts, lateness or DEFAULT_LATENESS)
+    return df.withWatermark(ts, lateness) if lateness else df
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
@@ -79,13 +72,13 @@ def streaming_pickup_features(
     """Keep the pickup feature table current from a stream of trips.
 
     Trips outside ``[start, end)`` are dropped first, so far-off times never reach
-    the watermark. Windows are updated by key as late trips arrive; over a closed
-    range no trip is dropped for lateness (see :func:`_event_time_bound`).
+    the watermark. Windows are updated by key as late trips arrive; no
+    trip is dropped for lateness unless a bound is given (see :func:`_event_time_bound`).
     """
     ts = "tpep_pickup_datetime"
     in_range = time_range_filter(trips.select("pickup_zip", ts, "fare_amount"), ts, start, end)
     windows = (
-        _event_time_bound(in_range, ts, end, lateness)
+        _event_time_bound(in_range, ts, lateness)
         .groupBy("pickup_zip", F.window(ts, "1 hour", "15 minutes").alias("w"))
         .agg(
             F.avg("fare_amount").alias("mean_fare"),
@@ -123,7 +116,7 @@ def streaming_dropoff_features(
     ts = "tpep_dropoff_datetime"
     in_range = time_range_filter(trips.select("dropoff_zip", ts), ts, start, end)
     windows = (
-        _event_time_bound(in_range, ts, end, lateness)
+        _event_time_bound(in_range, ts, lateness)
         .groupBy("dropoff_zip", F.window(ts, "30 minutes").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

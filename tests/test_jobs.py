@@ -30,15 +30,25 @@ def test_feature_job_rerun_after_partial_write(spark, sf001):
     assert again.exceptAll(features).count() == 0 and again.count() == features.count()
 
 
-def test_backfill_resumes_after_last_done_month(spark, sf001):
+def test_backfill_resumes_and_recomputes(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    months = date(2015, 12, 1), date(2016, 2, 1)
     store = TableStore(spark, scratch_path(spark, "test-backfill"))
-    feature_jobs.monthly_pickup_backfill(store, trips, date(2015, 12, 1), date(2016, 1, 1))
-    full = feature_jobs.monthly_pickup_backfill(store, trips, date(2015, 12, 1), date(2016, 2, 1))
+    # January first, then a longer range that begins earlier: as one clean run.
+    feature_jobs.monthly_pickup_backfill(store, trips, date(2016, 1, 1), date(2016, 1, 1))
+    full = feature_jobs.monthly_pickup_backfill(store, trips, *months, run_id="a")
     fresh = TableStore(spark, scratch_path(spark, "test-backfill"))
-    clean = feature_jobs.monthly_pickup_backfill(fresh, trips, date(2015, 12, 1), date(2016, 2, 1))
+    clean = feature_jobs.monthly_pickup_backfill(fresh, trips, *months)
     assert full.exceptAll(clean).count() == 0 and clean.exceptAll(full).count() == 0
 
+    dearer = trips.withColumn("fare_amount", F.col("fare_amount") + 1)
+    before = full.agg(F.sum("mean_fare_window_1h_pickup_zip")).first()[0]
+    # The same run has nothing left to do; a new one takes the corrected fares.
+    same = feature_jobs.monthly_pickup_backfill(store, dearer, *months, run_id="a")
+    assert same.agg(F.sum("mean_fare_window_1h_pickup_zip")).first()[0] == before
+    new = feature_jobs.monthly_pickup_backfill(store, dearer, *months)
+    assert new.agg(F.sum("mean_fare_window_1h_pickup_zip")).first()[0] > before
+
 
 def test_bike_job_rerun_replaces_tables(spark, data_root):
     hours = spark.read.parquet(f"{data_root}/odd/bike_hours.parquet")
@@ -144,17 +154,3 @@ def test_feature_job_after_killed_process(spark, sf001):
         got = feature_jobs.pickup_feature_job(store, trips_df, *RANGE)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_broadcast_only_when_proven_small(spark):
-    from rillet.session import broadcast_if_small
-
-    small = spark.range(10).withColumn("text", F.lit("x"))
-    wide = spark.range(10).withColumn("text", F.lit("x" * 1000))
-    probe = spark.range(100)
-    joined_small = probe.join(broadcast_if_small(small), "id")
-    joined_wide = probe.join(broadcast_if_small(wide, max_bytes=5_000), "id")
-    assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
-    plan = joined_wide._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower()
-    assert joined_small.count() == joined_wide.count() == 10
