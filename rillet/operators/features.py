@@ -42,8 +42,12 @@ def pickup_features(
     start: datetime | str | None = None,
     end: datetime | str | None = None,
     ts_column: str = "tpep_pickup_datetime",
+    long_ts: bool = False,
 ) -> DataFrame:
-    """Trip count and mean fare per pickup zip over one-hour windows sliding by 15 minutes."""
+    """Trip count and mean fare per pickup zip over one-hour windows sliding by 15 minutes.
+
+    ``long_ts`` keeps ``ts`` in 64 bits, for windows that end after January 2038.
+    """
     trips = time_range_filter(
         trips.select("pickup_zip", ts_column, "fare_amount"), ts_column, start, end
     )
@@ -52,7 +56,7 @@ def pickup_features(
     )
     return w.select(
         F.col("pickup_zip").alias("zip"),
-        epoch_seconds("window_end").alias("ts"),
+        epoch_seconds("window_end", long_ts).alias("ts"),
         utc_month_key("window_end").alias("yyyy_mm"),
         F.col("mean_value").cast("float").alias("mean_fare_window_1h_pickup_zip"),
         F.col("row_count").cast("int").alias("count_trips_window_1h_pickup_zip"),
@@ -65,14 +69,48 @@ def dropoff_features(
     end: datetime | str | None = None,
     ts_column: str = "tpep_dropoff_datetime",
     zone: str = "America/New_York",
+    long_ts: bool = False,
 ) -> DataFrame:
-    """Trip count per drop-off zip over 30-minute windows, with a weekend flag in ``zone``."""
+    """Trip count per drop-off zip over 30-minute windows, with a weekend flag in ``zone``.
+
+    ``long_ts`` keeps ``ts`` in 64 bits, for windows that end after January 2038.
+    """
     trips = time_range_filter(trips.select("dropoff_zip", ts_column), ts_column, start, end)
     w = tumbling_window_agg(trips, "dropoff_zip", ts_column, "30 minutes")
     return w.select(
         F.col("dropoff_zip").alias("zip"),
-        epoch_seconds("window_end").alias("ts"),
+        epoch_seconds("window_end", long_ts).alias("ts"),
         utc_month_key("window_end").alias("yyyy_mm"),
         F.col("trip_count").cast("int").alias("count_trips_window_30m_dropoff_zip"),
         weekend_flag("window_end", zone).alias("dropoff_is_weekend"),
     )
+
+
+def _last_window_end(ts_column: str, slide_seconds: int):
+    """The latest window end not after a time; a time on a boundary is its own."""
+    seconds = F.unix_seconds(ts_column)
+    return seconds - F.pmod(seconds, F.lit(slide_seconds))
+
+
+def _matching(trips: DataFrame, features: DataFrame, zip_column: str, ends) -> DataFrame:
+    """``trips`` with the columns of the feature row of their zip and window end."""
+    renamed = features.drop("yyyy_mm").withColumnsRenamed({"zip": "_zip", "ts": "_ts"})
+    same_key = F.col(zip_column).eqNullSafe(F.col("_zip")) & (ends == F.col("_ts"))
+    return trips.join(renamed, same_key, "left").drop("_zip", "_ts")
+
+
+def with_stored_features(
+    trips: DataFrame, pickup_table: DataFrame, dropoff_table: DataFrame
+) -> DataFrame:
+    """Every trip with the features known when it began and when it ended.
+
+    Times are rounded down to the last window end, so both lookups are joins on equal
+    keys ``(zip, ts)`` and no trip counts in its own features. A null zip matches the
+    null zip. Without a matching row, or without a time, the features are null.
+    """
+    begun = _matching(
+        trips, pickup_table, "pickup_zip", _last_window_end("tpep_pickup_datetime", 900)
+    )
+    return _matching(
+        begun, dropoff_table, "dropoff_zip", _last_window_end("tpep_dropoff_datetime", 1800)
+    )

@@ -7,7 +7,7 @@ modelling table from the typed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.calendar import duration_seconds, utc_date
@@ -19,6 +19,7 @@ from rillet.functions.parsing import (
     us_timestamp_12h,
 )
 from rillet.operators.sketches import salted_quantiles
+from rillet.sources.csv import csv_declared
 
 # The export's declared columns, in file order, with their types.
 INCIDENT_SCHEMA = """CallNumber INTEGER,
@@ -80,6 +81,16 @@ def declared_columns() -> list[tuple[str, str]]:
     return pairs
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export's CSV files as text, columns named by position.
+
+    Quoted fields may hold line breaks, so each file is read by one task; large exports
+    should come in several files.
+    """
+    all_text = ", ".join(f"{name} STRING" for name, _ in declared_columns())
+    return csv_declared(spark, path, all_text, multi_line=True)
+
+
 def text_columns(raw: DataFrame) -> DataFrame:
     """The export as text: every column kept, empty text as null."""
     return raw.select(*[empty_as_null(F.col(c).cast("string")).alias(c) for c in raw.columns])
@@ -109,18 +120,6 @@ def type_incidents(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-TRAINING_COLUMNS = [
-    "CallType",
-    "StationArea",
-    "FinalPriority",
-    "NumberOfAlarms",
-    "UnitType",
-    "DispatchDtTm",
-    "response_seconds",
-    "ALSUnit",
-]
-
-
 def training_frame(typed: DataFrame, keep_row_id: bool = False) -> DataFrame:
     """The eight-column modelling table; no row is dropped.
 
@@ -180,6 +179,39 @@ def calls_per_type_per_day(typed: DataFrame) -> DataFrame:
     )
 
 
+def call_timeline(typed: DataFrame) -> DataFrame:
+    """One row per call: its units, first dispatch and arrival, seconds until arrival.
+
+    Rows that repeat a RowID are copies of one dispatch and count once. Dispatches are
+    counted first and calls second, so rows without a call number spread over tasks.
+    """
+    dispatches = typed.groupBy("CallNumber", "RowID").agg(
+        F.min("ReceivedDtTm").alias("received"),
+        F.min("DispatchDtTm").alias("dispatched"),
+        F.min("OnSceneDtTm").alias("on_scene"),
+        F.max("AvailableDtTm").alias("available"),
+        F.count("TransportDtTm").alias("transported"),
+    )
+    calls = dispatches.groupBy("CallNumber").agg(
+        F.count("RowID").alias("n_units"),
+        F.min("received").alias("received"),
+        F.min("dispatched").alias("first_dispatch"),
+        F.min("on_scene").alias("first_on_scene"),
+        F.max("available").alias("last_available"),
+        F.count(F.when(F.col("transported") > 0, F.col("RowID"))).alias("n_transports"),
+    )
+    return calls.select(
+        "CallNumber",
+        "n_units",
+        "received",
+        "first_dispatch",
+        "first_on_scene",
+        "last_available",
+        duration_seconds("first_on_scene", "received").alias("seconds_to_arrival"),
+        "n_transports",
+    )
+
+
 def label_rate_by_unit_type(frame: DataFrame) -> DataFrame:
     """Per unit type and final priority: rows, labelled rows and share labelled 1."""
     return frame.groupBy("UnitType", "FinalPriority").agg(

@@ -8,13 +8,14 @@ or restarted run leaves exactly what one clean run leaves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.sources.csv import csv_inferred
 from rillet.store import TableStore
 
-HOURLY_TABLE = "bike_sharing.bike_sharing_hourly"
-DAILY_TABLE = "bike_sharing.bike_sharing_daily"
+HOURLY_TABLE = "default.bike_sharing_hourly"
+DAILY_TABLE = "default.bike_sharing_daily"
 HOURLY_COMMENT = "Bike sharing counts aggregated on an hourly basis"
 DAILY_COMMENT = "Bike sharing counts aggregated on a daily basis"
 WEATHER_COLUMNS = ["temp", "atemp", "hum", "windspeed"]
@@ -39,11 +40,13 @@ def daily_rollup(hourly: DataFrame) -> DataFrame:
 def materialize_hourly(store: TableStore, hours: DataFrame) -> DataFrame:
     store.create_database(HOURLY_TABLE.split(".")[0])
     store.replace(HOURLY_TABLE, hourly_table(hours), HOURLY_COMMENT)
+    store.publish(HOURLY_TABLE)
     return store.read(HOURLY_TABLE)
 
 
 def materialize_daily(store: TableStore) -> DataFrame:
     store.replace(DAILY_TABLE, daily_rollup(store.read(HOURLY_TABLE)), DAILY_COMMENT)
+    store.publish(DAILY_TABLE)
     return store.read(DAILY_TABLE)
 
 
@@ -51,3 +54,14 @@ def run_bike_tables_job(store: TableStore, hours: DataFrame) -> DataFrame:
     """Store the hourly table, then the daily table read from it; return the daily table."""
     materialize_hourly(store, hours)
     return materialize_daily(store)
+
+
+def hours_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly counts from a headed CSV export, with types inferred from the values.
+
+    The columns that the daily table is made of get its types even where an export holds
+    no value, or only whole numbers, in them.
+    """
+    kinds = {"dteday": "date", "cnt": "bigint"} | {c: "double" for c in WEATHER_COLUMNS}
+    hours = csv_inferred(spark, path)
+    return hours.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items()})

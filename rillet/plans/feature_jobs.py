@@ -16,7 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from rillet import fs
-from rillet.operators.features import dropoff_features, pickup_features
+from rillet.operators.features import dropoff_features, pickup_features, with_stored_features
 from rillet.store import TableStore
 
 FEATURE_DATABASE = "feature_store_taxi"
@@ -46,23 +46,45 @@ def write_features(
 
 
 def pickup_feature_job(
-    store: TableStore, trips: DataFrame, start: datetime | str, end: datetime | str
+    store: TableStore,
+    trips: DataFrame,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+    long_ts: bool = False,
 ) -> DataFrame:
     """Compute pickup features for ``[start, end)`` and write them; return the table."""
-    write_features(store, PICKUP_TABLE, pickup_features(trips, start, end), PICKUP_DESCRIPTION)
+    features = pickup_features(trips, start, end, long_ts=long_ts)
+    write_features(store, PICKUP_TABLE, features, PICKUP_DESCRIPTION)
+    store.publish(PICKUP_TABLE)
     return store.read(PICKUP_TABLE)
 
 
 def dropoff_feature_job(
-    store: TableStore, trips: DataFrame, start: datetime | str, end: datetime | str
+    store: TableStore,
+    trips: DataFrame,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+    long_ts: bool = False,
 ) -> DataFrame:
     """Compute drop-off features for ``[start, end)`` and write them; return the table."""
-    write_features(
-        store, DROPOFF_TABLE, dropoff_features(trips, start, end), DROPOFF_DESCRIPTION
-    )
+    features = dropoff_features(trips, start, end, long_ts=long_ts)
+    write_features(store, DROPOFF_TABLE, features, DROPOFF_DESCRIPTION)
+    store.publish(DROPOFF_TABLE)
     return store.read(DROPOFF_TABLE)
 
 
+def look_up_trip_features(store: TableStore, trips: DataFrame) -> DataFrame:
+    """Fill both feature tables from all trips, then look up each trip's features in them.
+
+    ``ts`` is kept in 64 bits, so trips after January 2038 have features too.
+    """
+    return with_stored_features(
+        trips,
+        pickup_feature_job(store, trips, long_ts=True),
+        dropoff_feature_job(store, trips, long_ts=True),
+    )
+
+
 def create_pickup_table(
     store: TableStore, trips: DataFrame, start: datetime | str, end: datetime | str
 ) -> bool:

@@ -20,13 +20,25 @@ from pyspark.sql import functions as F
 from rillet import fs
 from rillet.ml import run_history, tree
 from rillet.ml.splits import TEST, TRAIN, hash_split, random_split
-from rillet.operators.incidents import training_frame
+from rillet.operators.incidents import read_export, training_frame, type_incidents
 from rillet.session import scratch_path
+from rillet.store import TableStore
 
 DEFAULT_EXPERIMENT = "fire-dispatch-als"
+INCIDENT_TABLE = "default.fire_incidents"
+INCIDENT_COMMENT = "Fire department dispatches with their declared types"
 log = logging.getLogger(__name__)
 
 
+def import_incident_export(store: TableStore, path: str) -> DataFrame:
+    """Store the typed rows of a CSV export as a named table and return that table."""
+    typed = type_incidents(read_export(store.spark, path))
+    store.create_database(INCIDENT_TABLE.split(".")[0])
+    store.replace(INCIDENT_TABLE, typed, INCIDENT_COMMENT)
+    store.publish(INCIDENT_TABLE)
+    return store.read(INCIDENT_TABLE)
+
+
 def run_name(train_weight: float, test_weight: float, seed: int, split: str = "random") -> str:
     how = "Randomly" if split == "random" else "by Hash of RowID"
     return f"Data partitioned {how} {round(train_weight * 100)}/{round(test_weight * 100)} Seed {seed}"

@@ -203,6 +203,21 @@ GROUP BY ALL
 """
 
 
+def call_timeline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per call: units sent, first dispatch and arrival, seconds until arrival."""
+    return incidents.call_timeline(_typed(spark, data_dir))
+
+
+CALL_TIMELINE_TABLE_SQL = f"""
+SELECT CallNumber, count(DISTINCT RowID) AS n_units, min(ReceivedDtTm) AS received,
+       min(DispatchDtTm) AS first_dispatch, min(OnSceneDtTm) AS first_on_scene,
+       max(AvailableDtTm) AS last_available,
+       CAST(epoch(min(OnSceneDtTm)) - epoch(min(ReceivedDtTm)) AS BIGINT) AS seconds_to_arrival,
+       count(DISTINCT RowID) FILTER (TransportDtTm IS NOT NULL) AS n_transports
+FROM ({FIRE_CALLS_TYPED_LOAD_SQL}) GROUP BY CallNumber
+"""
+
+
 def label_rate_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of dispatches labelled advanced life support per unit type and priority."""
     return incidents.label_rate_by_unit_type(fire_training_frame(spark, data_dir))

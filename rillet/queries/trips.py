@@ -195,6 +195,39 @@ QUALIFY row_number() OVER (PARTITION BY zip, ts ORDER BY run DESC) = 1
 FEATURE_MONTHLY_BACKFILL_SQL = _backfill_sql()
 
 
+def feature_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trips with the stored pickup and drop-off features of their zips and times."""
+    store = new_store(spark, "feature-store")
+    trips = _trips(spark, data_dir).select(*TRIP_COLUMNS)
+    return feature_jobs.look_up_trip_features(store, trips)
+
+
+FEATURE_LOOKUP_BY_KEY_SQL = """
+WITH p AS (
+    SELECT pickup_zip AS zip, w * 900 + 3600 AS ts, CAST(avg(fare_amount) AS FLOAT) AS mean_fare,
+           CAST(count(*) AS INTEGER) AS n
+    FROM (SELECT pickup_zip, fare_amount,
+                 CAST(floor(epoch(tpep_pickup_datetime) / 900) AS BIGINT) - k AS w
+          FROM trips, range(0, 4) r(k) WHERE tpep_pickup_datetime IS NOT NULL)
+    GROUP BY pickup_zip, w),
+d AS (
+    SELECT dropoff_zip AS zip, e AS ts, CAST(count(*) AS INTEGER) AS n,
+           CAST(dayofweek(timezone('America/New_York', to_timestamp(e))) IN (0, 6) AS INTEGER) AS weekend
+    FROM (SELECT dropoff_zip,
+                 (CAST(floor(epoch(tpep_dropoff_datetime) / 1800) AS BIGINT) + 1) * 1800 AS e
+          FROM trips WHERE tpep_dropoff_datetime IS NOT NULL)
+    GROUP BY dropoff_zip, e)
+SELECT t.*, p.mean_fare AS mean_fare_window_1h_pickup_zip,
+       p.n AS count_trips_window_1h_pickup_zip, d.n AS count_trips_window_30m_dropoff_zip,
+       d.weekend AS dropoff_is_weekend
+FROM trips t
+LEFT JOIN p ON p.zip IS NOT DISTINCT FROM t.pickup_zip
+           AND p.ts = CAST(floor(epoch(t.tpep_pickup_datetime) / 900) AS BIGINT) * 900
+LEFT JOIN d ON d.zip IS NOT DISTINCT FROM t.dropoff_zip
+           AND d.ts = CAST(floor(epoch(t.tpep_dropoff_datetime) / 1800) AS BIGINT) * 1800
+"""
+
+
 # -- validation and cleaning ----------------------------------------------------
 
 

@@ -99,6 +99,21 @@ def null_safe_match(left: str, right: str, keys: list[str]):
     return reduce(lambda a, b: a & b, conds)
 
 
+def _sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _kinds(schema: StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema}
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that Spark's catalog keeps with a table."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 class TableStore:
     """Tables of one store root, addressed as ``database.table``."""
 
@@ -141,6 +156,40 @@ class TableStore:
         self.read(name).createOrReplaceTempView(view_name)
         return view_name
 
+    def publish(self, name: str) -> None:
+        """Register the table in Spark's catalog, so that SQL finds it as ``database.table``.
+
+        The catalog entry points at the table's folder and carries its description, and
+        its key as the property ``key_columns``. An entry left by another store is
+        replaced; a table that Spark itself manages is not, since that would delete its
+        rows.
+        """
+        spark, meta = self.spark, self.describe(name)
+        database, folder = name.split(".", 1)[0], self.table_path(name)
+        schema = StructType.fromJson(meta["schema"])
+        place = _sql_text(self.database_path(database))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {place}")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a table managed by Spark; not replacing it")
+            if table_properties(spark, name).get("folder") != folder or _kinds(
+                spark.table(name).schema
+            ) != _kinds(schema):
+                spark.sql(f"DROP TABLE {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = ", ".join(f"`{c}`" for c in meta["partition_by"])
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            + (f"PARTITIONED BY ({parts}) " if parts else "")
+            + f"LOCATION {_sql_text(folder)} "
+            f"COMMENT {_sql_text(meta.get('description') or meta.get('comment') or '')} "
+            f"TBLPROPERTIES ('key_columns' = {_sql_text(','.join(meta['keys']))}, "
+            f"'folder' = {_sql_text(folder)})"
+        )
+        if parts:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+
     def _write_meta(self, name: str, df: DataFrame, **extra) -> None:
         meta = {"name": name, "schema": df.schema.jsonValue(), **extra}
         fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)

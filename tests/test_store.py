@@ -122,11 +122,13 @@ def test_merge_stopped_before_overwrite_is_finished_later(spark, store, monkeypa
         m.setattr(TableStore, "_apply_merged", stop)
         with pytest.raises(Stop):
             store.merge("db.t", spark.createDataFrame([(2, 2, "2016-01", 20)], SCHEMA))
-    # A new store object, as after a restart: reading finishes the recorded merge.
+    # A new store object, as after a restart: readers see the old rows and write nothing,
+    # the next merge finishes the recorded one first.
     again = TableStore(spark, store.root)
+    before = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 2), (3, 3, "2016-02", 3)]
+    assert _rows(again, "db.t") == before
+    assert _rows(again, "db.t") == before
     expected = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 20), (3, 3, "2016-02", 3)]
-    assert _rows(again, "db.t") == expected
-    assert _rows(again, "db.t") == expected
     again.merge("db.t", spark.createDataFrame([(4, 4, "2016-02", 4)], SCHEMA))
     assert _rows(again, "db.t") == expected + [(4, 4, "2016-02", 4)]
 
