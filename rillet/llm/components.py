@@ -15,20 +15,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     harmless. Alternating star steps hang every node below the smallest neighbour
     until each component is one star around its smallest id. Minima are aggregated
     before the shuffle, so a node with very many neighbours costs one row per task, and
-    each round is checkpointed, so a lost executor repeats one round at most.
+    each round is checkpointed, so a lost executor repeats one round at most. Edges that
+    already form such stars need no round.
     """
     tree = cut_lineage(_oriented(edges.select("a", "b")))
-    seen = None
-    while True:
-        state = tree.agg(
-            F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))"), F.sum(F.col("low") % 1000003)
-        ).first()
-        if state == seen:
-            return tree.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
-                tree.select("low", "low").distinct()
-            )
-        seen = state
+    while not _only_stars(tree):
         tree = cut_lineage(_small_star(_large_star(tree)))
+    return tree.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
+        tree.select("low", "low").distinct()
+    )
+
+
+def _only_stars(tree: DataFrame) -> bool:
+    """Whether each node either hangs below a single node or has nodes below it, not both."""
+    ends = tree.select(F.col("high").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+    ends = ends.union(tree.select("low", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    open_nodes = nodes.where("above > 1 or (above = 1 and below = 1)")
+    return open_nodes.agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def _oriented(pairs: DataFrame) -> DataFrame:

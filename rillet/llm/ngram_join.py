@@ -14,8 +14,8 @@ join works on distinct sets only, so copies cost one row each:
 4. Pairs that pass are decided by intersecting the two sorted shingle arrays.
 
 Rows with a null id link with nothing and are their own component (null). Null and
-blank texts have an empty set and link with nothing. Rows that repeat an id count as
-copies of one document when their texts do.
+blank texts have an empty set and link with nothing. Rows that repeat an id are each
+grouped by their own text.
 """
 
 from __future__ import annotations
@@ -65,25 +65,21 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         ),
         "shingle-sets",
     )
-    links = _similar_sets(texts, sets)
-    copies = sketches.join(
-        sets.select("set_id", F.col("doc_id").alias("first_id")), "set_id"
-    ).where("doc_id > first_id")
-    edges = links.union(copies.select("doc_id", "first_id"))
-    groups = connected_components(edges)
-    return (
-        sketches.select("doc_id", "n_shingles")
-        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-        )
+    # A set stands for its smallest document, so its component holds for all copies.
+    groups = _similar_sets(texts, sets).withColumnRenamed("id", "doc_id")
+    placed = sets.join(groups, "doc_id", "left").select(
+        "set_id", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+    component = F.when(
+        F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")
+    )
+    return sketches.join(placed, "set_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id")
     )
 
 
 def _similar_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that join all sets reachable from one another."""
+    """Components ``(id, component_id)`` of the sets that link with another one."""
     keyed = sets.select("doc_id", "n", F.explode("band_keys").alias("band"))
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = cut_lineage(keyed.join(shared.select("band"), "band"))
@@ -95,8 +91,8 @@ def _similar_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
     )
     alone = members.withColumn("group_id", F.col("doc_id"))
     links = cut_lineage(_decide(_pairs_with_first(_open_bands(alone)), arrays))
-    groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    grouped = members.join(groups, "doc_id", "left").select(
+    groups = connected_components(links)
+    grouped = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group_id")
     )
     apart = (
@@ -108,7 +104,11 @@ def _similar_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
     candidates = into_tiles(apart, "band", "doc_id").mapInArrow(
         _bounded_pairs, "a bigint, b bigint"
     )
-    return links.union(_decide(candidates, arrays))
+    return connected_components(
+        groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(
+            _decide(candidates, arrays)
+        )
+    )
 
 
 def _open_bands(grouped: DataFrame) -> DataFrame:
