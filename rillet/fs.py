@@ -57,10 +57,11 @@ def write_json(spark: SparkSession, path: str, value: dict) -> None:
         out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not move {tmp} to {path}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

@@ -14,6 +14,12 @@ Two ways of writing exist:
   determine the partition, as a window's end determines its month.
 * :meth:`TableStore.replace` for derived tables that each refresh rebuilds whole.
 
+Tables without partitions are rewritten whole by either. Their rows lie in a folder of
+their own inside the table's, which the metadata names. A rewrite fills a new folder and
+then points the metadata at it, so a stop on the way leaves the earlier table in place.
+The earlier folder is removed if the same store object wrote it, otherwise it stays
+for readers that are still using it.
+
 Both are repeatable: running the same write again leaves the same table, which is
 what lets a stopped job simply be run again.
 
@@ -120,6 +126,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_rows: set[str] = set()
 
     # -- names and metadata -------------------------------------------------------
 
@@ -130,6 +137,14 @@ class TableStore:
         database, table = name.split(".", 1)
         return f"{self.database_path(database)}/{table}"
 
+    def rows_path(self, name: str) -> str:
+        """The folder that holds the table's current rows."""
+        return self._rows_path(name, self.describe(name))
+
+    def _rows_path(self, name: str, meta: dict) -> str:
+        folder = meta.get("rows_folder")
+        return f"{self.table_path(name)}/{folder}" if folder else self.table_path(name)
+
     def create_database(self, database: str) -> None:
         """Create the database folder if it is absent."""
         fs.mkdirs(self.spark, self.database_path(database))
@@ -147,7 +162,7 @@ class TableStore:
         """The table's rows with its declared columns, in declared order."""
         meta = self.describe(name)
         schema = StructType.fromJson(meta["schema"])
-        df = self.spark.read.schema(schema).parquet(self.table_path(name))
+        df = self.spark.read.schema(schema).parquet(self._rows_path(name, meta))
         return df.select(*schema.fieldNames())
 
     def view(self, name: str) -> str:
@@ -165,7 +180,7 @@ class TableStore:
         rows.
         """
         spark, meta = self.spark, self.describe(name)
-        database, folder = name.split(".", 1)[0], self.table_path(name)
+        database, folder = name.split(".", 1)[0], self._rows_path(name, meta)
         schema = StructType.fromJson(meta["schema"])
         place = _sql_text(self.database_path(database))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {place}")
@@ -194,6 +209,18 @@ class TableStore:
         meta = {"name": name, "schema": df.schema.jsonValue(), **extra}
         fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)
 
+    def _write_whole(self, name: str, df: DataFrame, **extra) -> None:
+        """Write all rows of an unpartitioned table to a new folder, then switch to it."""
+        earlier = self.rows_path(name) if self.exists(name) else None
+        folder = f"rows-{uuid.uuid4().hex}"
+        path = f"{self.table_path(name)}/{folder}"
+        df.write.parquet(path)
+        self._own_rows.add(path)
+        self._write_meta(name, df, rows_folder=folder, **extra)
+        if earlier in self._own_rows:
+            fs.delete_own(self.spark, earlier)
+            self._own_rows.remove(earlier)
+
     # -- keyed tables ---------------------------------------------------------------
 
     def create_table(
@@ -215,10 +242,15 @@ class TableStore:
         staged = self.spark.read.parquet(staged_path)
         try:
             _raise_on_duplicates(key_profile(staged, keys, partition_by), name)
-            staged.write.mode("overwrite").partitionBy(*partition_by).parquet(self.table_path(name))
-            self._write_meta(
-                name, df, keys=list(keys), partition_by=list(partition_by), description=description
-            )
+            about = {
+                "keys": list(keys), "partition_by": list(partition_by), "description": description
+            }
+            if partition_by:
+                path = self.table_path(name)
+                staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+                self._write_meta(name, df, **about)
+            else:
+                self._write_whole(name, staged, **about)
         finally:
             fs.delete_own(self.spark, staged_path)
         return True
@@ -290,29 +322,21 @@ class TableStore:
             fs.write_json(self.spark, f"{folder}/{entry[:-5]}.done", {"applied": True})
 
     def _merge_whole(self, name: str, staged: DataFrame, keys: list[str], columns: list[str]):
-        """Merge into an unpartitioned keyed table: stage the merged rows, then replace.
-
-        The replacement removes the folder's metadata file with the data, so it is
-        written back afterwards.
-        """
+        """Merge into an unpartitioned keyed table, which is rewritten whole."""
         meta = self.describe(name)
         kept = self.read(name).alias("old").join(
             staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
         )
-        merged_path = scratch_path(self.spark, "merge-output")
-        kept.unionByName(staged.select(*columns)).write.parquet(merged_path)
-        try:
-            self.spark.read.parquet(merged_path).write.mode("overwrite").parquet(
-                self.table_path(name)
-            )
-            fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)
-        finally:
-            fs.delete_own(self.spark, merged_path)
+        self._write_whole(
+            name,
+            kept.unionByName(staged.select(*columns)),
+            keys=keys,
+            partition_by=[],
+            description=meta["description"],
+        )
 
     # -- derived tables -------------------------------------------------------------
 
     def replace(self, name: str, df: DataFrame, comment: str) -> None:
         """Store ``df`` as table ``name`` with ``comment``, replacing any earlier content."""
-        path = self.table_path(name)
-        df.write.mode("overwrite").parquet(path)
-        self._write_meta(name, df, comment=comment, keys=[], partition_by=[])
+        self._write_whole(name, df, comment=comment, keys=[], partition_by=[])

@@ -150,6 +150,7 @@ def streaming_bike_daily(
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         store.replace(bike_jobs.DAILY_TABLE, batch, bike_jobs.DAILY_COMMENT)
+        store.publish(bike_jobs.DAILY_TABLE)
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(replace)
     return _start(writer, checkpoint, available_now)

@@ -97,6 +97,38 @@ def test_unpartitioned_keyed_table(spark, store):
     assert _rows(store, "db.u") == [(1, 1, "x", 1), (2, 5, "z", 20), (3, 3, "w", 3)]
 
 
+@pytest.mark.parametrize("stopped_call", ["merge", "replace"])
+def test_rewrite_stopped_before_the_switch_keeps_the_table(spark, store, monkeypatch, stopped_call):
+    store.create_database("db")
+    a = spark.createDataFrame([(1, 1, "x", 1), (2, 2, "y", 2)], SCHEMA)
+    update = spark.createDataFrame([(2, 5, "z", 20)], SCHEMA)
+    store.create_table("db.u", a, ["zip"], [], "no partitions")
+
+    class Stop(Exception):
+        pass
+
+    def stop(self, name, df, **extra):
+        raise Stop()
+
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_write_meta", stop)
+        with pytest.raises(Stop):
+            store.merge("db.u", update) if stopped_call == "merge" else store.replace(
+                "db.u", update, "derived"
+            )
+    again = TableStore(spark, store.root)
+    assert _rows(again, "db.u") == [(1, 1, "x", 1), (2, 2, "y", 2)]
+    again.merge("db.u", update)
+    assert _rows(again, "db.u") == [(1, 1, "x", 1), (2, 5, "z", 20)]
+
+
+def test_table_replaced_from_its_own_rows(spark, store):
+    store.create_database("db")
+    store.replace("db.d", spark.createDataFrame([(1, 1, "a", 1)], SCHEMA), "derived")
+    store.replace("db.d", store.read("db.d").selectExpr("zip", "ts", "yyyy_mm", "v + 1 AS v"), "derived")
+    assert _rows(store, "db.d") == [(1, 1, "a", 2)]
+
+
 def test_merge_into_null_partition(spark, store):
     store.create_database("db")
     a = spark.createDataFrame([(1, 1, None, 1), (2, 2, "2016-01", 2)], SCHEMA)
