@@ -5,7 +5,9 @@ document is cut. Full pieces are sequences of their own. The others are dealt ov
 groups by a hash and each group is packed by itself: best fit first, then a local search
 that moves pieces, or exchanges one for one or two for one, always from an emptier
 sequence to a fuller one, until sequences empty. Sequences that stay underfull are
-opened again and packed together with those of other groups, in ever fewer groups.
+opened again and packed together with those of other groups, in ever fewer groups. Once
+that no longer helps, since the pieces left do not fit together any better, they stay as
+packed in their groups.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from rillet.session import stage
 
 GROUP_PIECES = 4096
 CLOSED_SHARE = 0.98
+# Packing goes on while each turn leaves at most this share of its pieces open.
+OPEN_SHARE = 0.75
 TEXTS_AT_ONCE = 256
 
 
@@ -88,27 +92,31 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         )
     ]
     rest = pieces.where(F.col("length") < capacity)
+    count = rest.count()
     turn = 0
     while True:
-        groups = max(1, -(-rest.count() // GROUP_PIECES))
+        groups = max(1, -(-count // GROUP_PIECES))
         dealt = rest.withColumn(
             "group_no", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
         )
         packed = stage(
             dealt.groupBy("group_no").applyInPandas(
-                _group_packer(capacity, turn, last=groups == 1),
-                f"{_PIECE_SCHEMA}, sequence_id bigint, offset bigint",
+                _group_packer(capacity, turn),
+                f"{_PIECE_SCHEMA}, sequence_id bigint, offset bigint, full boolean",
             ),
             "packed-pieces",
         )
-        placed.append(packed.where("sequence_id is not null"))
-        if groups == 1:
+        left = 0 if groups == 1 else packed.where("not full").count()
+        if groups == 1 or left > OPEN_SHARE * count:
+            placed.append(packed.drop("full"))
             return reduce(DataFrame.union, placed)
-        rest = packed.where("sequence_id is null").select(*_PIECE_NAMES)
+        placed.append(packed.where("full").drop("full"))
+        rest = packed.where("not full").select(*_PIECE_NAMES)
+        count = left
         turn += 1
 
 
-def _group_packer(capacity: int, turn: int, last: bool):
+def _group_packer(capacity: int, turn: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
         sizes = rows["length"].to_numpy()
@@ -120,11 +128,10 @@ def _group_packer(capacity: int, turn: int, last: bool):
         offset = np.empty(len(sizes), dtype=np.int64)
         offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
         number = (turn << 56) + (int(rows["group_no"][0]) << 16) + bins.astype(np.int64)
-        closed = last | (fill[bins] >= CLOSED_SHARE * capacity)
         out = rows[_PIECE_NAMES].copy()
-        out["sequence_id"] = pd.array(np.where(closed, number, 0), dtype="Int64")
-        out.loc[~closed, "sequence_id"] = pd.NA
+        out["sequence_id"] = number
         out["offset"] = offset
+        out["full"] = fill[bins] >= CLOSED_SHARE * capacity
         return out
 
     return run

@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import language_id, packing, piece_encoding, token_counts, token_files
@@ -144,6 +146,29 @@ def test_packed_pieces_hold_every_token_once(documents, tokenizer_file):
         assert sum(r.length for r in own) <= 512
 
 
+def _pieces(spark, count, lengths, doc_id="id"):
+    """Made-up pieces of the given lengths in turn, numbered by their checksum."""
+    sizes = F.element_at(F.lit(lengths), (F.col("id") % len(lengths) + 1).cast("int"))
+    return spark.range(count).select(
+        F.expr(doc_id).cast("bigint").alias("doc_id"),
+        F.lit(0).alias("piece"),
+        F.lit(0).cast("bigint").alias("start"),
+        sizes.cast("bigint").alias("length"),
+        F.col("id").alias("ids_crc32"),
+    )
+
+
+def test_pieces_that_fill_no_sequence_are_placed(spark):
+    # No two pieces of 1,100 fit into one sequence.
+    for lengths, fewest in (([1100], 5000), ([1100, 1100, 1100, 900], 3750)):
+        rows = packing.pack(_pieces(spark, 5000, lengths), 2048).collect()
+        assert sorted(r.ids_crc32 for r in rows) == list(range(5000))
+        filled = Counter()
+        for r in rows:
+            filled[r.sequence_id] += r.length
+        assert max(filled.values()) <= 2048 and len(filled) == fewest
+
+
 def test_local_search_empties_a_bin():
     # Two exchanges are needed: 6+4, 5+5 and 6+4 fit three bins of 10.
     sizes = np.array([6, 6, 5, 5, 4, 4])
