@@ -2,7 +2,8 @@
 
 A document longer than a sequence is cut into full pieces and a shorter rest; no other
 document is cut. Full pieces are sequences of their own. The others are dealt over
-groups by a hash and each group is packed by itself: best fit first, then a local search
+groups by a hash of their row number, so that no group depends on how often an id occurs,
+and each group is packed by itself: best fit first, then a local search
 that moves pieces, or exchanges one for one or two for one, always from an emptier
 sequence to a fuller one, until sequences empty. Sequences that stay underfull are
 opened again and packed together with those of other groups, in ever fewer groups. Once
@@ -82,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` is the result of :func:`token_pieces`. Every piece is placed once.
     """
-    pieces = stage(pieces, "token-pieces")
+    pieces = stage(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     # Full pieces are numbered below zero, packed sequences from zero on.
     placed = [
         pieces.where(F.col("length") >= capacity).select(
@@ -97,28 +98,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     while True:
         groups = max(1, -(-count // GROUP_PIECES))
         dealt = rest.withColumn(
-            "group_no", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
+            "group_no", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(groups))
         )
         packed = stage(
             dealt.groupBy("group_no").applyInPandas(
                 _group_packer(capacity, turn),
-                f"{_PIECE_SCHEMA}, sequence_id bigint, offset bigint, full boolean",
+                f"{_PIECE_SCHEMA}, row bigint, sequence_id bigint, offset bigint, full boolean",
             ),
             "packed-pieces",
         )
         left = 0 if groups == 1 else packed.where("not full").count()
         if groups == 1 or left > OPEN_SHARE * count:
-            placed.append(packed.drop("full"))
+            placed.append(packed.drop("row", "full"))
             return reduce(DataFrame.union, placed)
-        placed.append(packed.where("full").drop("full"))
-        rest = packed.where("not full").select(*_PIECE_NAMES)
+        placed.append(packed.where("full").drop("row", "full"))
+        rest = packed.where("not full").select(*_PIECE_NAMES, "row")
         count = left
         turn += 1
 
 
 def _group_packer(capacity: int, turn: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
+        rows = rows.sort_values(["length", "row"], ascending=False, ignore_index=True)
         sizes = rows["length"].to_numpy()
         bins = improve(sizes, best_fit(sizes, capacity), capacity)
         fill = np.bincount(bins, weights=sizes)
@@ -128,7 +129,7 @@ def _group_packer(capacity: int, turn: int):
         offset = np.empty(len(sizes), dtype=np.int64)
         offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
         number = (turn << 56) + (int(rows["group_no"][0]) << 16) + bins.astype(np.int64)
-        out = rows[_PIECE_NAMES].copy()
+        out = rows[[*_PIECE_NAMES, "row"]].copy()
         out["sequence_id"] = number
         out["offset"] = offset
         out["full"] = fill[bins] >= CLOSED_SHARE * capacity

@@ -169,6 +169,13 @@ def test_pieces_that_fill_no_sequence_are_placed(spark):
         assert max(filled.values()) <= 2048 and len(filled) == fewest
 
 
+def test_pieces_without_an_id_are_dealt_over_groups(spark):
+    rows = packing.pack(_pieces(spark, 10_000, [1100], doc_id="null"), 2048)
+    group = F.expr("sequence_id div 65536")
+    sizes = [r["count"] for r in rows.groupBy(group.alias("group")).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 2 * packing.GROUP_PIECES
+
+
 def test_local_search_empties_a_bin():
     # Two exchanges are needed: 6+4, 5+5 and 6+4 fit three bins of 10.
     sizes = np.array([6, 6, 5, 5, 4, 4])
