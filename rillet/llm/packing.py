@@ -189,36 +189,66 @@ def _step(sizes, bins, fill, donor: int, capacity: int) -> bool:
         fits = np.flatnonzero(room >= sizes[item])
         if len(fits):
             return _exchange(sizes, bins, fill, donor, fits[np.argmin(room[fits])], [item], [])
-    item_room = room[bins]
-    pairs = [(a, b) for i, a in enumerate(own[:8]) for b in own[i + 1 : 8]]
-    best, choice = 0, None
-    for given in [(a,) for a in own] + pairs:
-        gain = sizes[list(given)].sum() - sizes
-        gain[(gain > item_room) | (item_room == 0)] = 0
-        at = int(np.argmax(gain))
-        if gain[at] > best:
-            best, choice = int(gain[at]), (list(given), [at])
+    choice = _one_or_two_for_one(sizes, bins, room, own) or _one_for_two(sizes, bins, room, own)
     if choice is None:
-        choice = _one_for_two(sizes, bins, room, own)
-        if choice is None:
-            return False
+        return False
     given, taken = choice
     return _exchange(sizes, bins, fill, donor, bins[taken[0]], given, taken)
 
 
+def _one_or_two_for_one(sizes, bins, room, own):
+    """One or two items of the donor for an item of another bin that leave it fullest."""
+    own = _two_of_each(own[np.argsort(sizes[own])], sizes)
+    first, second = np.triu_indices(len(own), 1)
+    sums = np.concatenate((sizes[own], sizes[own[first]] + sizes[own[second]]))
+    order = np.argsort(sums, kind="stable")
+    others = np.flatnonzero(room[bins] > 0)
+    gain, at = _best_gain(sums[order], sizes[others], room[bins[others]])
+    if gain == 0:
+        return None
+    chosen = order[at[0]] - len(own)
+    given = [own[chosen]] if chosen < 0 else [own[first[chosen]], own[second[chosen]]]
+    return given, [others[at[1]]]
+
+
 def _one_for_two(sizes, bins, room, own):
-    """An item of the donor for two neighbours of another bin that leave it fuller."""
-    order = np.argsort(bins, kind="stable")
-    left, right = order[:-1], order[1:]
-    same = (bins[left] == bins[right]) & (room[bins[left]] > 0)
-    left, right = left[same], right[same]
-    for item in own:
-        gain = sizes[item] - sizes[left] - sizes[right]
-        good = np.flatnonzero((gain > 0) & (gain <= room[bins[left]]))
-        if len(good):
-            at = good[np.argmax(gain[good])]
-            return [item], [left[at], right[at]]
-    return None
+    """An item of the donor for any two of another bin that leave it fullest."""
+    own = own[np.argsort(sizes[own])]
+    others = np.flatnonzero(room[bins] > 0)
+    others = others[np.lexsort((sizes[others], bins[others]))]
+    others = _two_of_each(others, sizes, bins)
+    best, choice = 0, None
+    for apart in range(1, len(others)):
+        left, right = others[:-apart], others[apart:]
+        same = bins[left] == bins[right]
+        if not same.any():
+            break
+        left, right = left[same], right[same]
+        gain, at = _best_gain(sizes[own], sizes[left] + sizes[right], room[bins[left]])
+        if gain > best:
+            best, choice = gain, ([own[at[0]]], [left[at[1]], right[at[1]]])
+    return choice
+
+
+def _two_of_each(items, sizes, bins=None):
+    """Sorted items without a third one of the same size (and bin): it adds no new pair."""
+    again = sizes[items[2:]] == sizes[items[:-2]]
+    if bins is not None:
+        again &= bins[items[2:]] == bins[items[:-2]]
+    return items[np.concatenate((np.ones(min(2, len(items)), dtype=bool), ~again))]
+
+
+def _best_gain(given, taken, room):
+    """The largest ``given - taken`` within ``room``, 0 if none, and the two places.
+
+    ``given`` is sorted; every taken size has its own room.
+    """
+    if len(taken) == 0:
+        return 0, None
+    at = np.searchsorted(given, taken + room, side="right") - 1
+    gain = np.where(at >= 0, given[at] - taken, 0)
+    best = int(np.argmax(gain))
+    return max(0, int(gain[best])), (at[best], best)
 
 
 def _exchange(sizes, bins, fill, donor, target, given, taken) -> bool:

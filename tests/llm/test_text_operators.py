@@ -183,6 +183,21 @@ def test_local_search_empties_a_bin():
     assert np.bincount(better, weights=sizes).tolist() == [10, 10, 10]
 
 
+def test_local_search_tries_every_pair():
+    # Only the last two of the ten items in bin 1 can replace an item (13) of bin 0.
+    sizes = np.array([85, 13] + [9] * 8 + [7, 7])
+    bins = np.array([0, 0] + [1] * 10)
+    fill = np.bincount(bins, weights=sizes).astype(np.int64)
+    assert packing._step(sizes, bins, fill, 1, 100)
+    assert fill.tolist() == [99, 85] and bins[[1, 10, 11]].tolist() == [1, 0, 0]
+    # Only the 20 of bin 1 can replace two items of bin 0 that are no neighbours.
+    sizes = np.array([60, 13, 12, 6, 20, 20])
+    bins = np.array([0, 0, 0, 0, 1, 1])
+    fill = np.bincount(bins, weights=sizes).astype(np.int64)
+    assert packing._step(sizes, bins, fill, 1, 92)
+    assert fill.tolist() == [92, 39] and bins[:4].tolist() == [0, 1, 0, 1]
+
+
 def test_token_files_keep_order_and_ids(spark, documents, tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
     path = scratch_path(spark, "token-files-test")
