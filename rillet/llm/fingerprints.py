@@ -3,14 +3,15 @@
 A term is informative when its inverse document frequency ``ln(documents / document
 frequency)`` lies in a band: very common and very rare terms say little about a text.
 The distinct informative terms, sorted, are hashed once for each of several randomised
-subsets of the lexicon. A changed term leaves every subset without it untouched, so the
+subsets of the lexicon, and so are all distinct terms: a text of a large group of copies
+has few informative ones, since its own terms are common. Which terms count never depends
+on the other terms of a text, so an edit changes no hash but those of the terms it
+touches. A changed term leaves every subset without it untouched, so the
 share of equal hashes measures how alike two texts are. Subsets of several densities let
 both short and long texts keep some hashes after an edit.
 
 Document frequencies are counted for ``2**20`` hash slots rather than for every term, so
-the lexicon is one bit per slot, 128 KB at any corpus size. A text with few
-informative terms, such as one of a large group of copies, is fingerprinted by all its
-terms.
+the lexicon is one bit per slot, 128 KB at any corpus size.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from rillet.llm.order import next_lower
 
 SLOTS = 1 << 20
 MIN_IDF, MAX_IDF = 1.5, 9.0
-# At least one term in so many must be informative, else all terms count.
-LEAST_PARTS = 4
 # Lexicon subsets: out of so many random parts of the lexicon, the first few are used.
 SUBSETS = ((1, 1), (16, 7), (128, 20), (1024, 20))
 
@@ -67,7 +66,10 @@ def informative_slots(
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """One hash per lexicon subset; null where the text has no term of that subset."""
+    """Hashes of the informative terms, then of all terms, one per lexicon subset.
+
+    A hash is null where the text has no such term in the subset.
+    """
 
     def in_band(term: Column) -> Column:
         slot = F.pmod(term, F.lit(SLOTS))
@@ -78,18 +80,11 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         return F.flatten(F.array(*[_subset_hashes(chosen, parts, used) for parts, used in SUBSETS]))
 
     return let(
-        terms(text),
-        lambda every: let(
-            F.filter(every, in_band),
-            lambda kept: let(F.sort_array(F.when(_enough(kept, every), kept).otherwise(every)), hashes),
-        ),
+        F.sort_array(terms(text)),
+        lambda every: F.concat(let(F.filter(every, in_band), hashes), hashes(every)),
     )
 
 
-def _enough(kept: Column, every: Column) -> Column:
-    return F.size(kept) * LEAST_PARTS >= F.size(every)
-
-
 def _subset_hashes(chosen: Column, parts: int, used: int) -> Column:
     """Hashes of the terms in each of the first ``used`` of ``parts`` lexicon parts."""
 
@@ -108,12 +103,14 @@ def _subset_hashes(chosen: Column, parts: int, used: int) -> Column:
 
 
 def _hash_or_null(members: Column) -> Column:
-    return F.when(F.size(members) > 0, F.hash(members).bitwiseAND(0xFFFF))
+    """A 16-bit hash, less ``2**15`` to fit a smallint."""
+    low = F.hash(members).bitwiseAND(0xFFFF) - (1 << 15)
+    return F.when(F.size(members) > 0, low.cast("smallint"))
 
 
 def as_text(hashes: Column) -> Column:
     """A fingerprint as text: four hexadecimal digits a subset, ``----`` for none."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 4, "0")), "", "----")
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("int") + (1 << 15)), 4, "0")), "", "----")
 
 
 def likeness(left: Column, right: Column) -> Column:

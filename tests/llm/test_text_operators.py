@@ -98,6 +98,15 @@ def test_fingerprints_of_documents_and_edited_copies(documents):
     assert found[3].near_edited > found[3].near_next
 
 
+def test_edited_copies_of_a_frequent_text_stay_alike(spark):
+    # Even ids hold one text, whose terms are too common to be informative.
+    frequent = " ".join(_words(20, 150))
+    rows = [(k, " ".join(_words(100 + k, 150)) if k % 2 else frequent) for k in range(60)]
+    found = _rows(fingerprint_documents(spark.createDataFrame(rows, "doc_id int, text string")))
+    unrelated = max(found[k].near_next for k in range(2, 60, 2))
+    assert min(found[k].near_edited for k in range(0, 60, 2)) > unrelated
+
+
 def test_later_passages_are_deleted_and_first_ones_stay(documents):
     found = _rows(drop_repeated_runs(documents))
     texts = {7 * k + 3: t for k, t in enumerate(_texts())}
