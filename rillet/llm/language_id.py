@@ -94,11 +94,14 @@ def training_fragments(
     """A bounded sample of fragments: at most about ``per_language`` texts of each language.
 
     Texts are chosen by a hash, a fragment of 40 to 240 characters from anywhere in each.
+    Copies of a text count once.
     """
     usable = labelled.select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
     ).where("lang is not null and text is not null and text != ''")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    key = F.xxhash64("text").alias("text_key")
+    distinct = usable.select("lang", key).distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
@@ -110,7 +113,8 @@ def training_fragments(
     chosen = usable.where(chance(1) < F.element_at(share, F.col("lang")))
     length = (low + chance(2) * (high - low)).cast("int")
     start = (chance(3) * F.greatest(F.length("text") - length, F.lit(0))).cast("int") + 1
-    rows = chosen.select("lang", F.substring("text", start, length).alias("fragment")).collect()
+    fragment = F.substring("text", start, length).alias("fragment")
+    rows = chosen.select("lang", key, fragment).distinct().collect()
     return sorted((r["lang"], r["fragment"]) for r in rows)
 
 

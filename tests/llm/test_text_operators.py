@@ -253,6 +253,14 @@ def test_language_of_held_out_texts(spark):
     assert [(r.lang_pred, r.accepted) for r in found[-3:]] == [("und", False)] * 3
 
 
+def test_copies_count_once_in_training(spark):
+    rows = [("aa", "one text many times")] * 500 + [("aa", f"text {k}") for k in range(20)]
+    fragments = language_id.training_fragments(
+        spark.createDataFrame(rows, "lang string, text string"), per_language=21
+    )
+    assert len(fragments) == len(set(fragments)) == 21
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     empty = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     definition = read_tokenizer(tokenizer_file)
