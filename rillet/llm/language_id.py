@@ -167,7 +167,7 @@ def calibrate(model: LanguageModel, examples: list[tuple[int, np.ndarray]]) -> L
     """Choose the temperature of least log loss, and the score that good texts exceed.
 
     A text is rejected below half the score that all but one in a thousand correctly
-    recognised fragments reach, and never above 0.5.
+    recognised fragments reach, so never above 0.5.
     """
     labels = np.array([label for label, _ in examples])
     scores = np.array(
@@ -181,7 +181,7 @@ def calibrate(model: LanguageModel, examples: list[tuple[int, np.ndarray]]) -> L
     probabilities = _softmax(scores / model.temperature)
     top = probabilities.max(axis=1)[probabilities.argmax(axis=1) == labels]
     if len(top):
-        model.least_score = float(min(0.5, np.quantile(top, 0.001)))
+        model.least_score = float(np.quantile(top, 0.001) / 2)
     return model
 
 

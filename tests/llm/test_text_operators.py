@@ -253,6 +253,15 @@ def test_language_of_held_out_texts(spark):
     assert [(r.lang_pred, r.accepted) for r in found[-3:]] == [("und", False)] * 3
 
 
+def test_texts_above_half_the_calibrated_score_are_accepted():
+    # Each slot speaks for one language and is right three times in four.
+    model = language_id.LanguageModel(["aa", "bb"], np.eye(2), np.zeros(2))
+    examples = [(k if n else 1 - k, np.array([k])) for k in (0, 1) for n in range(4)]
+    model = language_id.calibrate(model, examples)
+    assert 0.3 < model.least_score < 0.45
+    assert language_id.accepts(model, "aa", 0.45)
+
+
 def test_copies_count_once_in_training(spark):
     rows = [("aa", "one text many times")] * 500 + [("aa", f"text {k}") for k in range(20)]
     fragments = language_id.training_fragments(
