@@ -21,21 +21,6 @@ from rillet.operators.windows import (
     tumbling_window_agg,
 )
 
-PICKUP_COLUMNS = [
-    "zip",
-    "ts",
-    "yyyy_mm",
-    "mean_fare_window_1h_pickup_zip",
-    "count_trips_window_1h_pickup_zip",
-]
-DROPOFF_COLUMNS = [
-    "zip",
-    "ts",
-    "yyyy_mm",
-    "count_trips_window_30m_dropoff_zip",
-    "dropoff_is_weekend",
-]
-
 
 def pickup_features(
     trips: DataFrame,
@@ -54,8 +39,13 @@ def pickup_features(
     w = sliding_window_mean_count(
         trips, "pickup_zip", ts_column, "fare_amount", "1 hour", "15 minutes"
     )
-    return w.select(
-        F.col("pickup_zip").alias("zip"),
+    return pickup_rows(w.withColumnRenamed("pickup_zip", "zip"), long_ts)
+
+
+def pickup_rows(windows: DataFrame, long_ts: bool = False) -> DataFrame:
+    """The stored form of one-hour windows: ``zip``, window end, month, mean and count."""
+    return windows.select(
+        "zip",
         epoch_seconds("window_end", long_ts).alias("ts"),
         utc_month_key("window_end").alias("yyyy_mm"),
         F.col("mean_value").cast("float").alias("mean_fare_window_1h_pickup_zip"),
@@ -77,15 +67,53 @@ def dropoff_features(
     """
     trips = time_range_filter(trips.select("dropoff_zip", ts_column), ts_column, start, end)
     w = tumbling_window_agg(trips, "dropoff_zip", ts_column, "30 minutes")
-    return w.select(
-        F.col("dropoff_zip").alias("zip"),
+    named = w.withColumnsRenamed({"dropoff_zip": "zip", "trip_count": "row_count"})
+    return dropoff_rows(named, zone, long_ts)
+
+
+def dropoff_rows(
+    windows: DataFrame, zone: str = "America/New_York", long_ts: bool = False
+) -> DataFrame:
+    """The stored form of 30-minute windows: ``zip``, window end, month, count and weekend."""
+    return windows.select(
+        "zip",
         epoch_seconds("window_end", long_ts).alias("ts"),
         utc_month_key("window_end").alias("yyyy_mm"),
-        F.col("trip_count").cast("int").alias("count_trips_window_30m_dropoff_zip"),
+        F.col("row_count").cast("int").alias("count_trips_window_30m_dropoff_zip"),
         weekend_flag("window_end", zone).alias("dropoff_is_weekend"),
     )
 
 
+# Window ends are stored as 32-bit Unix seconds, so this is the last one that fits.
+LAST_WINDOW_END = 2**31 - 1
+
+
+def _lost_windows(ts_column: str, size_seconds: int, slide_seconds: int):
+    """How many windows of a time end later than :data:`LAST_WINDOW_END`; 0 for null."""
+    seconds = F.unix_seconds(ts_column)
+    first_end = seconds - F.pmod(seconds, F.lit(slide_seconds)) + slide_seconds
+    ends = F.sequence(F.lit(0), F.lit(size_seconds - slide_seconds), F.lit(slide_seconds))
+    lost = F.size(F.filter(ends, lambda later: first_end + later > LAST_WINDOW_END))
+    return F.when(seconds.isNull(), 0).otherwise(lost)
+
+
+def trips_with_lost_windows(trips: DataFrame) -> DataFrame:
+    """Trips that the feature tables leave out of some window, as it ends after January 2038.
+
+    Adds ``lost_pickup_windows`` (0 to 4) and ``lost_dropoff_windows`` (0 or 1), and keeps
+    the trips where either is above 0.
+    """
+    # No window ends over an hour after its trip, so a scan can skip earlier trips.
+    horizon = F.timestamp_seconds(F.lit(LAST_WINDOW_END - 3600))
+    times = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    late = trips.where((times[0] >= horizon) | (times[1] >= horizon))
+    lost = {
+        "lost_pickup_windows": _lost_windows("tpep_pickup_datetime", 3600, 900),
+        "lost_dropoff_windows": _lost_windows("tpep_dropoff_datetime", 1800, 1800),
+    }
+    return late.withColumns(lost).where("lost_pickup_windows + lost_dropoff_windows > 0")
+
+
 def _last_window_end(ts_column: str, slide_seconds: int):
     """The latest window end not after a time; a time on a boundary is its own."""
     seconds = F.unix_seconds(ts_column)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def _duration_seconds(duration: str) -> int:
+def duration_seconds(duration: str) -> int:
     """Seconds in a duration such as ``'1 hour'``, ``'15 minutes'`` or ``'30 seconds'``."""
     amount, unit = duration.split()
     factor = {
@@ -115,7 +115,7 @@ def sliding_window_mean_count(
     when the window holds no value. When ``size`` is not a whole multiple of
     ``slide`` panes do not tile the windows, and Spark's own sliding ``window`` is used.
     """
-    size_s, slide_s = _duration_seconds(size), _duration_seconds(slide)
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     value = F.col(value_column).cast("double")
     if size_s % slide_s:
         direct = (
@@ -130,15 +130,26 @@ def sliding_window_mean_count(
             "mean_value",
             "row_count",
         )
-    fan_out = size_s // slide_s
+    panes = pane_sums(df, key, ts_column, slide, value_column)
+    return windows_of_panes(panes, key, size, slide)
 
-    panes = (
+
+def pane_number(ts_column: str, slide: str) -> Column:
+    """The number of the ``slide``-long pane, counted from the epoch, that holds a time."""
+    return F.floor(F.unix_micros(F.col(ts_column)) / (duration_seconds(slide) * MICROS))
+
+
+def pane_sums(
+    df: DataFrame, key: str, ts_column: str, slide: str, value_column: str | None = None
+) -> DataFrame:
+    """Per key and pane: rows ``n``, non-null values ``n_values`` and their sum ``total``.
+
+    Sums of panes add up, over files, micro-batches and windows alike.
+    """
+    value = F.col(value_column).cast("double") if value_column else F.lit(None).cast("double")
+    return (
         df.where(F.col(ts_column).isNotNull())
-        .select(
-            F.col(key),
-            F.floor(F.unix_micros(F.col(ts_column)) / (slide_s * MICROS)).alias("pane"),
-            value.alias("v"),
-        )
+        .select(F.col(key), pane_number(ts_column, slide).alias("pane"), value.alias("v"))
         .groupBy(key, "pane")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -146,12 +157,23 @@ def sliding_window_mean_count(
             F.sum("v").alias("total"),
         )
     )
+
+
+def windows_of_panes(
+    panes: DataFrame, key: str, size: str, slide: str, also: list[str] | None = None
+) -> DataFrame:
+    """Windows of ``size`` from the sums of their panes: row count and mean of the values.
+
+    Windows are grouped by the columns ``also`` too, where some are given.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    also = also or []
     # A pane p lies in the windows whose first pane is p - fan_out + 1 ... p.
-    offsets = F.sequence(F.lit(0), F.lit(fan_out - 1))
+    offsets = F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))
     windows = (
-        panes.select(key, F.explode(offsets).alias("k"), "pane", "n", "n_values", "total")
+        panes.select(key, *also, F.explode(offsets).alias("k"), "pane", "n", "n_values", "total")
         .withColumn("first_pane", F.col("pane") - F.col("k"))
-        .groupBy(key, "first_pane")
+        .groupBy(key, *also, "first_pane")
         .agg(
             F.sum("n").alias("row_count"),
             F.sum("n_values").alias("n_values"),
@@ -161,6 +183,7 @@ def sliding_window_mean_count(
     start_us = F.col("first_pane") * (slide_s * MICROS)
     return windows.select(
         key,
+        *also,
         F.timestamp_micros(start_us).alias("window_start"),
         F.timestamp_micros(start_us + size_s * MICROS).alias("window_end"),
         F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values")).alias("mean_value"),

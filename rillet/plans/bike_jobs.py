@@ -38,15 +38,12 @@ def daily_rollup(hourly: DataFrame) -> DataFrame:
 
 
 def materialize_hourly(store: TableStore, hours: DataFrame) -> DataFrame:
-    store.create_database(HOURLY_TABLE.split(".")[0])
     store.replace(HOURLY_TABLE, hourly_table(hours), HOURLY_COMMENT)
-    store.publish(HOURLY_TABLE)
     return store.read(HOURLY_TABLE)
 
 
 def materialize_daily(store: TableStore) -> DataFrame:
     store.replace(DAILY_TABLE, daily_rollup(store.read(HOURLY_TABLE)), DAILY_COMMENT)
-    store.publish(DAILY_TABLE)
     return store.read(DAILY_TABLE)
 
 

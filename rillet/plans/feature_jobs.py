@@ -14,9 +14,18 @@ import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rillet import fs
-from rillet.operators.features import dropoff_features, pickup_features, with_stored_features
+from rillet.functions.calendar import utc_month_key
+from rillet.operators.features import (
+    dropoff_features,
+    pickup_features,
+    pickup_rows,
+    with_stored_features,
+)
+from rillet.operators.windows import pane_sums, time_range_filter, windows_of_panes
+from rillet.session import stage
 from rillet.store import TableStore
 
 FEATURE_DATABASE = "feature_store_taxi"
@@ -24,20 +33,26 @@ PICKUP_TABLE = f"{FEATURE_DATABASE}.trip_pickup_features"
 DROPOFF_TABLE = f"{FEATURE_DATABASE}.trip_dropoff_features"
 PICKUP_DESCRIPTION = "Taxi Fares. Pickup Features"
 DROPOFF_DESCRIPTION = "Taxi Fares. Dropoff Features"
+PICKUP_TIME = "tpep_pickup_datetime"
 FEATURE_KEYS = ["zip", "ts"]
 FEATURE_PARTITIONS = ["yyyy_mm"]
 
 
+# Holding all trips ever reported, with ``ts`` in 64 bits: see look_up_trip_features.
+PICKUP_HISTORY_TABLE = f"{FEATURE_DATABASE}.trip_pickup_history"
+DROPOFF_HISTORY_TABLE = f"{FEATURE_DATABASE}.trip_dropoff_history"
+
+
 def write_features(
     store: TableStore, table: str, features: DataFrame, description: str
 ) -> None:
     """Create ``table`` from ``features`` if absent, else merge them in by key.
 
     Windows whose end does not fit the table's 32-bit seconds (after January 2038) have a
-    null ``ts`` and cannot be looked up; they are left out rather than stop the job.
+    null ``ts`` and cannot be looked up; they are left out rather than stop the job, and
+    :func:`rillet.operators.features.trips_with_lost_windows` reports their trips.
     """
     features = features.where("ts is not null")
-    store.create_database(table.split(".", 1)[0])
     created = store.create_table(
         table, features, FEATURE_KEYS, FEATURE_PARTITIONS, description
     )
@@ -50,12 +65,9 @@ def pickup_feature_job(
     trips: DataFrame,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
-    long_ts: bool = False,
 ) -> DataFrame:
     """Compute pickup features for ``[start, end)`` and write them; return the table."""
-    features = pickup_features(trips, start, end, long_ts=long_ts)
-    write_features(store, PICKUP_TABLE, features, PICKUP_DESCRIPTION)
-    store.publish(PICKUP_TABLE)
+    write_features(store, PICKUP_TABLE, pickup_features(trips, start, end), PICKUP_DESCRIPTION)
     return store.read(PICKUP_TABLE)
 
 
@@ -64,24 +76,24 @@ def dropoff_feature_job(
     trips: DataFrame,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
-    long_ts: bool = False,
 ) -> DataFrame:
     """Compute drop-off features for ``[start, end)`` and write them; return the table."""
-    features = dropoff_features(trips, start, end, long_ts=long_ts)
-    write_features(store, DROPOFF_TABLE, features, DROPOFF_DESCRIPTION)
-    store.publish(DROPOFF_TABLE)
+    write_features(store, DROPOFF_TABLE, dropoff_features(trips, start, end), DROPOFF_DESCRIPTION)
     return store.read(DROPOFF_TABLE)
 
 
 def look_up_trip_features(store: TableStore, trips: DataFrame) -> DataFrame:
-    """Fill both feature tables from all trips, then look up each trip's features in them.
+    """Store the features of all trips' windows, then look up each trip's features there.
 
-    ``ts`` is kept in 64 bits, so trips after January 2038 have features too.
+    These tables are apart from those of the scheduled jobs, as they keep ``ts`` in 64 bits:
+    trips after January 2038 have features too.
     """
+    pickups = pickup_features(trips, long_ts=True)
+    dropoffs = dropoff_features(trips, long_ts=True)
+    write_features(store, PICKUP_HISTORY_TABLE, pickups, f"{PICKUP_DESCRIPTION}, all trips")
+    write_features(store, DROPOFF_HISTORY_TABLE, dropoffs, f"{DROPOFF_DESCRIPTION}, all trips")
     return with_stored_features(
-        trips,
-        pickup_feature_job(store, trips, long_ts=True),
-        dropoff_feature_job(store, trips, long_ts=True),
+        trips, store.read(PICKUP_HISTORY_TABLE), store.read(DROPOFF_HISTORY_TABLE)
     )
 
 
@@ -89,7 +101,6 @@ def create_pickup_table(
     store: TableStore, trips: DataFrame, start: datetime | str, end: datetime | str
 ) -> bool:
     """Create the pickup table from ``[start, end)`` unless it exists; nothing else."""
-    store.create_database(FEATURE_DATABASE)
     return store.create_table(
         PICKUP_TABLE,
         pickup_features(trips, start, end),
@@ -126,16 +137,30 @@ def monthly_pickup_backfill(
     stopped backfill resume at the first month not yet merged, give it a ``run_id`` and
     call it again with the same one; progress is kept beside the table. A key produced
     by several months keeps the row of the latest of them.
+
+    The trips are read once: they are summed into 15-minute panes first, and each month's
+    windows are made of its own panes.
     """
     run_name = f"{first_month:%Y-%m}_{last_month:%Y-%m}_{run_id or uuid.uuid4().hex}"
     progress = f"{store.table_path(PICKUP_TABLE)}_backfill/{run_name}"
-    months = month_starts(first_month, last_month)
-    for start in months:
-        marker = f"{progress}/{start:%Y-%m}.done"
-        if fs.exists(store.spark, marker):
-            continue
-        write_features(
-            store, PICKUP_TABLE, pickup_features(trips, start, next_month(start)), PICKUP_DESCRIPTION
+    markers = {
+        f"{start:%Y-%m}": f"{progress}/{start:%Y-%m}.done"
+        for start in month_starts(first_month, last_month)
+    }
+    open_months = {m: done for m, done in markers.items() if not fs.exists(store.spark, done)}
+    if open_months:
+        first = date.fromisoformat(f"{min(open_months)}-01")
+        taken = time_range_filter(trips, PICKUP_TIME, first, next_month(last_month))
+        sums = pane_sums(taken, "pickup_zip", PICKUP_TIME, "15 minutes", "fare_amount")
+        begun = F.timestamp_seconds(F.col("pane") * 900)
+        panes = stage(
+            sums.withColumnRenamed("pickup_zip", "zip").withColumn("month", utc_month_key(begun)),
+            "backfill-panes",
+        )
+    for month, marker in open_months.items():
+        windows = windows_of_panes(
+            panes.where(F.col("month") == month), "zip", "1 hour", "15 minutes"
         )
-        fs.write_json(store.spark, marker, {"month": f"{start:%Y-%m}"})
+        write_features(store, PICKUP_TABLE, pickup_rows(windows), PICKUP_DESCRIPTION)
+        fs.write_json(store.spark, marker, {"month": month})
     return store.read(PICKUP_TABLE)

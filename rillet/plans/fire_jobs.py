@@ -33,9 +33,7 @@ log = logging.getLogger(__name__)
 def import_incident_export(store: TableStore, path: str) -> DataFrame:
     """Store the typed rows of a CSV export as a named table and return that table."""
     typed = type_incidents(read_export(store.spark, path))
-    store.create_database(INCIDENT_TABLE.split(".")[0])
     store.replace(INCIDENT_TABLE, typed, INCIDENT_COMMENT)
-    store.publish(INCIDENT_TABLE)
     return store.read(INCIDENT_TABLE)
 
 

@@ -19,7 +19,6 @@ REJECTS_TABLE = "sheets.sheet_rejects"
 def sheet_import_job(store: TableStore, fetched: DataFrame, a1_range: str = "A1:Z") -> DataFrame:
     """Import every sheet read with ``a1_range``; store rows and rejects, return the rows."""
     table, rejected = import_sheets(grid_range(fetched, a1_range))
-    store.create_database(ROWS_TABLE.split(".")[0])
     store.replace(ROWS_TABLE, table, "Spreadsheet rows, one per data row and column")
     store.replace(REJECTS_TABLE, rejected, "Sheets that could not become a table, with the reason")
     return store.read(ROWS_TABLE)

@@ -25,7 +25,6 @@ def quarantine_job(store: TableStore, trips: DataFrame) -> DataFrame:
     tables, rather than first copied whole to a staging area.
     """
     marked = with_reject_reason(trips)
-    store.create_database(CLEAN_TABLE.split(".")[0])
     store.replace(CLEAN_TABLE, marked.where(F.col("reason").isNull()).drop("reason"),
                   "Trips fit for the feature jobs")
     store.replace(QUARANTINE_TABLE, marked.where(F.col("reason").isNotNull()),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import trip_quality
+from rillet.operators.features import trips_with_lost_windows
 from rillet.operators.windows import sliding_window_mean_count, tumbling_window_agg
 from rillet.plans import feature_jobs, trip_checks
 from rillet.session import scratch_path
@@ -101,7 +102,7 @@ def pickup_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.pickup_feature_job(store, _trips(spark, data_dir), *JANUARY_2016)
 
 
-def _pickup_features_sql(start: str, end: str) -> str:
+def pickup_features_sql(start: str, end: str) -> str:
     return f"""
 SELECT pickup_zip AS zip,
        CAST((w * 900 + 3600) AS INTEGER) AS ts,
@@ -116,7 +117,7 @@ GROUP BY pickup_zip, w
 """
 
 
-PICKUP_FEATURE_JOB_SQL = _pickup_features_sql("2016-01-01", "2016-01-31")
+PICKUP_FEATURE_JOB_SQL = pickup_features_sql("2016-01-01", "2016-01-31")
 
 
 def dropoff_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +162,8 @@ def feature_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_INCREMENTAL_MERGE_SQL = f"""
-WITH a AS ({_pickup_features_sql("2016-01-01", "2016-02-01")}),
-     b AS ({_pickup_features_sql("2016-01-25", "2016-03-01")})
+WITH a AS ({pickup_features_sql("2016-01-01", "2016-02-01")}),
+     b AS ({pickup_features_sql("2016-01-25", "2016-03-01")})
 SELECT * FROM b
 UNION ALL
 SELECT a.* FROM a
@@ -181,7 +182,7 @@ def feature_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill_sql() -> str:
     months = ["2015-12-01", "2016-01-01", "2016-02-01", "2016-03-01", "2016-04-01", "2016-05-01"]
     parts = [
-        f"SELECT {i} AS run, * FROM ({_pickup_features_sql(months[i], months[i + 1])})"
+        f"SELECT {i} AS run, * FROM ({pickup_features_sql(months[i], months[i + 1])})"
         for i in range(5)
     ]
     runs = "\nUNION ALL\n".join(parts)
@@ -228,6 +229,34 @@ LEFT JOIN d ON d.zip IS NOT DISTINCT FROM t.dropoff_zip
 """
 
 
+def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of both fleets whose windows end after January 2038, which no feature table holds.
+
+    The feature tables keep a window's end in 32-bit seconds, so the jobs leave these
+    windows out; most such trips come from meters with a wrong clock.
+    """
+    reports = read_table(spark, data_dir, "trip_reports").select("report_id", *TRIP_COLUMNS)
+    own = _trips(spark, data_dir).select(F.lit(None).cast("bigint").alias("report_id"), *TRIP_COLUMNS)
+    return trips_with_lost_windows(own.unionByName(reports))
+
+
+LATE_TRIP_REPORT_SQL = """
+SELECT * FROM (
+    SELECT *,
+        CAST(coalesce((SELECT count(*) FROM range(1, 5) r(k)
+            WHERE (epoch(tpep_pickup_datetime)::BIGINT // 900 + k) * 900 > 2147483647), 0) AS INTEGER)
+            AS lost_pickup_windows,
+        CAST(coalesce((epoch(tpep_dropoff_datetime)::BIGINT // 1800 + 1) * 1800 > 2147483647, false)
+            AS INTEGER) AS lost_dropoff_windows
+    FROM (SELECT NULL::BIGINT AS report_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+                 trip_distance, fare_amount, pickup_zip, dropoff_zip FROM trips
+          UNION ALL
+          SELECT report_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+                 trip_distance, fare_amount, pickup_zip, dropoff_zip FROM trip_reports))
+WHERE lost_pickup_windows + lost_dropoff_windows > 0
+"""
+
+
 # -- validation and cleaning ----------------------------------------------------
 
 
@@ -254,7 +283,7 @@ def clean_pickup_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.pickup_feature_job(store, clean, *JANUARY_2016)
 
 
-CLEAN_PICKUP_FEATURE_JOB_SQL = _pickup_features_sql("2016-01-01", "2016-01-31").replace(
+CLEAN_PICKUP_FEATURE_JOB_SQL = pickup_features_sql("2016-01-01", "2016-01-31").replace(
     "FROM trips, range(0, 4) r(k)",
     """FROM (SELECT * FROM trips
             WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL

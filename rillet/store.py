@@ -1,42 +1,32 @@
-"""Named, keyed tables kept as partitioned Parquet under one root folder.
+"""Named, keyed tables: Parquet files under one root folder, recorded in Spark's catalog.
 
-Layout: ``<root>/<database>.db/<table>/`` holds the data, partitioned by the table's
-partition columns, and ``_table.json`` with its columns, key, partitioning and
-description. The metadata file is written after the data, so it marks a table whose
-creation finished; a creation stopped half way leaves no metadata and is redone.
+Spark's catalog is the only record of a table: its columns, partitioning, description and
+where its rows lie, with the key as the table property ``key_columns``. SQL finds every
+table as ``database.table``. On a cluster the catalog has to outlive the session, as a Hive
+metastore does.
 
-Two ways of writing exist:
+Every write fills a new folder below ``<root>/<database>.db/<table>/`` and then points the
+catalog at it, so a refused or stopped write leaves the table as it was, and the next
+write runs normally.
 
 * :meth:`TableStore.create_table` / :meth:`TableStore.merge` for keyed tables. A merge
   replaces the rows whose key matches (a null key part matches null), adds new keys and
-  keeps everything else. Only the partitions the input touches are read and rewritten,
-  with a dynamic partition overwrite; other partitions keep their files. The key must
-  determine the partition, as a window's end determines its month.
+  keeps everything else. Only the partitions the input touches are read and written anew;
+  each of them switches by itself, and running a stopped merge again completes it. The key
+  must determine the partition, as a window's end determines its month.
 * :meth:`TableStore.replace` for derived tables that each refresh rebuilds whole.
 
-Tables without partitions are rewritten whole by either. Their rows lie in a folder of
-their own inside the table's, which the metadata names. A rewrite fills a new folder and
-then points the metadata at it, so a stop on the way leaves the earlier table in place.
-The earlier folder is removed if the same store object wrote it, otherwise it stays
-for readers that are still using it.
-
-Both are repeatable: running the same write again leaves the same table, which is
-what lets a stopped job simply be run again.
-
-A merge is also safe against a stop during its final overwrite: the merged content
-of the touched partitions is first written under the table's hidden ``_pending``
-folder and recorded by a marker file; only then are the partitions overwritten from
-it. The next merge first applies a recorded merge that has no ``.done`` file; reading
-never writes.
-Recovery only adds files; a merge removes its own pending files once it has applied
-them.
+Folders that a later write has superseded are removed if the same store object wrote them.
+Others stay, since another session may still read them; :meth:`TableStore.superseded` lists
+them for whoever cleans up.
 """
 
 from __future__ import annotations
 
-import time
+import hashlib
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +35,18 @@ from pyspark.sql.types import StructType
 from rillet import fs
 from rillet.session import scratch_path
 
-META_FILE = "_table.json"
-PENDING_DIR = "_pending"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITE = "write"
 
 
 class DuplicateKeyError(ValueError):
     """The rows written to a keyed table hold some key more than once."""
 
 
+class ColumnTypeError(TypeError):
+    """The rows written to a table lack a column, or hold it in another type."""
+
+
 class TableNotFoundError(LookupError):
     """The named table has not been created in this store."""
 
@@ -73,7 +67,7 @@ def key_profile(df: DataFrame, keys: list[str], partition_by: list[str]) -> list
 
 
 def _raise_on_duplicates(profile: list, name: str) -> None:
-    worst = max((r["most"] for r in profile), default=0)
+    worst = max((r["most"] or 0 for r in profile), default=0)
     if worst > 1:
         raise DuplicateKeyError(f"input for {name} holds a key {worst} times")
 
@@ -115,6 +109,19 @@ def _kinds(schema: StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema}
 
 
+def _spec(values: dict[str, str]) -> str:
+    """A partition in SQL, from the texts that name its folders; '' for a whole table."""
+    if not values:
+        return ""
+    terms = [f"`{c}` = {'null' if v == NULL_PARTITION else _sql_text(v)}" for c, v in values.items()]
+    return f"PARTITION ({', '.join(terms)})"
+
+
+def _waiting_name(name: str, root: str) -> str:
+    """The name under which a store's table waits while another store's has ``name``."""
+    return f"{name}_of_{hashlib.md5(root.encode()).hexdigest()[:12]}"
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The properties that Spark's catalog keeps with a table."""
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
@@ -126,9 +133,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._own_rows: set[str] = set()
+        # The current folders this object wrote, by table and partition.
+        self._own: dict[tuple[str, str], str] = {}
 
-    # -- names and metadata -------------------------------------------------------
+    # -- names and records ----------------------------------------------------------
 
     def database_path(self, database: str) -> str:
         return f"{self.root}/{database}.db"
@@ -137,89 +145,155 @@ class TableStore:
         database, table = name.split(".", 1)
         return f"{self.database_path(database)}/{table}"
 
-    def rows_path(self, name: str) -> str:
-        """The folder that holds the table's current rows."""
-        return self._rows_path(name, self.describe(name))
-
-    def _rows_path(self, name: str, meta: dict) -> str:
-        folder = meta.get("rows_folder")
-        return f"{self.table_path(name)}/{folder}" if folder else self.table_path(name)
-
     def create_database(self, database: str) -> None:
-        """Create the database folder if it is absent."""
-        fs.mkdirs(self.spark, self.database_path(database))
+        """Create the database in Spark's catalog if it is absent."""
+        place = _sql_text(self.database_path(database))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {place}")
 
     def exists(self, name: str) -> bool:
-        return fs.exists(self.spark, f"{self.table_path(name)}/{META_FILE}")
+        """Whether this store has the table.
+
+        Several stores may hold a table of the same name. The name in SQL then belongs to
+        the store asked last; the others' entries wait under names of their own.
+        """
+        spark, mine = self.spark, _waiting_name(name, self.root)
+        if spark.catalog.tableExists(name):
+            owner = table_properties(spark, name).get("store")
+            if owner == self.root:
+                return True
+            if owner is None or not spark.catalog.tableExists(mine):
+                return False
+            spark.sql(f"ALTER TABLE {name} RENAME TO {_waiting_name(name, owner)}")
+        elif not spark.catalog.tableExists(mine):
+            return False
+        spark.sql(f"ALTER TABLE {mine} RENAME TO {name}")
+        return True
 
     def describe(self, name: str) -> dict:
-        meta = fs.read_json(self.spark, f"{self.table_path(name)}/{META_FILE}")
-        if meta is None:
+        """The table's key columns, partition columns and description."""
+        lists = self._column_lists(name)
+        return {
+            "keys": lists["key_columns"],
+            "partition_by": lists["partition_columns"],
+            "description": self.spark.catalog.getTable(name).description,
+        }
+
+    def _column_lists(self, name: str) -> dict[str, list[str]]:
+        """The table's properties that list columns, see :meth:`_record`."""
+        if not self.exists(name):
             raise TableNotFoundError(name)
-        return meta
+        kept = table_properties(self.spark, name)
+        lists = ("key_columns", "partition_columns", "column_order")
+        return {p: [c for c in kept[p].split(",") if c] for p in lists}
+
+    def _locations(self, name: str, parts: list[str]) -> list[str]:
+        """Where the catalog says the rows lie: one folder, or one for each partition."""
+        database, table = name.split(".", 1)
+        if not parts:
+            # A column may have this name too; the table's own location comes after it.
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+            return [rows.collect()[-1]["data_type"]]
+        folders = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            values = dict(part.split("=", 1) for part in row["partition"].split("/"))
+            spec = _spec({c: unquote(v) for c, v in values.items()})
+            shown = self.spark.sql(f"SHOW TABLE EXTENDED IN `{database}` LIKE '{table}' {spec}")
+            text = shown.first()["information"]
+            folders.append(text.split("Location: ", 1)[1].split("\n", 1)[0])
+        return folders
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows with its declared columns, in declared order."""
-        meta = self.describe(name)
-        schema = StructType.fromJson(meta["schema"])
-        df = self.spark.read.schema(schema).parquet(self._rows_path(name, meta))
-        return df.select(*schema.fieldNames())
-
-    def view(self, name: str) -> str:
-        """Register the table as a session view ``database_table`` for SQL; return its name."""
-        view_name = name.replace(".", "_")
-        self.read(name).createOrReplaceTempView(view_name)
-        return view_name
-
-    def publish(self, name: str) -> None:
-        """Register the table in Spark's catalog, so that SQL finds it as ``database.table``.
-
-        The catalog entry points at the table's folder and carries its description, and
-        its key as the property ``key_columns``. An entry left by another store is
-        replaced; a table that Spark itself manages is not, since that would delete its
-        rows.
+        """The table's present rows, in declared column order.
+
+        Later writes of other store objects do not change what the frame returns; those of
+        this one may remove its files.
         """
-        spark, meta = self.spark, self.describe(name)
-        database, folder = name.split(".", 1)[0], self._rows_path(name, meta)
-        schema = StructType.fromJson(meta["schema"])
-        place = _sql_text(self.database_path(database))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {place}")
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is a table managed by Spark; not replacing it")
-            if table_properties(spark, name).get("folder") != folder or _kinds(
-                spark.table(name).schema
-            ) != _kinds(schema):
-                spark.sql(f"DROP TABLE {name}")
+        lists = self._column_lists(name)
+        parts, schema = lists["partition_columns"], self._schema(name, lists["column_order"])
+        folders = self._locations(name, parts)
+        if not parts:
+            return self.spark.read.schema(schema).parquet(*folders)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType(list(schema.fields)).add(WRITE, "string")
+        reader = self.spark.read.schema(stored).option("basePath", self.table_path(name))
+        return reader.parquet(*folders).select(*schema.fieldNames())
+
+    def _schema(self, name: str, order: list[str]) -> StructType:
+        """The table's columns in declared order; the catalog puts partition columns last."""
+        schema = self.spark.table(name).schema
+        return StructType([schema[c] for c in order])
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of earlier or unfinished writes that hold no present row of the table."""
+        folders = self._locations(name, self._column_lists(name)["partition_columns"])
+        used = {part for folder in folders for part in folder.split("/") if part.startswith(WRITE)}
+        path = self.table_path(name)
+        return [f"{path}/{n}" for n in fs.list_names(self.spark, path) if n not in used]
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.table_path(name)}/{WRITE}={uuid.uuid4().hex}"
+
+    def _took_over(self, name: str, spec: str, folder: str) -> None:
+        """Remember the current folder; remove the one before it if this object made it."""
+        earlier = self._own.get((name, spec))
+        self._own[name, spec] = folder
+        if earlier:
+            fs.delete_own(self.spark, earlier)
+
+    def _record(self, name: str, schema: StructType, folder: str, keys: list[str],
+                parts: list[str], description: str) -> None:
+        """Enter the rows in ``folder`` as table ``name``, in place of an earlier entry.
+
+        The entry is completed under another name first, so that nobody finds it without
+        its partitions.
+        """
+        spark = self.spark
+        self.create_database(name.split(".", 1)[0])
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table managed by Spark; not replacing it")
+        entry = f"{name}_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        parts = ", ".join(f"`{c}`" for c in meta["partition_by"])
+        by = ", ".join(f"`{c}`" for c in parts)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            + (f"PARTITIONED BY ({parts}) " if parts else "")
-            + f"LOCATION {_sql_text(folder)} "
-            f"COMMENT {_sql_text(meta.get('description') or meta.get('comment') or '')} "
-            f"TBLPROPERTIES ('key_columns' = {_sql_text(','.join(meta['keys']))}, "
-            f"'folder' = {_sql_text(folder)})"
+            f"CREATE TABLE {entry} ({columns}) USING parquet "
+            + (f"PARTITIONED BY ({by}) " if parts else "")
+            + f"LOCATION {_sql_text(folder)} COMMENT {_sql_text(description)} "
+            f"TBLPROPERTIES ('key_columns' = {_sql_text(','.join(keys))}, "
+            f"'store' = {_sql_text(self.root)}, "
+            f"'partition_columns' = {_sql_text(','.join(parts))}, "
+            f"'column_order' = {_sql_text(','.join(schema.fieldNames()))})"
         )
         if parts:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
-
-    def _write_meta(self, name: str, df: DataFrame, **extra) -> None:
-        meta = {"name": name, "schema": df.schema.jsonValue(), **extra}
-        fs.write_json(self.spark, f"{self.table_path(name)}/{META_FILE}", meta)
-
-    def _write_whole(self, name: str, df: DataFrame, **extra) -> None:
-        """Write all rows of an unpartitioned table to a new folder, then switch to it."""
-        earlier = self.rows_path(name) if self.exists(name) else None
-        folder = f"rows-{uuid.uuid4().hex}"
-        path = f"{self.table_path(name)}/{folder}"
-        df.write.parquet(path)
-        self._own_rows.add(path)
-        self._write_meta(name, df, rows_folder=folder, **extra)
-        if earlier in self._own_rows:
-            fs.delete_own(self.spark, earlier)
-            self._own_rows.remove(earlier)
+            spark.sql(f"ALTER TABLE {entry} RECOVER PARTITIONS")
+        if spark.catalog.tableExists(name):
+            owner = table_properties(spark, name).get("store", self.root)
+            spark.sql(
+                f"DROP TABLE {name}" if owner == self.root
+                else f"ALTER TABLE {name} RENAME TO {_waiting_name(name, owner)}"
+            )
+        spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
+
+    def _partition_folders(self, folder: str, parts: list[str]) -> dict[str, str]:
+        """The folders of a partitioned write, by their partition in SQL."""
+        found = [({}, folder)]
+        for c in parts:
+            found = [
+                (values | {c: unquote(n.split("=", 1)[1])}, f"{place}/{n}")
+                for values, place in found
+                for n in fs.list_names(self.spark, place)
+                if n.startswith(f"{c}=")
+            ]
+        return {_spec(values): place for values, place in found}
+
+    def _check_columns(self, name: str, df: DataFrame, columns: list[str] | None = None) -> None:
+        given = _kinds(df.schema)
+        for column, kind in _kinds(self.spark.table(name).schema).items():
+            if columns is not None and column not in columns:
+                continue
+            if given.get(column) != kind:
+                held = given.get(column, "absent")
+                raise ColumnTypeError(f"{name}.{column} is {kind}; in the rows written it is {held}")
 
     # -- keyed tables ---------------------------------------------------------------
 
@@ -237,106 +311,103 @@ class TableStore:
         """
         if self.exists(name):
             return False
-        staged_path = scratch_path(self.spark, "create-input")
-        df.write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
+        folder = self._new_folder(name)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(folder)
+        written = self.spark.read.schema(df.schema).parquet(folder)
         try:
-            _raise_on_duplicates(key_profile(staged, keys, partition_by), name)
-            about = {
-                "keys": list(keys), "partition_by": list(partition_by), "description": description
-            }
-            if partition_by:
-                path = self.table_path(name)
-                staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-                self._write_meta(name, df, **about)
-            else:
-                self._write_whole(name, staged, **about)
-        finally:
-            fs.delete_own(self.spark, staged_path)
+            _raise_on_duplicates(key_profile(written, keys, partition_by), name)
+            self._record(name, df.schema, folder, keys, partition_by, description)
+        except Exception:
+            fs.delete_own(self.spark, folder)
+            raise
+        for spec, place in self._partition_folders(folder, partition_by).items():
+            self._took_over(name, spec, place)
         return True
 
-    def merge(self, name: str, updates: DataFrame) -> None:
+    def merge(self, name: str, updates: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert ``updates`` into the keyed table ``name``.
 
-        The input is staged once under the checkpoint folder (so it is computed once
-        and a lost executor does not recompute it), checked for repeated keys, and
-        merged partition by partition: rows of the touched partitions whose key the
-        input does not hold are kept, the rest come from the input.
+        ``removed`` may hold keys, with their partition columns, whose rows go; a key must
+        not be in both. Rows that cannot be merged raise an error and change nothing: a key
+        given twice, or a column that is absent or of another type than the table's.
+
+        The input is staged once under the checkpoint folder, so it is computed once
+        and a lost executor does not recompute it. Rows of the touched partitions whose key
+        the input does not hold are kept, the rest come from the input.
         """
-        self._finish_pending(name)
-        meta = self.describe(name)
-        keys, parts = meta["keys"], meta["partition_by"]
-        columns = StructType.fromJson(meta["schema"]).fieldNames()
+        lists = self._column_lists(name)
+        keys, parts, columns = (
+            lists[p] for p in ("key_columns", "partition_columns", "column_order")
+        )
+        self._check_columns(name, updates)
+        changes = updates.select(*columns, F.lit(False).alias("_gone"))
+        if removed is not None:
+            self._check_columns(name, removed, keys + parts)
+            gone = removed.select(*dict.fromkeys(keys + parts), F.lit(True).alias("_gone"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
         staged_path = scratch_path(self.spark, "merge-input")
-        updates.select(*columns).write.parquet(staged_path)
+        changes.write.parquet(staged_path)
         try:
-            staged = self.spark.read.parquet(staged_path)
+            staged = self.spark.read.schema(changes.schema).parquet(staged_path)
             touched = key_profile(staged, keys, parts)
             _raise_on_duplicates(touched, name)
-            if not touched:
+            if not any(r["rows"] for r in touched):
                 return
-            if not parts:
-                self._merge_whole(name, staged, keys, columns)
-                return
-            existing = self.read(name).where(partition_filter(parts, touched))
+            existing = self.spark.table(name).select(*columns)
+            if parts:
+                existing = existing.where(partition_filter(parts, touched))
             kept = existing.alias("old").join(
                 staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
             )
-            merged = kept.unionByName(staged.select(*columns))
-            merge_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-            pending = f"{self.table_path(name)}/{PENDING_DIR}/{merge_id}"
-            marker = f"{pending}.json"
-            merged.write.partitionBy(*parts).parquet(pending)
-            fs.write_json(self.spark, marker, {"path": pending})
-            self._apply_merged(name, pending)
-            fs.delete_own(self.spark, marker)
-            fs.delete_own(self.spark, pending)
+            merged = kept.unionByName(staged.where("NOT _gone").drop("_gone"))
+            folder = self._new_folder(name)
+            if parts:
+                merged.write.partitionBy(*parts).parquet(folder)
+                self._switch_partitions(name, folder, parts, touched)
+            else:
+                merged.write.parquet(folder)
+                self._switch(name, folder)
         finally:
             fs.delete_own(self.spark, staged_path)
 
-    def _apply_merged(self, name: str, merged_path: str) -> None:
-        """Overwrite the partitions held in ``merged_path`` with its rows.
+    def _switch(self, name: str, folder: str) -> None:
+        """Point an unpartitioned table at the rows in ``folder``, in one step."""
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(folder)}")
+        self.spark.catalog.refreshTable(name)
+        self._took_over(name, "", folder)
 
-        Writing the same partitions with the same content again is harmless, so a stop
-        during this step is repaired by running it once more.
-        """
-        meta = self.describe(name)
-        schema = StructType.fromJson(meta["schema"])
-        merged = self.spark.read.schema(schema).parquet(merged_path).select(*schema.fieldNames())
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*meta["partition_by"])
-            .parquet(self.table_path(name))
-        )
+    def _switch_partitions(self, name: str, folder: str, parts: list[str], touched: list) -> None:
+        """Point each partition written to ``folder`` at its rows there.
 
-    def _finish_pending(self, name: str) -> None:
-        """Apply, in the order they were made, recorded merges that have not finished."""
-        folder = f"{self.table_path(name)}/{PENDING_DIR}"
-        names = fs.list_names(self.spark, folder)
-        for entry in names:
-            if not entry.endswith(".json") or entry[:-5] + ".done" in names:
-                continue
-            marker = fs.read_json(self.spark, f"{folder}/{entry}")
-            self._apply_merged(name, marker["path"])
-            fs.write_json(self.spark, f"{folder}/{entry[:-5]}.done", {"applied": True})
-
-    def _merge_whole(self, name: str, staged: DataFrame, keys: list[str], columns: list[str]):
-        """Merge into an unpartitioned keyed table, which is rewritten whole."""
-        meta = self.describe(name)
-        kept = self.read(name).alias("old").join(
-            staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
-        )
-        self._write_whole(
-            name,
-            kept.unionByName(staged.select(*columns)),
-            keys=keys,
-            partition_by=[],
-            description=meta["description"],
-        )
+        A touched partition without rows in ``folder`` has lost its last row and goes.
+        """
+        written = self._partition_folders(folder, parts)
+        for spec, place in written.items():
+            location = f"LOCATION {_sql_text(place)}"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} {location}")
+            self.spark.sql(f"ALTER TABLE {name} {spec} SET {location}")
+        for row in touched:
+            spec = _spec({c: NULL_PARTITION if row[c] is None else str(row[c]) for c in parts})
+            if spec not in written:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        self.spark.catalog.refreshTable(name)
+        for spec, place in written.items():
+            self._took_over(name, spec, place)
 
     # -- derived tables -------------------------------------------------------------
 
     def replace(self, name: str, df: DataFrame, comment: str) -> None:
         """Store ``df`` as table ``name`` with ``comment``, replacing any earlier content."""
-        self._write_whole(name, df, comment=comment, keys=[], partition_by=[])
+        folder = self._new_folder(name)
+        df.write.parquet(folder)
+        if self.exists(name):
+            about = self.describe(name)
+            alike = about == {"keys": [], "partition_by": [], "description": comment}
+            if alike and list(_kinds(self.spark.table(name).schema).items()) == list(
+                _kinds(df.schema).items()
+            ):
+                self._switch(name, folder)
+                return
+        self._record(name, df.schema, folder, [], [], comment)
+        self._took_over(name, "", folder)

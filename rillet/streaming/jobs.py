@@ -15,27 +15,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet import fs
-from rillet.functions.calendar import epoch_seconds, utc_month_key, weekend_flag
-from rillet.operators.features import DROPOFF_COLUMNS, PICKUP_COLUMNS
 from rillet.operators.incidents import type_incidents
 from rillet.operators.windows import time_range_filter
-from rillet.plans import bike_jobs, feature_jobs
+from rillet.plans import bike_jobs
+from rillet.plans.feature_upkeep import DROPOFFS, PICKUPS, WindowGroup, add_trips
 from rillet.sources import images
 from rillet.store import TableStore
 
-def _event_time_bound(df: DataFrame, ts: str, lateness: str | None) -> DataFrame:
-    """Add a watermark only when a lateness was asked for.
-
-    Without one no trip is ever dropped for being late, and one trip with a far-off date
-    changes nothing. The state holds one row per key and window, however many trips
-    arrive. A watermark retires windows, and with them later trips for them.
-    """
-    return df.withWatermark(ts, lateness) if lateness else df
-
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
     """A stream of the Parquet files at ``path`` (a folder, or a single file).
@@ -60,6 +49,20 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _keep_features_current(
+    group: WindowGroup, trips: DataFrame, store: TableStore, checkpoint: str, start, end,
+    lateness: str | None, available_now: bool,
+) -> StreamingQuery:
+    needed = [c for c in (group.zip_column, group.time_column, group.value_column) if c]
+    in_range = time_range_filter(trips.select(*needed), group.time_column, start, end)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Spark numbers the batches of each checkpoint, and repeats a number after a stop.
+        add_trips(store, group, batch, f"{checkpoint}#{batch_id}", lateness)
+
+    return _start(in_range.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
 def streaming_pickup_features(
     trips: DataFrame,
     store: TableStore,
@@ -69,38 +72,16 @@ def streaming_pickup_features(
     lateness: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the pickup feature table current from a stream of trips.
+    """Keep the pickup feature table current from a stream of trips in ``[start, end)``.
 
-    Trips outside ``[start, end)`` are dropped first, so far-off times never reach
-    the watermark. Windows are updated by key as late trips arrive; no
-    trip is dropped for lateness unless a bound is given (see :func:`_event_time_bound`).
+    Each micro-batch is added to stored sums (see :mod:`rillet.plans.feature_upkeep`), so the
+    stream itself keeps no state and no trip is dropped for being late, unless a
+    ``lateness`` is given.
     """
-    ts = "tpep_pickup_datetime"
-    in_range = time_range_filter(trips.select("pickup_zip", ts, "fare_amount"), ts, start, end)
-    windows = (
-        _event_time_bound(in_range, ts, lateness)
-        .groupBy("pickup_zip", F.window(ts, "1 hour", "15 minutes").alias("w"))
-        .agg(
-            F.avg("fare_amount").alias("mean_fare"),
-            F.count(F.lit(1)).alias("n"),
-        )
+    return _keep_features_current(
+        PICKUPS, trips, store, checkpoint, start, end, lateness, available_now
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        features = batch.select(
-            F.col("pickup_zip").alias("zip"),
-            epoch_seconds("w.end").alias("ts"),
-            utc_month_key("w.end").alias("yyyy_mm"),
-            F.col("mean_fare").cast("float").alias("mean_fare_window_1h_pickup_zip"),
-            F.col("n").cast("int").alias("count_trips_window_1h_pickup_zip"),
-        ).select(*PICKUP_COLUMNS)
-        feature_jobs.write_features(
-            store, feature_jobs.PICKUP_TABLE, features, feature_jobs.PICKUP_DESCRIPTION
-        )
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
-
 
 def streaming_dropoff_features(
     trips: DataFrame,
@@ -109,33 +90,13 @@ def streaming_dropoff_features(
     start: datetime | date | str | None,
     end: datetime | date | str | None,
     lateness: str | None = None,
-    zone: str = "America/New_York",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the drop-off feature table current from a stream of trips."""
-    ts = "tpep_dropoff_datetime"
-    in_range = time_range_filter(trips.select("dropoff_zip", ts), ts, start, end)
-    windows = (
-        _event_time_bound(in_range, ts, lateness)
-        .groupBy("dropoff_zip", F.window(ts, "30 minutes").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Keep the drop-off feature table current from a stream of trips in ``[start, end)``."""
+    return _keep_features_current(
+        DROPOFFS, trips, store, checkpoint, start, end, lateness, available_now
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        features = batch.select(
-            F.col("dropoff_zip").alias("zip"),
-            epoch_seconds("w.end").alias("ts"),
-            utc_month_key("w.end").alias("yyyy_mm"),
-            F.col("n").cast("int").alias("count_trips_window_30m_dropoff_zip"),
-            weekend_flag("w.end", zone).alias("dropoff_is_weekend"),
-        ).select(*DROPOFF_COLUMNS)
-        feature_jobs.write_features(
-            store, feature_jobs.DROPOFF_TABLE, features, feature_jobs.DROPOFF_DESCRIPTION
-        )
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
-
 
 def streaming_bike_daily(
     hours: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True
@@ -146,11 +107,9 @@ def streaming_bike_daily(
     table with the current totals; replaying a batch writes the same table again.
     """
     daily = bike_jobs.daily_rollup(hours)
-    store.create_database(bike_jobs.DAILY_TABLE.split(".")[0])
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         store.replace(bike_jobs.DAILY_TABLE, batch, bike_jobs.DAILY_COMMENT)
-        store.publish(bike_jobs.DAILY_TABLE)
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(replace)
     return _start(writer, checkpoint, available_now)

@@ -16,7 +16,6 @@ RANGE = (date(2016, 1, 1), date(2016, 1, 31))
 def test_feature_job_rerun_after_partial_write(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
     store = TableStore(spark, scratch_path(spark, "test-restart"))
-    store.create_database(feature_jobs.FEATURE_DATABASE)
     features = pickup_features(trips, *RANGE)
     # What a write stopped half way leaves: some files with wrong values, no metadata.
     stale = features.where(F.col("zip") % 2 == 0).withColumn(
@@ -57,7 +56,7 @@ def test_bike_job_rerun_replaces_tables(spark, data_root):
     second = bike_jobs.run_bike_tables_job(store, hours).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, second))
     assert store.read(bike_jobs.HOURLY_TABLE).count() == hours.count()
-    assert store.describe(bike_jobs.DAILY_TABLE)["comment"] == bike_jobs.DAILY_COMMENT
+    assert store.describe(bike_jobs.DAILY_TABLE)["description"] == bike_jobs.DAILY_COMMENT
 
 
 def test_csv_sources(spark):

@@ -40,13 +40,20 @@ def test_feature_table_is_found_by_name(spark, data_root):
 
 def test_table_managed_by_spark_is_not_replaced(spark):
     store = new_store(spark)
-    store.create_database("kept_names")
     store.replace("kept_names.numbers", spark.range(3), "numbers")
-    store.publish("kept_names.numbers")
     spark.sql("CREATE TABLE IF NOT EXISTS kept_names.managed (id bigint) USING parquet")
-    store.replace("kept_names.managed", spark.range(3), "numbers")
     with pytest.raises(ValueError):
-        store.publish("kept_names.managed")
+        store.replace("kept_names.managed", spark.range(3), "numbers")
+
+
+def test_lookup_and_scheduled_job_share_a_store(spark, data_root):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/trips.parquet")
+    store = new_store(spark)
+    january = at(2016, 1, 1), at(2016, 1, 31)
+    first = feature_jobs.pickup_feature_job(store, trips, *january).collect()
+    assert feature_jobs.look_up_trip_features(store, trips).count() == trips.count()
+    again = feature_jobs.pickup_feature_job(store, trips, *january).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first))
 
 
 def test_trip_lookup_uses_only_earlier_windows(spark):

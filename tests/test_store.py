@@ -5,7 +5,7 @@ import os
 import pytest
 
 from rillet.session import scratch_path
-from rillet.store import DuplicateKeyError, TableStore
+from rillet.store import ColumnTypeError, DuplicateKeyError, TableStore
 
 SCHEMA = "zip int, ts int, yyyy_mm string, v int"
 
@@ -30,13 +30,14 @@ def _rows(store, name):
 
 def test_upsert_case(spark, store):
     name = "db.t"
-    store.create_database("db")
     initial = spark.createDataFrame(
         [(1, 1, "2016-01", 1), (2, 2, "2016-01", 2), (3, 3, "2016-02", 3)], SCHEMA
     )
     assert store.create_table(name, initial, ["zip", "ts"], ["yyyy_mm"], "test table")
-    february = store.table_path(name) + "/yyyy_mm=2016-02"
+    (first_write,) = store.superseded(name) or [store.table_path(name)]
+    february = f"{first_write}/{os.listdir(first_write)[0]}/yyyy_mm=2016-02"
     before = _files(february)
+    assert before
     update = spark.createDataFrame([(2, 2, "2016-01", 20), (4, 4, "2016-01", 4)], SCHEMA)
     store.merge(name, update)
     expected = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 20), (3, 3, "2016-02", 3),
@@ -51,7 +52,6 @@ def test_upsert_case(spark, store):
 
 
 def test_create_leaves_existing_table(spark, store):
-    store.create_database("db")
     a = spark.createDataFrame([(1, 1, "2016-01", 1)], SCHEMA)
     b = spark.createDataFrame([(9, 9, "2016-03", 9)], SCHEMA)
     assert store.create_table("db.t", a, ["zip", "ts"], ["yyyy_mm"], "x")
@@ -60,7 +60,6 @@ def test_create_leaves_existing_table(spark, store):
 
 
 def test_null_keys_match_null(spark, store):
-    store.create_database("db")
     a = spark.createDataFrame([(None, 1, "2016-01", 1), (5, 1, "2016-01", 2)], SCHEMA)
     store.create_table("db.t", a, ["zip", "ts"], ["yyyy_mm"], "x")
     store.merge("db.t", spark.createDataFrame([(None, 1, "2016-01", 7)], SCHEMA))
@@ -69,7 +68,6 @@ def test_null_keys_match_null(spark, store):
 
 
 def test_duplicate_keys_refused(spark, store):
-    store.create_database("db")
     dup = spark.createDataFrame([(1, 1, "2016-01", 1), (1, 1, "2016-01", 2)], SCHEMA)
     with pytest.raises(DuplicateKeyError):
         store.create_table("db.t", dup, ["zip", "ts"], ["yyyy_mm"], "x")
@@ -81,37 +79,36 @@ def test_duplicate_keys_refused(spark, store):
 
 
 def test_replace_is_repeatable(spark, store):
-    store.create_database("db")
     df = spark.createDataFrame([(1, 1, "a", 1)], SCHEMA)
     store.replace("db.d", df, "derived")
     store.replace("db.d", df, "derived")
     assert _rows(store, "db.d") == [(1, 1, "a", 1)]
-    assert store.describe("db.d")["comment"] == "derived"
+    assert store.describe("db.d")["description"] == "derived"
 
 
 def test_unpartitioned_keyed_table(spark, store):
-    store.create_database("db")
     a = spark.createDataFrame([(1, 1, "x", 1), (2, 2, "y", 2)], SCHEMA)
     store.create_table("db.u", a, ["zip"], [], "no partitions")
     store.merge("db.u", spark.createDataFrame([(2, 5, "z", 20), (3, 3, "w", 3)], SCHEMA))
     assert _rows(store, "db.u") == [(1, 1, "x", 1), (2, 5, "z", 20), (3, 3, "w", 3)]
 
 
+class Stop(Exception):
+    """Stands in for whatever ends a job between two steps."""
+
+
+def _stop(self, *args):
+    raise Stop()
+
+
 @pytest.mark.parametrize("stopped_call", ["merge", "replace"])
 def test_rewrite_stopped_before_the_switch_keeps_the_table(spark, store, monkeypatch, stopped_call):
-    store.create_database("db")
     a = spark.createDataFrame([(1, 1, "x", 1), (2, 2, "y", 2)], SCHEMA)
     update = spark.createDataFrame([(2, 5, "z", 20)], SCHEMA)
     store.create_table("db.u", a, ["zip"], [], "no partitions")
-
-    class Stop(Exception):
-        pass
-
-    def stop(self, name, df, **extra):
-        raise Stop()
-
     with monkeypatch.context() as m:
-        m.setattr(TableStore, "_write_meta", stop)
+        m.setattr(TableStore, "_switch", _stop)
+        m.setattr(TableStore, "_record", _stop)
         with pytest.raises(Stop):
             store.merge("db.u", update) if stopped_call == "merge" else store.replace(
                 "db.u", update, "derived"
@@ -123,14 +120,12 @@ def test_rewrite_stopped_before_the_switch_keeps_the_table(spark, store, monkeyp
 
 
 def test_table_replaced_from_its_own_rows(spark, store):
-    store.create_database("db")
     store.replace("db.d", spark.createDataFrame([(1, 1, "a", 1)], SCHEMA), "derived")
     store.replace("db.d", store.read("db.d").selectExpr("zip", "ts", "yyyy_mm", "v + 1 AS v"), "derived")
     assert _rows(store, "db.d") == [(1, 1, "a", 2)]
 
 
 def test_merge_into_null_partition(spark, store):
-    store.create_database("db")
     a = spark.createDataFrame([(1, 1, None, 1), (2, 2, "2016-01", 2)], SCHEMA)
     store.create_table("db.n", a, ["zip", "ts"], ["yyyy_mm"], "null partition")
     store.merge("db.n", spark.createDataFrame([(1, 1, None, 10), (3, 3, None, 3)], SCHEMA))
@@ -138,35 +133,83 @@ def test_merge_into_null_partition(spark, store):
         [(1, 1, None, 10), (2, 2, "2016-01", 2), (3, 3, None, 3)], key=repr)
 
 
-def test_merge_stopped_before_overwrite_is_finished_later(spark, store, monkeypatch):
-    store.create_database("db")
-    a = spark.createDataFrame([(1, 1, "2016-01", 1), (2, 2, "2016-01", 2), (3, 3, "2016-02", 3)],
+def test_merge_stopped_between_partitions_is_completed_by_the_next(spark, store, monkeypatch):
+    a = spark.createDataFrame([(1, 1, "2016-01", 1), (2, 2, "2016-02", 2), (3, 3, "2016-02", 3)],
                               SCHEMA)
     store.create_table("db.t", a, ["zip", "ts"], ["yyyy_mm"], "x")
+    update = spark.createDataFrame([(1, 1, "2016-01", 10), (2, 2, "2016-02", 20)], SCHEMA)
+    every = TableStore._partition_folders
 
-    class Stop(Exception):
-        pass
-
-    def stop(self, name, merged_path):
-        raise Stop()
+    def first_only(self, folder, parts):
+        folders = every(self, folder, parts)
+        return {spec: place for spec, place in folders.items() if "2016-01" in spec}
 
     with monkeypatch.context() as m:
-        m.setattr(TableStore, "_apply_merged", stop)
+        # The second month has not switched, and the job ends there.
+        m.setattr(TableStore, "_partition_folders", first_only)
+        m.setattr(TableStore, "_took_over", _stop)
         with pytest.raises(Stop):
-            store.merge("db.t", spark.createDataFrame([(2, 2, "2016-01", 20)], SCHEMA))
-    # A new store object, as after a restart: readers see the old rows and write nothing,
-    # the next merge finishes the recorded one first.
+            store._switch_partitions("db.t", _written(spark, store, update), ["yyyy_mm"], [])
     again = TableStore(spark, store.root)
-    before = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 2), (3, 3, "2016-02", 3)]
-    assert _rows(again, "db.t") == before
-    assert _rows(again, "db.t") == before
-    expected = [(1, 1, "2016-01", 1), (2, 2, "2016-01", 20), (3, 3, "2016-02", 3)]
-    again.merge("db.t", spark.createDataFrame([(4, 4, "2016-02", 4)], SCHEMA))
-    assert _rows(again, "db.t") == expected + [(4, 4, "2016-02", 4)]
+    assert (3, 3, "2016-02", 3) in _rows(again, "db.t")
+    again.merge("db.t", update)
+    assert _rows(again, "db.t") == [(1, 1, "2016-01", 10), (2, 2, "2016-02", 20),
+                                    (3, 3, "2016-02", 3)]
+
+
+def _written(spark, store, rows):
+    folder = f"{store.table_path('db.t')}/write=stopped"
+    rows.write.partitionBy("yyyy_mm").parquet(folder)
+    return folder
+
+
+def test_refused_merges_change_nothing(spark, store):
+    rows = [(1, 1, "2016-01", 1), (2, 2, "2016-02", 2)]
+    store.create_table("db.t", spark.createDataFrame(rows, SCHEMA), ["zip", "ts"], ["yyyy_mm"], "x")
+    update = spark.createDataFrame([(1, 1, "2016-01", 7)], SCHEMA)
+    for refused, error, reason in [
+        (update.unionByName(update), DuplicateKeyError, "2 times"),
+        (update.withColumn("ts", update.ts.cast("string")), ColumnTypeError, "ts is int"),
+        (update.withColumn("ts", update.ts.cast("bigint")), ColumnTypeError, "ts is int"),
+        (update.drop("v"), ColumnTypeError, "v is int"),
+    ]:
+        with pytest.raises(error, match=reason):
+            store.merge("db.t", refused)
+        assert _rows(store, "db.t") == rows
+    store.merge("db.t", update)
+    assert _rows(store, "db.t") == [(1, 1, "2016-01", 7), (2, 2, "2016-02", 2)]
+
+
+def test_merge_removes_keys_and_emptied_partitions(spark, store):
+    rows = [(1, 1, "2016-01", 1), (2, 2, "2016-02", 2), (3, 3, "2016-02", 3), (None, 4, "2016-03", 4)]
+    store.create_table("db.t", spark.createDataFrame(rows, SCHEMA), ["zip", "ts"], ["yyyy_mm"], "x")
+    gone = spark.createDataFrame(
+        [(1, 1, "2016-01"), (2, 2, "2016-02"), (None, 4, "2016-03"), (9, 9, "2016-09")],
+        "zip int, ts int, yyyy_mm string",
+    )
+    store.merge("db.t", spark.createDataFrame([(5, 5, "2016-02", 5)], SCHEMA), gone)
+    assert _rows(store, "db.t") == [(3, 3, "2016-02", 3), (5, 5, "2016-02", 5)]
+    assert [r.partition for r in spark.sql("SHOW PARTITIONS db.t").collect()] == ["yyyy_mm=2016-02"]
+
+
+def test_superseded_rows_are_removed_by_their_writer_and_listed_for_others(spark, store):
+    df = spark.createDataFrame([(1, 1, "a", 1)], SCHEMA)
+    for _ in range(3):
+        store.replace("db.d", df, "derived")
+    assert store.superseded("db.d") == []
+    assert len(os.listdir(store.table_path("db.d"))) == 1
+    TableStore(spark, store.root).replace("db.d", df, "derived")
+    (old,) = store.superseded("db.d")
+    assert spark.read.parquet(old).count() == 1
+
+
+def test_partition_values_that_paths_escape(spark, store):
+    rows = [(1, 1, "a b:c/d=e%f'g", 1), (2, 2, "é", 2)]
+    store.create_table("db.t", spark.createDataFrame(rows, SCHEMA), ["zip"], ["yyyy_mm"], "it's")
+    store.merge("db.t", spark.createDataFrame([(1, 1, rows[0][2], 5)], SCHEMA))
+    assert _rows(store, "db.t") == [(1, 1, rows[0][2], 5), (2, 2, "é", 2)]
 
 
-def test_view_for_sql(spark, store):
-    store.create_database("db")
+def test_tables_are_found_in_sql(spark, store):
     store.replace("db.d", spark.createDataFrame([(1, 1, "a", 5)], SCHEMA), "derived")
-    view = store.view("db.d")
-    assert spark.sql(f"SELECT sum(v) AS s FROM {view}").first().s == 5
+    assert spark.sql("SELECT sum(v) AS s FROM db.d").first().s == 5
