@@ -7,6 +7,7 @@ location of the model. The history is a Parquet folder and readable as a table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -23,6 +24,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from rillet import fs
+from rillet.session import checkpoint_root, scratch_path
+
 KEY_VALUE = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
 KEY_METRIC = ArrayType(StructType([StructField("key", StringType()), StructField("value", DoubleType())]))
 ARTIFACTS = ArrayType(StructType([StructField("path", StringType()), StructField("length", LongType())]))
@@ -103,3 +107,50 @@ def append_run(history_path: str, run: DataFrame) -> None:
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.schema(RUN_SCHEMA).parquet(history_path)
+
+
+@dataclass
+class ModelHome:
+    """A folder of saved models with the history of the runs that made them."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def new(cls, spark: SparkSession) -> ModelHome:
+        """An empty home of its own."""
+        return cls(spark, scratch_path(spark, "models"))
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str) -> ModelHome:
+        """The home that all jobs over one data folder share, below the checkpoint folder."""
+        place = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()
+        return cls(spark, f"{checkpoint_root(spark)}/rillet/shared-models/{place}")
+
+    @property
+    def history_path(self) -> str:
+        return f"{self.root}/runs"
+
+    def new_model_path(self) -> str:
+        return f"{self.root}/model-{uuid.uuid4().hex}"
+
+    def record(self, run: RunRecord) -> None:
+        """Append a finished run to the history."""
+        run.end_time = run.end_time or now_utc()
+        append_run(self.history_path, record_frame(self.spark, run))
+
+    def history(self) -> DataFrame:
+        return read_history(self.spark, self.history_path)
+
+    def newest_model(self, experiment_id: str) -> str | None:
+        """Where the model of the experiment's latest finished run lies; None without one."""
+        if not fs.exists(self.spark, self.history_path):
+            return None
+        usable = (F.col("experiment_id") == experiment_id) & (F.col("status") == "FINISHED")
+        found = (
+            self.history()
+            .where(usable & F.col("artifact_uri").isNotNull())
+            .agg(F.max_by("artifact_uri", F.struct("start_time", "run_id")))
+            .first()[0]
+        )
+        return found if found and fs.exists(self.spark, found) else None

@@ -9,7 +9,7 @@ category-rich column.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,11 +22,8 @@ FEATURE_COLUMNS = ["CallTypeIndex", "UnitTypeIndex", "StationArea", "FinalPriori
 NUMERIC_FEATURES = ["StationArea", "FinalPriority", "response_seconds"]
 
 
-def fit_classifier(training: DataFrame, max_depth: int = 3, min_bins: int = 32) -> PipelineModel:
-    """Fit indexers, assembler and a gini tree of depth ``max_depth`` on ``training``.
-
-    ``training`` should be staged or cached: the indexers and the tree each scan it.
-    """
+def fit_inputs(training: DataFrame) -> PipelineModel:
+    """Fit the category indexes and the assembler of the model's inputs on ``training``."""
     # One indexer for both columns counts each by itself, whatever the other one holds.
     indexer = StringIndexer(
         inputCols=[c for c, _ in CATEGORY_COLUMNS],
@@ -36,17 +33,59 @@ def fit_classifier(training: DataFrame, max_depth: int = 3, min_bins: int = 32)
     )
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features",
                                 handleInvalid="skip")
-    prep = Pipeline(stages=[indexer, assembler]).fit(training)
-    n_categories = max(len(labels) for labels in prep.stages[0].labelsArray)
+    return Pipeline(stages=[indexer, assembler]).fit(training)
+
+
+def grow_tree(
+    inputs: PipelineModel, assembled: DataFrame, max_depth: int, min_bins: int = 32,
+    prediction: str = "prediction",
+) -> DecisionTreeClassificationModel:
+    """Fit a gini tree of depth ``max_depth`` on rows that ``inputs`` has assembled."""
+    n_categories = max(len(labels) for labels in inputs.stages[0].labelsArray)
     tree = DecisionTreeClassifier(
         maxDepth=max_depth,
         labelCol=LABEL,
         featuresCol="features",
+        predictionCol=prediction,
         impurity="gini",
         maxBins=max(min_bins, n_categories),
     )
-    fitted_tree = tree.fit(prep.transform(training))
-    return PipelineModel(stages=[*prep.stages, fitted_tree])
+    return tree.fit(assembled)
+
+
+def fit_classifier(training: DataFrame, max_depth: int = 3, min_bins: int = 32) -> PipelineModel:
+    """Fit indexers, assembler and a gini tree of depth ``max_depth`` on ``training``.
+
+    ``training`` should be staged or cached: the indexers and the tree each scan it.
+    """
+    inputs = fit_inputs(training)
+    tree = grow_tree(inputs, inputs.transform(training), max_depth, min_bins)
+    return PipelineModel(stages=[*inputs.stages, tree])
+
+
+def cross_predictions(
+    rows: DataFrame, fold: str, n_folds: int, depths: list[int]
+) -> list[DataFrame]:
+    """Per fold its usable rows, each predicted by trees grown on the other folds.
+
+    There is one column ``depth_<d>`` for each depth. Indexes are fitted without the fold
+    too. ``rows`` should be staged.
+    """
+    predicted = []
+    for part in range(n_folds):
+        others = rows.where(F.col(fold) != part)
+        inputs = fit_inputs(others)
+        assembled = inputs.transform(others).select("features", LABEL).persist()
+        try:
+            trees = [grow_tree(inputs, assembled, d, prediction=f"depth_{d}") for d in depths]
+        finally:
+            assembled.unpersist()
+        for tree in trees:
+            # Only the predictions are wanted; their columns would clash.
+            tree.setRawPredictionCol("").setProbabilityCol("")
+        held_out = PipelineModel(stages=[*inputs.stages, *trees])
+        predicted.append(held_out.transform(rows.where(F.col(fold) == part)))
+    return predicted
 
 
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:

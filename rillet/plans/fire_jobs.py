@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 import pyspark
 from pyspark.ml import PipelineModel
@@ -25,6 +26,7 @@ from rillet.session import scratch_path
 from rillet.store import TableStore
 
 DEFAULT_EXPERIMENT = "fire-dispatch-als"
+TUNING_EXPERIMENT = "fire-dispatch-depths"
 INCIDENT_TABLE = "default.fire_incidents"
 INCIDENT_COMMENT = "Fire department dispatches with their declared types"
 log = logging.getLogger(__name__)
@@ -67,12 +69,6 @@ def labelled_split(typed: DataFrame, train_weight: float, test_weight: float, se
     return random_split(frame, train_weight, test_weight, seed)
 
 
-def _stage(df: DataFrame, workspace: str, name: str) -> DataFrame:
-    path = f"{workspace}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def autolog_params(model: PipelineModel) -> dict[str, str]:
     """Every parameter of every fitted stage, as ``Stage.param`` text."""
     params = {}
@@ -108,8 +104,7 @@ def classification_metrics(confusion: list[tuple[float, float, int]]) -> dict[st
 def train_dispatch_model(
     spark: SparkSession,
     typed: DataFrame,
-    workspace: str,
-    history_path: str,
+    home: run_history.ModelHome,
     experiment_id: str = DEFAULT_EXPERIMENT,
     train_weight: float = 0.8,
     test_weight: float = 0.2,
@@ -120,9 +115,9 @@ def train_dispatch_model(
 ) -> TrainingRun:
     """Split, fit, evaluate, save and record one training run.
 
-    The split is staged once in ``workspace`` so the indexers, the tree and the
+    The split is staged for the length of the run, so the indexers, the tree and the
     evaluation all see the same draw, and a lost executor re-reads it rather than
-    drawing again. With ``autolog`` every stage parameter, extra metrics, tags and the
+    drawing again. The model and the run's record stay in ``home``. With ``autolog`` every stage parameter, extra metrics, tags and the
     model's file list are recorded too.
     """
     start = run_history.now_utc()
@@ -131,15 +126,16 @@ def train_dispatch_model(
         run_name=run_name(train_weight, test_weight, seed, split),
         start_time=start,
     )
-    rows = _stage(labelled_split(typed, train_weight, test_weight, seed, split), workspace,
-                  "split")
+    split_path = scratch_path(spark, "dispatch-split")
+    labelled_split(typed, train_weight, test_weight, seed, split).write.parquet(split_path)
+    rows = spark.read.parquet(split_path)
     sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     training = rows.where(F.col("split") == TRAIN)
     test = rows.where(F.col("split") == TEST)
 
     model = tree.fit_classifier(training, max_depth=max_depth)
-    model_path = f"{workspace}/model"
-    model.write().overwrite().save(model_path)
+    model_path = home.new_model_path()
+    model.write().save(model_path)
 
     predictions = tree.score(model, test)
     summary = tree.accuracy_summary(predictions).first()
@@ -193,8 +189,8 @@ def train_dispatch_model(
             .collect()
         )
         record.artifacts = sorted((r["path"], r["length"]) for r in listing)
-    record.end_time = run_history.now_utc()
-    run_history.append_run(history_path, run_history.record_frame(spark, record))
+    home.record(record)
+    fs.delete_own(spark, split_path)
     return TrainingRun(
         run_id=record.run_id,
         run_name=record.run_name,
@@ -229,8 +225,69 @@ def batch_score(spark: SparkSession, typed: DataFrame, model_path: str) -> DataF
     return tree.score(model, frame).select("RowID", "probability_1", "prediction")
 
 
-def new_workspace(spark: SparkSession) -> tuple[str, str]:
-    """A new model workspace and run history path under the checkpoint folder."""
-    root = scratch_path(spark, "fire-model")
-    fs.mkdirs(spark, root)
-    return f"{root}/workspace", f"{root}/runs"
+def score_with_newest_model(
+    typed: DataFrame, home: run_history.ModelHome, experiment_id: str = DEFAULT_EXPERIMENT
+) -> DataFrame:
+    """Score every dispatch with the model that the latest training run saved in ``home``.
+
+    Nothing is fitted, unless no run has saved a model there yet.
+    """
+    model_path = home.newest_model(experiment_id)
+    if model_path is None:
+        log.info("%s holds no model of %s; training one", home.root, experiment_id)
+        model_path = train_dispatch_model(home.spark, typed, home, experiment_id).model_path
+    return batch_score(home.spark, typed, model_path)
+
+
+def tune_dispatch_model(
+    spark: SparkSession,
+    typed: DataFrame,
+    home: run_history.ModelHome,
+    depths: list[int],
+    n_folds: int = 3,
+    experiment_id: str = TUNING_EXPERIMENT,
+) -> DataFrame:
+    """Compare trees of several depths, save the best and record a run for each.
+
+    Every labelled dispatch is predicted by trees that were grown without its fold; copies of
+    a dispatch share a fold. The depth with the most correct predictions wins, the smaller
+    one on a tie, and its tree is then grown on all rows. Returns ``max_depth, accuracy,
+    chosen``; the accuracy is null if no row could be scored.
+    """
+    start = run_history.now_utc()
+    path = scratch_path(spark, "dispatch-folds")
+    frame = training_frame(typed, keep_row_id=True).where(F.col("ALSUnit").isNotNull())
+    fold = F.pmod(F.xxhash64("RowID"), F.lit(n_folds))
+    frame.withColumn("fold", fold).write.parquet(path)
+    rows = spark.read.parquet(path)
+    depths = sorted(depths)
+    right = {d: (F.col(f"depth_{d}") == F.col(tree.LABEL)).cast("long") for d in depths}
+    parts = [
+        part.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"right_{d}") for d, c in right.items()])
+        for part in tree.cross_predictions(rows, "fold", n_folds, depths)
+    ]
+    counts = reduce(DataFrame.unionByName, parts).groupBy().sum().first()
+    scored = counts["sum(n)"]
+    correct = {d: counts[f"sum(right_{d})"] or 0 for d in depths}
+    best = max(depths, key=lambda d: (correct[d], -d))
+
+    model_path = home.new_model_path()
+    tree.fit_classifier(rows, max_depth=best).write().save(model_path)
+    fs.delete_own(spark, path)
+    for depth in depths:
+        record = run_history.RunRecord(
+            experiment_id=experiment_id,
+            run_name=f"Depth {depth}, {n_folds} folds by RowID",
+            start_time=start,
+            params={"maxDepth": str(depth), "folds": str(n_folds)},
+            metrics={"scored_rows": float(scored)},
+            tags={"chosen": str(depth == best).lower()},
+            artifact_uri=model_path if depth == best else None,
+        )
+        if scored:
+            record.metrics["accuracy"] = correct[depth] / scored
+        home.record(record)
+    return spark.createDataFrame(
+        [(d, correct[d] / scored if scored else None, d == best) for d in depths],
+        "max_depth int, accuracy double, chosen boolean",
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.plans import bike_jobs
+from rillet.ml.run_history import ModelHome
+from rillet.plans import bike_jobs, forecast_jobs
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 from rillet.store import TableStore
@@ -34,3 +37,11 @@ SELECT dteday, avg(temp) AS temp, avg(atemp) AS atemp, avg(hum) AS hum,
        avg(windspeed) AS windspeed, sum(cnt) AS cnt
 FROM bike_hours GROUP BY dteday
 """
+
+
+def rental_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn rentals from the stored hours before July 2022, and forecast those of later hours."""
+    store = TableStore(spark, scratch_path(spark, "bike-store"))
+    bike_jobs.materialize_hourly(store, _hours(spark, data_dir))
+    home = ModelHome.shared(spark, data_dir)
+    return forecast_jobs.rental_forecast_job(store, home, date(2022, 7, 1))

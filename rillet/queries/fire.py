@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.ml import run_history
 from rillet.ml.categories import attach_index, category_index
+from rillet.ml.run_history import ModelHome
 from rillet.ml.splits import hash_split, random_split
 from rillet.operators import incidents
 from rillet.plans import fire_jobs
@@ -232,9 +233,9 @@ FROM ({FIRE_TRAINING_FRAME_SQL}) GROUP BY ALL
 
 def fire_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate, save and record the depth-3 tree; the recorded run's summary."""
-    workspace, history = fire_jobs.new_workspace(spark)
-    run = fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), workspace, history)
-    return fire_jobs.run_summary(run_history.read_history(spark, history), run.run_id)
+    home = ModelHome.shared(spark, data_dir)
+    run = fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), home)
+    return fire_jobs.run_summary(home.history(), run.run_id)
 
 
 def fire_model_hash_split_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,18 +244,21 @@ def fire_model_hash_split_training(spark: SparkSession, data_dir: str) -> DataFr
     Which rows train depends only on each dispatch id, so the split sizes repeat
     exactly whatever the partitioning.
     """
-    workspace, history = fire_jobs.new_workspace(spark)
-    run = fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), workspace, history,
-                                         split="hash")
-    return fire_jobs.run_summary(run_history.read_history(spark, history), run.run_id)
+    home = ModelHome.new(spark)
+    run = fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), home, split="hash")
+    return fire_jobs.run_summary(home.history(), run.run_id)
+
+
+def fire_model_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare trees of depth 2, 3, 5 and 8 on held-out dispatches and save the best."""
+    home = ModelHome.shared(spark, data_dir)
+    return fire_jobs.tune_dispatch_model(spark, _typed(spark, data_dir), home, [2, 3, 5, 8])
 
 
 def fire_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every dispatch with the model the training job saved (trained first here)."""
-    typed = _typed(spark, data_dir)
-    workspace, history = fire_jobs.new_workspace(spark)
-    run = fire_jobs.train_dispatch_model(spark, typed, workspace, history)
-    return fire_jobs.batch_score(spark, typed, run.model_path)
+    """Score every dispatch with the newest model that the training job saved."""
+    home = ModelHome.shared(spark, data_dir)
+    return fire_jobs.score_with_newest_model(_typed(spark, data_dir), home)
 
 
 def run_log_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,11 +267,10 @@ def run_log_record(spark: SparkSession, data_dir: str) -> DataFrame:
     The history starts from the recorded runs; the new run adds every stage
     parameter, classification metrics, tags and the saved model's file list.
     """
-    workspace, history = fire_jobs.new_workspace(spark)
-    run_history.append_run(history, read_table(spark, data_dir, "runs"))
-    fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), workspace, history,
-                                   autolog=True)
-    return run_history.read_history(spark, history)
+    home = ModelHome.new(spark)
+    run_history.append_run(home.history_path, read_table(spark, data_dir, "runs"))
+    fire_jobs.train_dispatch_model(spark, _typed(spark, data_dir), home, autolog=True)
+    return home.history()
 
 
 # One typed row per dispatch: repeats of a RowID are exact copies.

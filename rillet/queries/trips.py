@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.ml.run_history import ModelHome
 from rillet.operators import trip_quality
 from rillet.operators.features import trips_with_lost_windows
 from rillet.operators.windows import sliding_window_mean_count, tumbling_window_agg
-from rillet.plans import feature_jobs, trip_checks
+from rillet.plans import feature_jobs, forecast_jobs, trip_checks
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 from rillet.store import TableStore
@@ -257,6 +258,14 @@ WHERE lost_pickup_windows + lost_dropoff_windows > 0
 """
 
 
+def fare_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn fares from the trips before 15 March 2016, and predict those of later trips."""
+    store = new_store(spark, "feature-store")
+    trips = _trips(spark, data_dir).select(*TRIP_COLUMNS)
+    home = ModelHome.shared(spark, data_dir)
+    return forecast_jobs.fare_model_job(store, trips, home, date(2016, 3, 15))
+
+
 # -- validation and cleaning ----------------------------------------------------
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.ml.run_history import read_history
+from rillet.ml.run_history import ModelHome
 from rillet.operators.incidents import training_frame, type_incidents
 from rillet.plans import fire_jobs
 from rillet.queries import fire, images, trips
@@ -40,13 +40,13 @@ def test_random_split_covers_every_row_once(spark, sf001):
 
 def test_training_job_records_its_run(spark, sf001):
     typed = type_incidents(spark.read.parquet(f"{sf001}/fire_calls.parquet"))
-    workspace, history = fire_jobs.new_workspace(spark)
-    run = fire_jobs.train_dispatch_model(spark, typed, workspace, history)
+    home = ModelHome.new(spark)
+    run = fire_jobs.train_dispatch_model(spark, typed, home)
     assert run.training_rows + run.test_rows == _labelled(spark, sf001).count()
     assert 0 < run.scored_rows <= run.test_rows
-    assert 0.5 < run.accuracy <= 1.0
+    assert run.accuracy >= 0.68 if run.scored_rows >= 2000 else run.accuracy > 0.6
     assert sum(run.skipped.get("test", {}).values()) == run.test_rows - run.scored_rows
-    summary = fire_jobs.run_summary(read_history(spark, history), run.run_id).first()
+    summary = fire_jobs.run_summary(home.history(), run.run_id).first()
     assert summary.run_name == "Data partitioned Randomly 80/20 Seed 16"
     assert (summary.training_rows, summary.test_rows, summary.scored_rows) == (
         run.training_rows, run.test_rows, run.scored_rows)
