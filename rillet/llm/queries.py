@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import language_id, main_text, packing, piece_encoding, token_counts, token_files
+from rillet.llm import (
+    byte_encoding,
+    collocations,
+    language_id,
+    main_text,
+    packing,
+    piece_encoding,
+    ranked_search,
+    token_counts,
+    token_files,
+)
 from rillet.llm.fingerprints import fingerprint_documents
 from rillet.llm.line_dedup import drop_repeated_runs
 from rillet.llm.ngram_join import near_duplicates
@@ -21,6 +31,7 @@ from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -110,3 +121,29 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all pages."""
     pages = read_table(spark, data_dir, "pages")
     return main_text.extract_main_text(pages, main_text.fit_on_layouts(pages))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, of those that occur 100 times or more."""
+    return collocations.mine_phrases(read_table(spark, data_dir, "documents"), 100, 2000)
+
+
+def byte_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of all documents' byte-level token ids, and of the texts decoded from them."""
+    definition = read_tokenizer(tokenizer_path(BYTE_TOKENIZER))
+    encoded = byte_encoding.encode_documents(read_table(spark, data_dir, "documents"), definition)
+    decoded = byte_encoding.decode_documents(encoded, definition)
+    id_text = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(id_text, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10
+    )
