@@ -274,7 +274,9 @@ def mine_phrases(
     scored = whole.join(F.broadcast(sizes), "lang").withColumn("best", _best_cut())
     found = scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order).cast("bigint"))
-    return ranked.where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    # The rank stays as Spark gives it until the limit, which Spark then applies before the
+    # shuffle too.
+    ranked = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
+    return ranked.select(
+        "lang", F.col("place").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
