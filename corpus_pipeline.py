@@ -25,14 +25,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of long passages, and documents that held nothing else."""
-    shorter = drop_repeated_runs(docs)
-    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
-    return (
-        shorter.where(~emptied)
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(*docs.columns)
+    """Delete later copies of long passages, and the scraps left of near copies.
+
+    Two equally long texts that share six sevenths of their words are alike by 0.75, the bound
+    for near duplicates. So a text that keeps under a seventh of itself was a near copy, and
+    what is left of it goes too.
+    """
+    length = F.length("text").cast("bigint")
+    shorter = drop_repeated_runs(docs.withColumn("_whole", length)).withColumn("n_chars", length)
+    scrap = (F.col("n_removed") > 0) & (
+        (F.col("n_chars") * 7 < F.col("_whole")) | ~F.col("text").rlike(r"\S")
     )
+    return shorter.where(~scrap).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

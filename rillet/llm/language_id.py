@@ -3,7 +3,10 @@
 A text is the average of the embeddings of its hashed byte n-grams; a linear layer turns
 the average into one score per language. Both are trained by stochastic gradient descent
 in numpy on fragments of labelled texts. Held-back fragments calibrate the softmax
-temperature and the score below which a text is rejected as no known language.
+temperature and two bounds below which a text is rejected as no known language: one for its
+score, one for the share of its n-grams that occur in the learned fragments. The second is
+set against texts in no known language: fragments with shuffled letters, and fragments
+measured by the n-grams of all languages but their own.
 
 Prediction reads whole texts. The embedding of an n-gram and the linear layer are
 multiplied once after training, so that each n-gram adds its share to every language.
@@ -11,9 +14,8 @@ multiplied once after training, so that each n-gram adds its share to every lang
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,11 @@ DIMENSION = 12
 FRAGMENT_CHARS = (40, 240)
 TRAINING_TEXTS_PER_LANGUAGE = 1500
 EXAMPLES_SEEN = 20_000
+RARE_SHARE = 0.004
 BATCH = 32
 RATE = 0.5
 BLOCK_BYTES = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes as they count: ASCII letters in lower case, other ASCII characters as one blank.
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[:128] = 32
@@ -68,16 +70,28 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
+    least_known: float = 0.0
+    known_slots: np.ndarray = field(default_factory=lambda: np.ones(SLOTS, bool))
 
-    def probabilities(self, data: np.ndarray) -> np.ndarray:
-        """Calibrated probability of each language for a whole UTF-8 text."""
+    def read(self, data: np.ndarray) -> tuple[np.ndarray, float]:
+        """Calibrated probability of each language for a whole UTF-8 text, and its known share."""
         total = np.zeros(len(self.languages))
-        count = 0
+        count, known = 0, []
         for first in range(0, len(data), BLOCK_BYTES):
             slots = ngram_slots(data[first : first + BLOCK_BYTES])
             total += np.bincount(slots, minlength=SLOTS) @ self.slot_scores
             count += len(slots)
-        return _softmax((total / max(count, 1) + self.bias) / self.temperature)
+            known.append(self.known_slots[slots])
+        chances = _softmax((total / max(count, 1) + self.bias) / self.temperature)
+        return chances, known_share(np.concatenate(known)) if known else 0.0
+
+
+def known_share(known: np.ndarray) -> float:
+    """The share of a text's n-grams that are known, with the benefit of the doubt.
+
+    A short text has few n-grams, so one part in the root of their number is added.
+    """
+    return min(1.0, float(known.mean()) + len(known) ** -0.5) if len(known) else 0.0
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -134,6 +148,7 @@ def train(fragments: list[tuple[str, str]], seed: int = 5) -> LanguageModel:
     order = random.permutation(len(examples))
     held_back = [examples[k] for k in order[: len(order) // 5]]
     learned = [examples[k] for k in order[len(order) // 5 :]]
+    held_texts = [fragments[k][1] for k in order[: len(order) // 5]]
     embedding = random.uniform(-1, 1, (SLOTS, DIMENSION)) / DIMENSION
     weights = np.zeros((DIMENSION, len(languages)))
     bias = np.zeros(len(languages))
@@ -160,9 +175,39 @@ def train(fragments: list[tuple[str, str]], seed: int = 5) -> LanguageModel:
             # Each n-gram takes its share of the text's gradient, as its share of the mean.
             np.subtract.at(embedding, slots, rate * 4 * back[owner])
     model = LanguageModel(languages, embedding @ weights, bias)
+    # Labels can be wrong, so an n-gram of few fragments is not yet one of their language.
+    holders = np.zeros((len(languages), SLOTS), np.int64)
+    for label, slots in learned:
+        holders[label, np.unique(slots)] += 1
+    sizes = np.bincount([label for label, _ in learned], minlength=len(languages))
+    slots_of = holders > np.maximum(1, RARE_SHARE * sizes)[:, None]
+    if held_back:
+        model.known_slots = slots_of.any(axis=0)
+        model.least_known = _least_known(slots_of, held_back, held_texts, random)
     return calibrate(model, held_back or learned)
 
 
+def _least_known(
+    slots_of: np.ndarray, held_back: list[tuple[int, np.ndarray]], texts: list[str],
+    random: np.random.Generator,
+) -> float:
+    """A share of known n-grams between that of good fragments and that of strange ones.
+
+    All but one good fragment in 200 lie above it, however alike the languages are.
+    """
+    times_known = slots_of.sum(axis=0)
+    good, strange = [], []
+    for (label, slots), text in zip(held_back, texts):
+        good.append(known_share(times_known[slots] > 0))
+        if len(slots_of) > 1:
+            strange.append(known_share(times_known[slots] > slots_of[label, slots]))
+        shuffled = "".join(random.permutation(list(text)))
+        mixed = ngram_slots(np.frombuffer(shuffled.encode("utf-8"), np.uint8))
+        strange.append(known_share(times_known[mixed] > 0))
+    lowest = float(np.quantile(good, 0.005))
+    return min(lowest, (lowest + float(np.quantile(strange, 0.95))) / 2)
+
+
 def calibrate(model: LanguageModel, examples: list[tuple[int, np.ndarray]]) -> LanguageModel:
     """Choose the temperature of least log loss, and the score that good texts exceed.
 
@@ -185,18 +230,22 @@ def calibrate(model: LanguageModel, examples: list[tuple[int, np.ndarray]]) -> L
     return model
 
 
-def best_language(model: LanguageModel, data: np.ndarray) -> tuple[str, float]:
-    """The most likely language of a UTF-8 text and its probability; ``und`` without letters."""
-    if not model.languages or not _LETTER.search(data.tobytes().decode("utf-8", "ignore")):
-        return UNDETERMINED, 0.0
-    chances = model.probabilities(data)
+def best_language(model: LanguageModel, data: np.ndarray) -> tuple[str, float, float]:
+    """A UTF-8 text's most likely language, its probability and how known the text is.
+
+    Without letters that is ``und``, 0 and 0.
+    """
+    text = data.tobytes().decode("utf-8", "ignore")
+    if not model.languages or not any(map(str.isalpha, text)):
+        return UNDETERMINED, 0.0, 0.0
+    chances, known = model.read(data)
     best = int(chances.argmax())
-    return model.languages[best], float(chances[best])
+    return model.languages[best], float(chances[best]), known
 
 
-def accepts(model: LanguageModel, language: str, score: float) -> bool:
+def accepts(model: LanguageModel, language: str, score: float, known: float = 1.0) -> bool:
     """Whether a prediction is sure enough to call the text one in a known language."""
-    return language != UNDETERMINED and score >= model.least_score
+    return language != UNDETERMINED and score >= model.least_score and known >= model.least_known
 
 
 def identify(
@@ -206,7 +255,7 @@ def identify(
 
     Returns one row per input row: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and
     ``accepted``. A null text, or one without any letter, is ``und`` with score 0. A text
-    is accepted when its score reaches the model's calibrated least score.
+    is accepted when its score and its share of known n-grams reach the model's bounds.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +264,9 @@ def identify(
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array([language for language, _ in found], pa.string()),
-                    pa.array([score for _, score in found], pa.float64()),
-                    pa.array([accepts(model, *pair) for pair in found], pa.bool_()),
+                    pa.array([language for language, _, _ in found], pa.string()),
+                    pa.array([score for _, score, _ in found], pa.float64()),
+                    pa.array([accepts(model, *prediction) for prediction in found], pa.bool_()),
                 ],
                 ["doc_id", "lang_pred", "score", "accepted"],
             )
@@ -239,6 +288,6 @@ def keep_known_languages(
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [best_language(model, data) for data in text_bytes(batch.column(place))]
-            yield batch.filter(pa.array([accepts(model, *pair) for pair in found], pa.bool_()))
+            yield batch.filter(pa.array([accepts(model, *prediction) for prediction in found], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -253,6 +253,30 @@ def test_language_of_held_out_texts(spark):
     assert [(r.lang_pred, r.accepted) for r in found[-3:]] == [("und", False)] * 3
 
 
+def test_strange_texts_are_rejected_and_known_ones_stay():
+    parts = {"aa": "ka lo mi ne sur ta vo", "bb": "szt grz prz cho wy ja ni", "cc": "øy ærd åsk og jeg det er",
+             "dd": "qua que ción los rra ñe ya"}
+    choose = random.Random(8)
+
+    def text(lang, words):
+        return " ".join("".join(choose.choices(parts[lang].split(), k=2)) for _ in range(words))
+
+    def accepted(model, words):
+        found = language_id.best_language(model, np.frombuffer(words.encode(), np.uint8))
+        return language_id.accepts(model, *found)
+
+    for unknown in ("bb", "dd"):
+        known = [lang for lang in parts if lang != unknown]
+        model = language_id.train([(lang, text(lang, 30)) for lang in known for _ in range(150)])
+        good = [accepted(model, text(lang, n)) for lang in known for n in (1, 3, 10, 100) for _ in range(50)]
+        assert sum(good) >= 0.99 * len(good)
+        assert sum(accepted(model, text(unknown, 60)) for _ in range(50)) <= 5
+        for strange in ("Η γρήγορη αλεπού πηδάει πάνω από το σκυλί", "人人生而自由，在尊严和权利上一律平等",
+                        "for i in range(10): return self._foo(i, bar=None)", "½ ²", "12 ③"):
+            assert not accepted(model, strange)
+        assert language_id.best_language(model, np.frombuffer("½ ²".encode(), np.uint8))[0] == "und"
+
+
 def test_texts_above_half_the_calibrated_score_are_accepted():
     # Each slot speaks for one language and is right three times in four.
     model = language_id.LanguageModel(["aa", "bb"], np.eye(2), np.zeros(2))
