@@ -7,7 +7,7 @@ modelling table from the typed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.calendar import duration_seconds, utc_date
@@ -219,3 +219,65 @@ def label_rate_by_unit_type(frame: DataFrame) -> DataFrame:
         F.count("ALSUnit").alias("n_labelled"),
         F.avg("ALSUnit").alias("als_share"),
     )
+
+
+def units_busy_per_day(typed: DataFrame) -> DataFrame:
+    """Per calendar day: units out, their busy seconds, and how many were out at once at most.
+
+    A unit is out from its dispatch until it is available again; a unit with several
+    dispatches at once is out once. Copies of a RowID count once. Dispatches that lack a time,
+    end before they last a second or last over a day are left out. Those that cross midnight
+    count on both days, each with its own part.
+    """
+    day_seconds = 86_400
+    start, end = F.unix_seconds("DispatchDtTm"), F.unix_seconds("AvailableDtTm")
+    calls = (
+        typed.select("RowID", "UnitID", start.alias("start"), end.alias("end"))
+        .where(F.col("end").between(F.col("start") + 1, F.col("start") + day_seconds))
+        .dropDuplicates(["RowID"])
+    )
+    first_day = F.floor(F.col("start") / day_seconds)
+    last_day = F.floor((F.col("end") - 1) / day_seconds)
+    parts = calls.withColumn("day", F.explode(F.sequence(first_day, last_day))).select(
+        "UnitID",
+        "day",
+        F.greatest("start", F.col("day") * day_seconds).alias("start"),
+        F.least("end", (F.col("day") + 1) * day_seconds).alias("end"),
+    )
+    # Overlapping parts of one unit on one day become one stretch.
+    along = Window.partitionBy("UnitID", "day").orderBy("start", "end")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    apart = (F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-1 << 62))).cast("int")
+    stretches = (
+        parts.withColumn("apart", apart)
+        .withColumn("stretch", F.sum("apart").over(along))
+        .groupBy("UnitID", "day", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    sizes = (
+        stretches.groupBy("day", "UnitID")
+        .agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_units"), F.sum("seconds").alias("busy_seconds"))
+    )
+    # One row per second at which the number of units out changes: 86,401 a day at most.
+    steps = F.explode(
+        F.array(
+            F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
+            F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")),
+        )
+    )
+    changes = (
+        stretches.select("day", steps.alias("step"))
+        .groupBy("day", "step.second")
+        .agg(F.sum("step.change").alias("change"))
+    )
+    out = changes.withColumn("out", F.sum("change").over(Window.partitionBy("day").orderBy("second")))
+    peaks = out.groupBy("day").agg(F.max(F.struct("out", -F.col("second"))).alias("peak"))
+    return sizes.join(peaks, "day").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        "n_units",
+        "busy_seconds",
+        F.col("peak.out").alias("peak_units"),
+        F.timestamp_seconds(-F.col("peak.col2")).alias("peak_start"),
+    )

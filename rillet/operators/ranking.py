@@ -1,4 +1,4 @@
-"""Dense 0-based positions under a total order, without sending a group to one task.
+"""Positions and running totals under a total order, without sending a group to one task.
 
 ``row_number()`` over a window partitioned by a few group columns puts every row of
 a group into a single task. Here the rows are range-partitioned by the order (a
@@ -16,6 +16,30 @@ from pyspark.sql import functions as F
 from rillet.session import cut_lineage
 
 
+def running_totals(
+    df: DataFrame, group: str, order: list[Column], amounts: list[str]
+) -> DataFrame:
+    """Add ``<amount>_so_far`` for each of ``amounts``: its sum up to and including the row.
+
+    Sums run within ``group`` along ``order``, which must be a total order there.
+    """
+    ordered = df.orderBy(F.col(group), *order)
+    tagged = cut_lineage(ordered.withColumn("_part", F.spark_partition_id()))
+    blocks = tagged.groupBy(group, "_part").agg(*[F.sum(a).alias(f"_{a}") for a in amounts])
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    blocks = blocks.select(
+        group, "_part", *[F.coalesce(F.sum(f"_{a}").over(before), F.lit(0)).alias(f"_{a}") for a in amounts]
+    )
+    within = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    joined = tagged.join(blocks, on=[group, "_part"], how="inner")
+    sums = {f"{a}_so_far": F.col(f"_{a}") + F.sum(a).over(within) for a in amounts}
+    return joined.withColumns(sums).drop("_part", *[f"_{a}" for a in amounts])
+
+
 def group_positions(
     df: DataFrame, group: str, order: list[Column], out: str = "position"
 ) -> DataFrame:

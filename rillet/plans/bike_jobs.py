@@ -8,7 +8,7 @@ or restarted run leaves exactly what one clean run leaves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.sources.csv import csv_inferred
@@ -47,6 +47,35 @@ def materialize_daily(store: TableStore) -> DataFrame:
     return store.read(DAILY_TABLE)
 
 
+def rental_sheet(hourly: DataFrame) -> DataFrame:
+    """Rentals as a spreadsheet grid, ``row_no, cells``: days down, hours 0 to 23 across.
+
+    The first row is the header. A cell is the day's rentals in that hour, or '' without any
+    count; as in fetched sheets, empty cells at the end of a row are left out. Rows without a
+    day or with an hour outside the clock are left out.
+    """
+    hours = hourly.where(F.col("dteday").isNotNull() & F.col("hr").between(0, 23))
+    sums = hours.groupBy("dteday", "hr").agg(F.sum("cnt").alias("cnt"))
+    days = sums.groupBy("dteday").agg(
+        F.map_from_entries(F.collect_list(F.struct("hr", "cnt"))).alias("by_hour")
+    )
+    counts = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda hour: F.coalesce(F.element_at("by_hour", hour).cast("string"), F.lit("")),
+    )
+    row = F.concat(F.array(F.date_format("dteday", "yyyy-MM-dd")), counts)
+    filled = F.array_max(F.transform(row, lambda cell, place: F.when(cell != "", place + 1)))
+    # One row per day of the calendar, so numbering them in one task is no burden.
+    numbered = days.select(
+        (F.row_number().over(Window.orderBy("dteday")) + 1).alias("row_no"),
+        F.slice(row, 1, filled).alias("cells"),
+    )
+    header = hourly.sparkSession.createDataFrame(
+        [(1, ["dteday", *map(str, range(24))])], "row_no int, cells array<string>"
+    )
+    return header.unionByName(numbered)
+
+
 def run_bike_tables_job(store: TableStore, hours: DataFrame) -> DataFrame:
     """Store the hourly table, then the daily table read from it; return the daily table."""
     materialize_hourly(store, hours)

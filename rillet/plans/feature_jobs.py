@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import uuid
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet import fs
 from rillet.functions.calendar import utc_month_key
+from rillet.operators.drift import distribution_distances
 from rillet.operators.features import (
     dropoff_features,
     pickup_features,
@@ -164,3 +166,28 @@ def monthly_pickup_backfill(
         write_features(store, PICKUP_TABLE, pickup_rows(windows), PICKUP_DESCRIPTION)
         fs.write_json(store.spark, marker, {"month": month})
     return store.read(PICKUP_TABLE)
+
+
+def feature_drift(store: TableStore, base: str, others: list[str]) -> DataFrame:
+    """How far each stored feature has moved between month ``base`` and each of ``others``.
+
+    Returns ``feature, yyyy_mm, n_base, n_period, distance``, a row for each feature and
+    month, also where a month holds no rows.
+    """
+    months = [base, *others]
+    parts = []
+    for table in (PICKUP_TABLE, DROPOFF_TABLE):
+        rows = store.read(table).where(F.col("yyyy_mm").isin(months))
+        names = [c for c in rows.columns if c not in FEATURE_KEYS + FEATURE_PARTITIONS]
+        values = F.array(
+            *[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names]
+        )
+        parts.append(rows.select("yyyy_mm", F.inline(values)))
+        # A row without a value for each feature, so that an empty table is reported too.
+        parts.append(
+            store.spark.createDataFrame(
+                [(base, c, None) for c in names], "yyyy_mm string, feature string, value double"
+            )
+        )
+    every = reduce(DataFrame.unionByName, parts)
+    return distribution_distances(every, "feature", "yyyy_mm", "value", base, others)

@@ -136,9 +136,18 @@ def add_trips(
             kept = newest - duration_seconds(lateness) // duration_seconds(group.slide)
             trips = trips.where(pane_number(group.time_column, group.slide) >= kept)
     sums = pane_sums(trips, group.zip_column, group.time_column, group.slide, group.value_column)
+    add_sums(store, group, sums.withColumnRenamed(group.zip_column, "zip"), batch)
+
+
+def add_sums(store: TableStore, group: WindowGroup, sums: DataFrame, batch: str) -> None:
+    """Add pane sums, which may be negative, and bring the windows they touch up to date.
+
+    ``sums`` holds ``zip, pane, n, n_values, total`` once for each pane. A window that is left
+    without trips loses its row. ``batch`` works as in :func:`add_trips`.
+    """
     staged = stage(
         sums.select(
-            F.col(group.zip_column).alias("zip"),
+            "zip",
             "pane",
             _month(F.col("pane"), group.slide).alias("yyyy_mm"),
             "n",
@@ -149,4 +158,13 @@ def add_trips(
     )
     _add_sums(store, group, staged, batch)
     windows = _touched_windows(store, group, staged)
-    feature_jobs.write_features(store, group.table, group.rows(windows), group.description)
+    rows = group.rows(windows.where("row_count > 0"))
+    if not store.exists(group.table):
+        feature_jobs.write_features(store, group.table, rows, group.description)
+        return
+    emptied = group.rows(windows.where("row_count = 0"))
+    store.merge(
+        group.table,
+        rows.where("ts IS NOT NULL"),
+        removed=emptied.where("ts IS NOT NULL").select("zip", "ts", "yyyy_mm"),
+    )

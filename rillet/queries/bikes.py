@@ -45,3 +45,25 @@ def rental_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bike_jobs.materialize_hourly(store, _hours(spark, data_dir))
     home = ModelHome.shared(spark, data_dir)
     return forecast_jobs.rental_forecast_job(store, home, date(2022, 7, 1))
+
+
+def rental_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly rentals as a grid to write to a sheet, days down and hours across."""
+    store = TableStore(spark, scratch_path(spark, "bike-store"))
+    return bike_jobs.rental_sheet(bike_jobs.materialize_hourly(store, _hours(spark, data_dir)))
+
+
+RENTAL_SHEET_EXPORT_SQL = """
+WITH days AS (SELECT DISTINCT dteday FROM bike_hours WHERE dteday IS NOT NULL AND hr BETWEEN 0 AND 23),
+grid AS (
+    SELECT d.dteday, h.hr,
+           coalesce(CAST(CAST((SELECT sum(cnt) FROM bike_hours b
+                               WHERE b.dteday = d.dteday AND b.hr = h.hr) AS BIGINT) AS VARCHAR), '') AS cell
+    FROM days d, range(0, 24) h(hr)),
+cut AS (SELECT dteday, max(hr) FILTER (cell <> '') AS last FROM grid GROUP BY dteday)
+SELECT CAST(1 AS INTEGER) AS row_no, ['dteday'] || list_transform(range(0, 24), lambda x: CAST(x AS VARCHAR)) AS cells
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY dteday) AS INTEGER),
+       [strftime(dteday, '%Y-%m-%d')] || coalesce(list(cell ORDER BY hr) FILTER (hr <= last), [])
+FROM grid JOIN cut USING (dteday) GROUP BY dteday
+"""

@@ -219,6 +219,41 @@ FROM ({FIRE_CALLS_TYPED_LOAD_SQL}) GROUP BY CallNumber
 """
 
 
+def units_busy_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: units out, their busy seconds, and when the most of them were out at once."""
+    return incidents.units_busy_per_day(_typed(spark, data_dir))
+
+
+UNITS_BUSY_PER_DAY_SQL = f"""
+WITH calls AS (
+    SELECT DISTINCT ON (RowID) coalesce('u' || UnitID, '') AS unit,
+           epoch(DispatchDtTm)::BIGINT AS s, epoch(AvailableDtTm)::BIGINT AS e
+    FROM ({FIRE_CALLS_TYPED_LOAD_SQL})
+    WHERE epoch(AvailableDtTm) > epoch(DispatchDtTm)
+      AND epoch(AvailableDtTm) <= epoch(DispatchDtTm) + 86400),
+parts AS (
+    SELECT unit, d, greatest(s, d * 86400) AS s, least(e, (d + 1) * 86400) AS e
+    FROM (SELECT *, unnest(range(s // 86400, (e - 1) // 86400 + 1)) AS d FROM calls)),
+marked AS (
+    SELECT *, coalesce(s > max(e) OVER (PARTITION BY unit, d ORDER BY s, e
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS apart
+    FROM parts),
+stretches AS (
+    SELECT unit, d, min(s) AS s, max(e) AS e
+    FROM (SELECT *, sum(apart::INTEGER) OVER (PARTITION BY unit, d ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS k
+          FROM marked) GROUP BY unit, d, k),
+peaks AS (
+    SELECT a.d, a.s, count(DISTINCT b.unit) AS n
+    FROM (SELECT DISTINCT d, s FROM stretches) a JOIN stretches b ON a.d = b.d AND b.s <= a.s AND a.s < b.e
+    GROUP BY a.d, a.s)
+SELECT CAST(DATE '1970-01-01' + CAST(t.d AS INTEGER) AS DATE) AS day, n_units, busy_seconds, peak_units,
+       to_timestamp(peak_start) AS peak_start
+FROM (SELECT d, count(DISTINCT unit) AS n_units, CAST(sum(e - s) AS BIGINT) AS busy_seconds
+      FROM stretches GROUP BY d) t
+JOIN (SELECT d, max(n) AS peak_units, arg_min(s, (-n, s)) AS peak_start FROM peaks GROUP BY d) p USING (d)
+"""
+
+
 def label_rate_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of dispatches labelled advanced life support per unit type and priority."""
     return incidents.label_rate_by_unit_type(fire_training_frame(spark, data_dir))

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from rillet.ml.run_history import ModelHome
 from rillet.operators import trip_quality
 from rillet.operators.features import trips_with_lost_windows
-from rillet.operators.windows import sliding_window_mean_count, tumbling_window_agg
+from rillet.operators.windows import (
+    sliding_window_mean_count,
+    tumbling_window_agg,
+    utc_instant,
+)
 from rillet.plans import feature_jobs, forecast_jobs, trip_checks
+from rillet.plans.correction_jobs import correct_pickup_features
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 from rillet.store import TableStore
@@ -266,6 +271,71 @@ def fare_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_jobs.fare_model_job(store, trips, home, date(2016, 3, 15))
 
 
+def trip_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January's pickup features from the second fleet's reports, corrected by later ones."""
+    store = new_store(spark, "feature-store")
+    reports = read_table(spark, data_dir, "trip_reports")
+    early = F.col("reported_at") < utc_instant(date(2016, 2, 1))
+    for run_id, part in (("january", early), ("later", ~early)):
+        table = correct_pickup_features(store, reports.where(part), *JANUARY_2016, run_id)
+    return table
+
+
+TRIP_CORRECTION_JOB_SQL = PICKUP_FEATURE_JOB_SQL.replace(
+    "FROM trips,",
+    """FROM (SELECT * FROM trip_reports
+                QUALIFY row_number() OVER (
+                    PARTITION BY trip_id ORDER BY reported_at DESC, report_id DESC) = 1) t,""",
+).replace("WHERE ", "WHERE NOT voided AND ")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored trip feature has moved in February and March 2016 from January."""
+    store = new_store(spark, "feature-store")
+    trips, quarter = _trips(spark, data_dir), (date(2016, 1, 1), date(2016, 4, 1))
+    feature_jobs.pickup_feature_job(store, trips, *quarter)
+    feature_jobs.dropoff_feature_job(store, trips, *quarter)
+    drift = feature_jobs.feature_drift(store, "2016-01", ["2016-02", "2016-03"])
+    return drift.withColumnsRenamed({"n_base": "n_january", "n_period": "n_month"})
+
+
+def _feature_drift_sql() -> str:
+    quarter = ("2016-01-01", "2016-04-01")
+    pickups = pickup_features_sql(*quarter)
+    dropoffs = DROPOFF_FEATURE_JOB_SQL.replace("2016-01-31", quarter[1])
+    features = {
+        "mean_fare_window_1h_pickup_zip": pickups,
+        "count_trips_window_1h_pickup_zip": pickups,
+        "count_trips_window_30m_dropoff_zip": dropoffs,
+        "dropoff_is_weekend": dropoffs,
+    }
+    values = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, yyyy_mm, CAST({f} AS DOUBLE) AS v FROM ({sql})"
+        for f, sql in features.items()
+    )
+    kinds = ", ".join(f"('{f}', '{m}')" for f in features for m in ("2016-02", "2016-03"))
+    return f"""
+WITH held AS (SELECT * FROM ({values}) WHERE v IS NOT NULL AND NOT isnan(v)),
+kinds(feature, month) AS (VALUES {kinds}),
+steps AS (
+    SELECT k.feature, k.month, v, count(*) FILTER (yyyy_mm = '2016-01') AS a,
+           count(*) FILTER (yyyy_mm = k.month) AS b
+    FROM kinds k LEFT JOIN held h ON h.feature = k.feature GROUP BY ALL),
+sums AS (
+    SELECT *, sum(a) OVER w AS a_so_far, sum(b) OVER w AS b_so_far,
+           sum(a) OVER (PARTITION BY feature, month) AS n_january,
+           sum(b) OVER (PARTITION BY feature, month) AS n_month
+    FROM steps WINDOW w AS (PARTITION BY feature, month ORDER BY v))
+SELECT feature, month AS yyyy_mm, CAST(max(n_january) AS BIGINT) AS n_january,
+       CAST(max(n_month) AS BIGINT) AS n_month,
+       max(abs(a_so_far / nullif(n_january, 0) - b_so_far / nullif(n_month, 0))) AS distance
+FROM sums GROUP BY ALL
+"""
+
+
+FEATURE_DRIFT_REPORT_SQL = _feature_drift_sql()
+
+
 # -- validation and cleaning ----------------------------------------------------
 
 

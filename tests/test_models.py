@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rillet.ml.regression import fit_regression, predict
 from rillet.ml.run_history import ModelHome
 from rillet.operators.incidents import type_incidents
-from rillet.plans import bike_jobs, fire_jobs, forecast_jobs
+from rillet.plans import bike_jobs, fire_jobs, forecast_jobs, picture_jobs
 from rillet.queries.trips import TRIP_COLUMNS
 from rillet.session import scratch_path
 from rillet.store import TableStore
@@ -110,3 +110,22 @@ def test_regression_withstands_odd_values(spark):
     got = [r.guess for r in predict(model, asked, "guess").collect()]
     assert got[0] == pytest.approx(20.0, abs=1.0)
     assert all(abs(g) < 1e5 for g in got)
+
+
+def test_flowers_are_named_by_their_pictures(spark, data_root):
+    photos = spark.read.parquet(f"{data_root}/sf0.1/flower_photos.parquet")
+    home = ModelHome.new(spark)
+    named = picture_jobs.photo_class_job(photos, home).collect()
+    right = sum(r["class"] == r.predicted_class for r in named)
+    assert len(named) > 200 and right >= 0.65 * len(named)
+    run = home.history().first()
+    assert dict(run.metrics)["accuracy"] == pytest.approx(right / len(named))
+    assert home.newest_model(picture_jobs.FLOWER_EXPERIMENT) == run.artifact_uri
+
+
+def test_picture_traits_of_any_channel_count():
+    from rillet.ml.pictures import colour_traits
+
+    # Made-up pictures: one bright pixel on grey, and a plain one.
+    assert colour_traits(3, 3, 1, bytes([9, 9, 9, 9, 99, 9, 9, 9, 9]))[0] == 99
+    assert colour_traits(1, 1, 4, bytes([1, 2, 3, 255]))[:3] == [1, 2, 3]
