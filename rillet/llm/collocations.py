@@ -273,10 +273,12 @@ def mine_phrases(
     )
     scored = whole.join(F.broadcast(sizes), "lang").withColumn("best", _best_cut())
     found = scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    # The rank stays as Spark gives it until the limit, which Spark then applies before the
-    # shuffle too.
-    ranked = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
-    return ranked.select(
-        "lang", F.col("place").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A language's phrases are first limited in 64 shares, so that no task ranks all of them.
+    shares = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    in_share = F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))
+    strongest = shares.withColumn("place", in_share).where(F.col("place") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")
+    return strongest.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )
