@@ -1,25 +1,34 @@
-"""Delete long passages that repeat earlier lines of the same table, by winnowing.
-
-A text is a sequence of lines (split at ``\\n``), each known by a hash of its trimmed
-text; blank lines are passed over. From every line starts a window: the fewest lines
-that hold ``min_words`` words. The line with the smallest hash in a window is its
-fingerprint; a hash of the whole window tells apart the places where that line stands in
-other company. A repeated passage of ``min_words`` words or more contains a whole
-window, so it always shares a fingerprint with its first occurrence. Matching positions
-are joined, extended line by line in both directions, and the later run is deleted. The
-earliest occurrence of every line stays.
-
-The search works on hashes; texts are shuffled once, to delete the runs from them.
+"""Delete long passages that repeat earlier text of the same table, by winnowing.
+
+Lines are cut further into words, so that a passage is found wherever in a line it begins
+or ends. The search works on hashes, in five steps:
+
+1. Every ``GRAM`` words in a row have a hash. Of all such hashes within ``min_words``
+   words, the smallest is a fingerprint. Equal passages of ``min_words`` words or more
+   therefore share one, whatever surrounds them.
+2. Each fingerprint is joined with the earliest place that has it.
+3. Matches that follow one another at the same distance from their origins form one run.
+4. Runs are extended word by word in both directions.
+5. Runs of ``min_words`` words or more are deleted from the later text.
+
+Very long texts are searched in overlapping blocks, so no task holds more than a block of
+one text at a time before the last step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.session import cut_lineage, stage
+from rillet.llm.fingerprints import let
+from rillet.session import stage
 
 MIN_WORDS = 50
+GRAM = 40
+BLOCK_WORDS = 1024
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def drop_repeated_runs(
@@ -28,151 +37,243 @@ def drop_repeated_runs(
     text_col: str = "text",
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Delete later copies of repeated passages from ``text_col``.
+    """Delete later copies of passages of ``min_words`` words or more from ``text_col``.
 
-    Every row and column is kept; ``n_lines`` and ``n_removed`` (lines) are added and
-    replace columns of these names. The first occurrence is the one with the smallest
-    id, then the earliest line; a null id comes first. Rows equal in id and text are one
-    document. A null text stays null, and a text whose every line repeats becomes empty.
+    Every row and column is kept; ``n_lines`` (of the whole text) and ``n_removed``
+    (words) are added and replace columns of these names. Words are what white space
+    separates, and passages are compared by their words alone. The first occurrence is the
+    one with the smallest id, then the earliest word; a null id comes first. Rows equal in
+    id and text are one document. A passage that repeats within itself keeps one period.
+    A null text stays null, a text that repeats as a whole becomes empty, and texts of any
+    length are searched as a whole.
+
+    A fingerprint is compared with its earliest occurrence only. A passage is missed where
+    an earlier text shares ``GRAM`` words or more of it, but less than ``min_words``.
     """
-    lines = stage(_line_hashes(documents, id_col, text_col), "line-hashes")
-    runs = _later_runs(lines, min_words)
-    removed = runs.groupBy("id", "text_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("removed_runs")
-    )
-    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    old = documents.select(*[F.col(f"`{c}`") for c in columns]).alias("old")
-    same = F.col(f"old.`{id_col}`").eqNullSafe(F.col("gone.id")) & (
-        F.xxhash64(F.col(f"old.`{text_col}`")) == F.col("gone.text_key")
-    )
-    joined = old.join(removed.alias("gone"), same, "left")
+    if not GRAM + 3 <= min_words <= BLOCK_WORDS:
+        raise ValueError(f"min_words must be from {GRAM + 3} to {BLOCK_WORDS}")
+    found = _runs(documents, id_col, text_col, min_words).groupBy("id", "text_key")
+    found = found.agg(F.collect_list(F.struct("first", "end", "before", "after")).alias("runs"))
 
+    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     text = F.col(f"old.`{text_col}`")
-    all_lines = F.split(text, "\n", -1)
-    kept_lines = F.filter(
-        all_lines,
-        lambda line, place: ~F.exists(
-            F.col("gone.removed_runs"), lambda run: place.between(run["first"], run["last"])
-        ),
+    same = F.col(f"old.`{id_col}`").eqNullSafe(F.col("found.id")) & (
+        F.xxhash64(text) == F.col("found.text_key")
     )
-    changed = F.col("gone.removed_runs").isNotNull()
-    new_text = F.when(changed, F.array_join(kept_lines, "\n")).otherwise(text)
-    n_removed = F.when(changed, F.size(all_lines) - F.size(kept_lines)).otherwise(0)
+    old = documents.select(*[F.col(f"`{c}`") for c in columns]).alias("old")
+    joined = old.join(found.alias("found"), same, "left").select(
+        "old.*",
+        F.when(F.col("found.runs").isNotNull(), _without(text, F.col("found.runs"), min_words)).alias("_left"),
+    )
+    text = F.col(f"`{text_col}`")
+    changed = F.col("_left.removed") > 0
     return joined.select(
-        *[new_text.alias(c) if c == text_col else F.col(f"old.`{c}`") for c in columns],
-        F.coalesce(F.size(all_lines), F.lit(0)).cast("bigint").alias("n_lines"),
-        n_removed.cast("bigint").alias("n_removed"),
+        *[
+            F.when(changed, F.rtrim(F.col("_left.text"), F.lit(WHITE_SPACE))).otherwise(text).alias(c)
+            if c == text_col
+            else F.col(f"`{c}`")
+            for c in columns
+        ],
+        F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce("_left.removed", F.lit(0)).cast("bigint").alias("n_removed"),
     )
 
 
-def _word_count(line: Column) -> Column:
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return spaces + 1
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(text, r"\s+"), lambda word: F.hash(word))
+
 
+def _blocks(documents: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """Word hashes of all texts long enough to share a passage, in blocks.
 
-def _line_hashes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document its non-blank lines: place in the text, hash and number of words."""
-    lines = F.transform(
-        F.split(F.col(f"`{text_col}`"), "\n", -1),
-        lambda line, place: F.struct(place.alias("place"), F.trim(line).alias("line")),
+    A block owns ``BLOCK_WORDS`` words and also holds up to ``min_words`` on either side;
+    ``start`` is the place of its first hash in the text.
+    """
+    texts = documents.select(
+        F.col(f"`{id_col}`").alias("id"),
+        F.xxhash64(F.col(f"`{text_col}`")).alias("text_key"),
+        _word_hashes(F.col(f"`{text_col}`")).alias("all_words"),
+    ).where(F.size("all_words") >= min_words)
+
+    def block(number: Column) -> Column:
+        start = F.greatest(number * BLOCK_WORDS - min_words, F.lit(0))
+        last = F.least((number + 1) * BLOCK_WORDS + min_words, F.size("all_words")) - 1
+        words = F.transform(F.sequence(start, last), lambda place: F.get("all_words", place))
+        return F.struct(number.alias("block"), start.alias("start"), words.alias("words"))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size("all_words") - 1) / BLOCK_WORDS).cast("int"))
+    return texts.select("id", "text_key", F.explode(F.transform(numbers, block)).alias("_")).select(
+        "id", "text_key", "_.*"
     )
-    return (
-        documents.select(
-            F.col(f"`{id_col}`").alias("id"),
-            F.xxhash64(F.col(f"`{text_col}`")).alias("text_key"),
-            F.transform(
-                F.filter(lines, lambda x: x["line"] != ""),
-                lambda x: F.struct(
-                    x["place"].alias("place"),
-                    F.xxhash64(x["line"]).alias("hash"),
-                    _word_count(x["line"]).alias("words"),
+
+
+def _steps(width: int, step: int) -> list[int]:
+    """Offsets at which stretches of length ``step`` cover ``width`` places."""
+    return [*range(0, width - step, step), width - step]
+
+
+def _over(values: Column, offsets: list[int], combine: Callable[..., Column]) -> Column:
+    """Combine each element with those at the given offsets from it."""
+    return F.transform(values, lambda _, k: combine(*[F.get(values, k + step) for step in offsets]))
+
+
+def _fingerprints(words: Column, min_words: int) -> Column:
+    """Winnow a block: ``(offset, gram, ahead)`` of each fingerprint.
+
+    ``gram`` is the hash of ``GRAM`` words from there on, ``ahead`` that of ``min_words``
+    words, null where the text ends before.
+    """
+    width = min_words - GRAM + 1
+    ahead = _steps(min_words, GRAM)
+
+    def all_or_null(*hashes: Column) -> Column:
+        return F.when(hashes[-1].isNotNull(), F.xxhash64(*hashes))
+
+    def select(grams: Column, largest: Column) -> Column:
+        def chosen(gram: Column, k: Column) -> Column:
+            # A gram is the minimum of some window if no window around it has a larger one.
+            is_minimum = gram == F.greatest(*[F.get(largest, k - step) for step in _steps(width, 4)])
+            following = F.hash(*[F.get(grams, k + step) for step in ahead])
+            following = F.when(F.get(grams, k + ahead[-1]).isNotNull(), following)
+            return F.when(is_minimum, F.struct(k.alias("offset"), gram.alias("gram"), following.alias("ahead")))
+
+        return F.filter(F.transform(grams, chosen), lambda found: found.isNotNull())
+
+    def minima(grams: Column) -> Column:
+        def window(least: Column) -> Column:
+            return F.transform(
+                grams,
+                lambda _, k: F.when(
+                    F.get(grams, k + width - 1).isNotNull(),
+                    F.least(*[F.get(least, k + step) for step in _steps(width, 4)]),
+                ),
+            )
+
+        return let(
+            _over(grams, [0, 1, 2, 3], F.least),
+            lambda least: let(
+                window(least),
+                lambda smallest: let(
+                    _over(smallest, [0, -1, -2, -3], F.greatest), lambda largest: select(grams, largest)
                 ),
-            ).alias("lines"),
+            ),
         )
-        .where(F.size("lines") > 0)
-        .dropDuplicates(["id", "text_key"])
+
+    return let(
+        _over(words, [0, 1, 2, 3], all_or_null),
+        lambda fours: let(_over(fours, _steps(GRAM, 4), all_or_null), minima),
     )
 
 
-def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """One row per window: its fingerprint line ``at`` and the hash of the window."""
-    each = lines.select("id", "text_key", F.posexplode("lines").alias("at", "line"))
-    in_order = Window.partitionBy("id", "text_key").orderBy("at")
-    each = each.select(
-        "id", "text_key", "at", "line.hash", "line.words",
-        (F.sum("line.words").over(in_order) - F.col("line.words")).alias("words_before"),
-    )
-    # The lines that begin before ``min_words`` words have passed.
-    window = (
-        Window.partitionBy("id", "text_key").orderBy("words_before").rangeBetween(0, min_words - 1)
-    )
-    return (
-        each.select(
-            "id", "text_key",
-            F.min(F.struct("hash", "at")).over(window).alias("anchor"),
-            F.xxhash64(F.collect_list("hash").over(window)).alias("window_hash"),
-            F.sum("words").over(window).alias("window_words"),
-        )
-        .where(F.col("window_words") >= min_words)
-        .select("id", "text_key", F.col("anchor.at").alias("at"), "window_hash")
-    )
+def _runs(documents: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """Runs of words that also stand at an earlier place, not yet extended.
 
+    ``first`` and ``end`` (exclusive) are places in the later text; ``before`` and
+    ``after`` hold the hashes of the words around the origin, the nearest first.
+    """
+    blocks = _blocks(documents, id_col, text_col, min_words)
+    prints = blocks.select(
+        "id", "text_key", "block", "start", F.explode(_fingerprints(F.col("words"), min_words)).alias("_")
+    ).select("id", "text_key", "block", (F.col("start") + F.col("_.offset")).alias("at"), "_.gram", "_.ahead")
+    owned = F.floor(F.col("at") / BLOCK_WORDS) == F.col("block")
+    prints = stage(prints.where(owned).drop("block"), "passage-fingerprints")
 
-def _later_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """Runs of lines that repeat earlier ones: ``(id, text_key, first, last)`` places."""
-    prints = _fingerprints(lines, min_words)
-    place = F.struct("id", "text_key", "at")
-    earliest = cut_lineage(
-        prints.groupBy("window_hash")
-        .agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("seen"))
+    origins = (
+        prints.groupBy("gram")
+        .agg(F.min(F.struct("id", "text_key", "at", "ahead")).alias("origin"), F.count(F.lit(1)).alias("seen"))
         .where("seen > 1")
-        .select("window_hash", "origin")
+        .select("gram", "origin")
     )
+    place, origin = F.struct("id", "text_key", "at"), F.struct("origin.id", "origin.text_key", "origin.at")
     matches = (
-        prints.join(earliest, "window_hash")
-        .where(~place.eqNullSafe(F.col("origin")))
-        .select("id", "text_key", "at", "origin", (F.col("at") - F.col("origin.at")).alias("shift"))
+        prints.join(origins, "gram")
+        .where(~place.eqNullSafe(origin))
+        .select(
+            "id", "text_key", "at",
+            F.col("origin.id").alias("origin_id"),
+            F.col("origin.text_key").alias("origin_key"),
+            (F.col("at") - F.col("origin.at")).alias("shift"),
+            F.coalesce(F.col("ahead") == F.col("origin.ahead"), F.lit(False)).alias("goes_on"),
+        )
         .distinct()
     )
-    # Neighbouring matches with the same shift belong to one run; its first one will do.
-    along = Window.partitionBy("id", "text_key", "origin.id", "origin.text_key", "shift").orderBy("at")
-    begins = matches.withColumn("previous", F.lag("at").over(along)).where(
-        "previous is null or previous < at - 1"
-    )
-    here = lines.alias("here")
-    there = lines.alias("there")
-    both = (
-        begins.alias("match")
-        .join(
-            here,
-            F.col("match.id").eqNullSafe(F.col("here.id"))
-            & (F.col("match.text_key") == F.col("here.text_key")),
+    pair = ["id", "text_key", "origin_id", "origin_key", "shift"]
+    along = Window.partitionBy(*pair).orderBy("at")
+    known_until = F.lag("at").over(along) + F.when(F.lag("goes_on").over(along), min_words).otherwise(GRAM)
+    runs = (
+        matches.withColumn("begins", F.coalesce(F.col("at") > known_until, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("begins").over(along))
+        .groupBy(*pair, "run")
+        .agg(
+            F.min("at").alias("first"),
+            F.max(F.col("at") + F.when(F.col("goes_on"), min_words).otherwise(GRAM)).alias("end"),
         )
-        .join(
+    )
+    # The word next to each end of the origin, and the direction to read on from there.
+    sides = F.array(
+        F.struct((F.col("first") - F.col("shift")).alias("inner"), F.lit(-1).alias("way")),
+        F.struct((F.col("end") - F.col("shift") - 1).alias("inner"), F.lit(1).alias("way")),
+    )
+    ends = runs.select("*", F.explode(sides).alias("_")).select(*pair, "first", "end", "_.*")
+    ends = ends.withColumn("block", F.floor(F.col("inner") / BLOCK_WORDS).cast("int"))
+    there = blocks.dropDuplicates(["id", "text_key", "block"]).alias("there")
+    around = F.transform(
+        F.sequence(F.lit(1), F.lit(min_words)),
+        lambda k: F.get("there.words", F.col("inner") - F.col("there.start") + F.col("way") * k),
+    )
+    return (
+        ends.join(
             there,
-            F.col("match.origin.id").eqNullSafe(F.col("there.id"))
-            & (F.col("match.origin.text_key") == F.col("there.text_key")),
+            F.col("origin_id").eqNullSafe(F.col("there.id"))
+            & (F.col("origin_key") == F.col("there.text_key"))
+            & (ends["block"] == F.col("there.block")),
         )
-        .select(
-            "match.id", "match.text_key", "match.at",
-            F.col("match.origin.at").alias("origin_at"),
-            F.col("here.lines").alias("here"), F.col("there.lines").alias("there"),
+        .select(*[ends[c] for c in (*pair, "first", "end", "way")], around.alias("around"))
+        .groupBy(*pair, "first", "end")
+        .agg(
+            F.max(F.when(F.col("way") == -1, F.col("around"))).alias("before"),
+            F.max(F.when(F.col("way") == 1, F.col("around"))).alias("after"),
         )
     )
-    after = _equal_length(F.expr("slice(here, at + 1, size(here))"), F.expr("slice(there, origin_at + 1, size(there))"))
-    before = _equal_length(F.expr("reverse(slice(here, 1, at))"), F.expr("reverse(slice(there, 1, origin_at))"))
-    return both.select("id", "text_key", "at", "here", after.alias("after"), before.alias("before")).select(
-        "id",
-        "text_key",
-        F.expr("here[at - before].place").alias("first"),
-        F.expr("here[at + after - 1].place").alias("last"),
+
+
+def _without(text: Column, runs: Column, min_words: int) -> Column:
+    """Extend runs word by word, and delete the long ones: ``(text, removed)``."""
+
+    def extended(words: Column) -> Column:
+        def reach(around: Column, inner: Column, way: int) -> Column:
+            differs = F.transform(
+                around, lambda word, k: ~F.coalesce(F.get(words, inner + way * (k + 1)) == word, F.lit(False))
+            )
+            return F.coalesce(F.nullif(F.array_position(differs, True), F.lit(0)) - 1, F.lit(min_words)).cast("int")
+
+        return F.transform(
+            runs,
+            lambda run: F.struct(
+                (run["first"] - reach(run["before"], run["first"], -1)).alias("first"),
+                (run["end"] + reach(run["after"], run["end"] - 1, 1)).alias("end"),
+            ),
+        )
+
+    long = F.array_sort(
+        F.filter(let(_word_hashes(text), extended), lambda run: run["end"] - run["first"] >= min_words)
     )
 
+    def kept(tokens: Column, deleted: Column) -> Column:
+        def piece(k: Column) -> Column:
+            begin = F.coalesce(F.array_max(F.slice(deleted, 1, k)["end"]), F.lit(0))
+            until = F.coalesce(F.get(deleted, k)["first"], F.size(tokens))
+            return F.slice(tokens, begin + 1, F.greatest(until - begin, F.lit(0)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(deleted)), piece))
 
-def _equal_length(left: Column, right: Column) -> Column:
-    """How many lines two arrays have in common from their starts."""
-    differs = F.zip_with(
-        left, right, lambda a, b: F.coalesce(a["hash"] != b["hash"], F.lit(True))
+    # Each word with the white space behind it, so that joining them restores the text.
+    return let(
+        F.split(text, r"(?<=\s)(?=\S)"),
+        lambda tokens: let(
+            let(long, lambda deleted: kept(tokens, deleted)),
+            lambda left: F.struct(
+                F.array_join(left, "").alias("text"), (F.size(tokens) - F.size(left)).alias("removed")
+            ),
+        ),
     )
-    first = F.array_position(differs, True)
-    return F.when(first == 0, F.size(left)).otherwise(first - 1).cast("int")

@@ -111,10 +111,11 @@ def test_later_passages_are_deleted_and_first_ones_stay(documents):
     found = _rows(drop_repeated_runs(documents))
     texts = {7 * k + 3: t for k, t in enumerate(_texts())}
     assert set(found) == set(texts)
-    assert found[80].text == "other words" and found[80].n_removed == 1
-    assert found[17].text == ""  # a copy of the first document
-    assert found[108].text.startswith("same line again")
-    changed = {80, 17, 108}
+    assert found[80].text == "other words" and found[80].n_removed == 60
+    assert found[17].text == found[101].text == ""  # a copy of the first document, and its start
+    assert found[10].text == "changed"
+    assert found[108].text == "same line again"
+    changed = {80, 17, 108, 101, 10}
     assert {i for i in texts if found[i].text != texts[i]} == changed
     assert found[3].doc == "extra" and found[3].n_lines == 1
 
@@ -127,6 +128,37 @@ def test_passage_of_several_lines_is_extended_both_ways(spark):
     assert found[2].text == "own\nend"
 
 
+def _without_later_passages(texts, size=50):
+    """Brute force: delete every word of a window that stands at an earlier place."""
+    seen, left = set(), {}
+    for i in sorted(texts):
+        words = texts[i].split()
+        repeated = set()
+        for k in range(len(words) - size + 1):
+            window = tuple(words[k : k + size])
+            if window in seen:
+                repeated.update(range(k, k + size))
+            seen.add(window)
+        left[i] = [w for k, w in enumerate(words) if k not in repeated]
+    return left
+
+
+def test_passages_inside_lines_equal_brute_force(spark):
+    choose = random.Random(9)
+    passages = [_words(300 + k, size) for k, size in enumerate((39, 50, 51, 75, 300, 1500))]
+    texts = {}
+    for i in range(60):
+        words = _words(400 + i, choose.choice((0, 3, 40, 1100)))
+        for passage in choose.sample(passages, 2):
+            begin = choose.randrange(0, 2) * choose.randrange(0, max(1, len(passage) - 49))
+            words += passage[begin:] + _words(500 + i, choose.choice((0, 1, 30)))
+        texts[i] = "".join(w + choose.choice((" ", " ", " ", "\n", "  ")) for w in words)
+    found = _rows(drop_repeated_runs(spark.createDataFrame([*texts.items()], "doc_id int, text string")))
+    expected = _without_later_passages(texts)
+    assert {i: r.text.split() for i, r in found.items()} == expected
+    assert all(r.n_removed == len(texts[i].split()) - len(expected[i]) for i, r in found.items())
+
+
 def test_token_counts_equal_the_library(documents, tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
     found = _rows(token_counts.count_tokens(documents, read_tokenizer(tokenizer_file), 100))
