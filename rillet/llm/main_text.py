@@ -124,8 +124,12 @@ def label_blocks(model: BlockModel, blocks: list[Block]) -> list[bool]:
 
 
 def fit_on_layouts(pages: DataFrame, html_col: str = "html", seed: int = 3) -> BlockModel:
-    """Train on example layouts filled with the texts of at most ``SAMPLE_PAGES`` pages."""
-    sample = pages.select(html_col).where(F.length(html_col) < 100_000).limit(SAMPLE_PAGES)
+    """Train on example layouts filled with the texts of at most ``SAMPLE_PAGES`` pages.
+
+    The pages are those with the smallest hashes, so equal tables give equal models.
+    """
+    short = pages.select(html_col).where(F.length(html_col) < 100_000)
+    sample = short.orderBy(F.xxhash64(html_col), html_col).limit(SAMPLE_PAGES)
     texts = [b.text for row in sample.collect() for b in page_blocks(row[0])] or ["text"]
     choose = random.Random(seed)
     examples = [page_blocks(example_page(texts, choose)) for _ in range(EXAMPLE_PAGES)]
@@ -143,7 +147,7 @@ def extract_main_text(
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks
     follow one another with a space between. A null page, or one without main text, has
-    an empty text.
+    an empty text. The time grows with the length of a page, however deep its elements nest.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

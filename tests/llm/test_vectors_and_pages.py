@@ -63,3 +63,17 @@ def test_main_text_of_unseen_pages(spark):
     new = [page_blocks(example_page(texts, choose)) for _ in range(100)]
     pairs = [(b.marked, m) for page in new for b, m in zip(page, main_text.label_blocks(model, page))]
     assert np.mean([a == b for a, b in pairs]) > 0.97
+
+
+def test_blocks_of_deep_pages_and_formulas():
+    formula = "<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, so</p>"
+    assert [b.text for b in page_blocks(formula)] == ["where x=2, so"]
+    # Time that grew with the square of the depth would make this run for many minutes.
+    deep = page_blocks("<div class='note'>x</p>" * 100_000 + "<script>no")
+    assert len(deep) == 100_000
+    assert deep[-1].tags == {"div"} and deep[-1].names == {"note"}
+
+
+def test_main_text_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id int, url string, html string")
+    assert main_text.extract_main_text(pages, main_text.fit_on_layouts(pages)).count() == 0
