@@ -26,8 +26,10 @@ from rillet.llm.fingerprints import let
 from rillet.session import stage
 
 MIN_WORDS = 50
-GRAM = 40
+GRAM = 26
+STRETCH = 5
 BLOCK_WORDS = 1024
+OFFSET_BITS = 12
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -50,8 +52,8 @@ def drop_repeated_runs(
     A fingerprint is compared with its earliest occurrence only. A passage is missed where
     an earlier text shares ``GRAM`` words or more of it, but less than ``min_words``.
     """
-    if not GRAM + 3 <= min_words <= BLOCK_WORDS:
-        raise ValueError(f"min_words must be from {GRAM + 3} to {BLOCK_WORDS}")
+    if not GRAM + STRETCH <= min_words <= BLOCK_WORDS:
+        raise ValueError(f"min_words must be from {GRAM + STRETCH} to {BLOCK_WORDS}")
     found = _runs(documents, id_col, text_col, min_words).groupBy("id", "text_key")
     found = found.agg(F.collect_list(F.struct("first", "end", "before", "after")).alias("runs"))
 
@@ -80,7 +82,8 @@ def drop_repeated_runs(
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, r"\s+"), lambda word: F.hash(word))
+    """A hash per word, of two bytes only: whole runs are compared by ``GRAM`` words at once."""
+    return F.transform(F.split(text, r"\s+"), lambda word: (F.hash(word).bitwiseAND(0xFFFF) - (1 << 15)).cast("smallint"))
 
 
 def _blocks(documents: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -107,62 +110,40 @@ def _blocks(documents: DataFrame, id_col: str, text_col: str, min_words: int) ->
     )
 
 
-def _steps(width: int, step: int) -> list[int]:
-    """Offsets at which stretches of length ``step`` cover ``width`` places."""
-    return [*range(0, width - step, step), width - step]
+def _over(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """Combine each element with the ``width - 1`` after it; null where they end before.
 
+    Stretches of ``STRETCH`` elements are combined first, then as many of them as it takes.
+    """
 
-def _over(values: Column, offsets: list[int], combine: Callable[..., Column]) -> Column:
-    """Combine each element with those at the given offsets from it."""
-    return F.transform(values, lambda _, k: combine(*[F.get(values, k + step) for step in offsets]))
+    def each(array: Column, offsets: list[int]) -> Column:
+        def combined(_: Column, k: Column) -> Column:
+            others = [F.get(array, k + step) for step in offsets]
+            return F.when(others[-1].isNotNull(), combine(*others))
 
+        return F.transform(array, combined)
 
-def _fingerprints(words: Column, min_words: int) -> Column:
-    """Winnow a block: ``(offset, gram, ahead)`` of each fingerprint.
+    offsets = [*range(0, width - STRETCH, STRETCH), width - STRETCH]
+    return let(
+        values,
+        lambda array: let(
+            each(array, list(range(STRETCH))), lambda stretches: each(stretches, offsets)
+        ),
+    )
 
-    ``gram`` is the hash of ``GRAM`` words from there on, ``ahead`` that of ``min_words``
-    words, null where the text ends before.
-    """
-    width = min_words - GRAM + 1
-    ahead = _steps(min_words, GRAM)
-
-    def all_or_null(*hashes: Column) -> Column:
-        return F.when(hashes[-1].isNotNull(), F.xxhash64(*hashes))
-
-    def select(grams: Column, largest: Column) -> Column:
-        def chosen(gram: Column, k: Column) -> Column:
-            # A gram is the minimum of some window if no window around it has a larger one.
-            is_minimum = gram == F.greatest(*[F.get(largest, k - step) for step in _steps(width, 4)])
-            following = F.hash(*[F.get(grams, k + step) for step in ahead])
-            following = F.when(F.get(grams, k + ahead[-1]).isNotNull(), following)
-            return F.when(is_minimum, F.struct(k.alias("offset"), gram.alias("gram"), following.alias("ahead")))
-
-        return F.filter(F.transform(grams, chosen), lambda found: found.isNotNull())
-
-    def minima(grams: Column) -> Column:
-        def window(least: Column) -> Column:
-            return F.transform(
-                grams,
-                lambda _, k: F.when(
-                    F.get(grams, k + width - 1).isNotNull(),
-                    F.least(*[F.get(least, k + step) for step in _steps(width, 4)]),
-                ),
-            )
 
-        return let(
-            _over(grams, [0, 1, 2, 3], F.least),
-            lambda least: let(
-                window(least),
-                lambda smallest: let(
-                    _over(smallest, [0, -1, -2, -3], F.greatest), lambda largest: select(grams, largest)
-                ),
-            ),
-        )
+def _fingerprints(words: Column, min_words: int) -> Column:
+    """Winnow a block: the smallest hashes of all windows, each with its offset.
 
-    return let(
-        _over(words, [0, 1, 2, 3], all_or_null),
-        lambda fours: let(_over(fours, _steps(GRAM, 4), all_or_null), minima),
+    A number holds the hash of ``GRAM`` words and, in its last ``OFFSET_BITS``, the offset
+    of the first of them.
+    """
+    grams = F.transform(
+        _over(words, GRAM, F.xxhash64),
+        lambda gram, k: F.shiftleft(F.shiftright(gram, OFFSET_BITS), OFFSET_BITS).bitwiseOR(k.cast("bigint")),
     )
+    smallest = _over(grams, min_words - GRAM + 1, F.least)
+    return F.array_distinct(F.filter(smallest, lambda gram: gram.isNotNull()))
 
 
 def _runs(documents: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -174,40 +155,37 @@ def _runs(documents: DataFrame, id_col: str, text_col: str, min_words: int) -> D
     blocks = _blocks(documents, id_col, text_col, min_words)
     prints = blocks.select(
         "id", "text_key", "block", "start", F.explode(_fingerprints(F.col("words"), min_words)).alias("_")
-    ).select("id", "text_key", "block", (F.col("start") + F.col("_.offset")).alias("at"), "_.gram", "_.ahead")
+    ).select(
+        "id",
+        "text_key",
+        "block",
+        (F.col("start") + F.col("_").bitwiseAND((1 << OFFSET_BITS) - 1).cast("int")).alias("at"),
+        F.shiftright("_", OFFSET_BITS).alias("gram"),
+    )
     owned = F.floor(F.col("at") / BLOCK_WORDS) == F.col("block")
     prints = stage(prints.where(owned).drop("block"), "passage-fingerprints")
 
-    origins = (
-        prints.groupBy("gram")
-        .agg(F.min(F.struct("id", "text_key", "at", "ahead")).alias("origin"), F.count(F.lit(1)).alias("seen"))
-        .where("seen > 1")
-        .select("gram", "origin")
-    )
-    place, origin = F.struct("id", "text_key", "at"), F.struct("origin.id", "origin.text_key", "origin.at")
+    place = F.struct("id", "text_key", "at")
+    origins = prints.groupBy("gram").agg(F.min(place).alias("origin"))
     matches = (
         prints.join(origins, "gram")
-        .where(~place.eqNullSafe(origin))
+        .where(~place.eqNullSafe(F.col("origin")))
         .select(
             "id", "text_key", "at",
             F.col("origin.id").alias("origin_id"),
             F.col("origin.text_key").alias("origin_key"),
             (F.col("at") - F.col("origin.at")).alias("shift"),
-            F.coalesce(F.col("ahead") == F.col("origin.ahead"), F.lit(False)).alias("goes_on"),
         )
         .distinct()
     )
     pair = ["id", "text_key", "origin_id", "origin_key", "shift"]
     along = Window.partitionBy(*pair).orderBy("at")
-    known_until = F.lag("at").over(along) + F.when(F.lag("goes_on").over(along), min_words).otherwise(GRAM)
+    begins = F.coalesce(F.col("at") > F.lag("at").over(along) + GRAM, F.lit(True))
     runs = (
-        matches.withColumn("begins", F.coalesce(F.col("at") > known_until, F.lit(True)).cast("int"))
+        matches.withColumn("begins", begins.cast("int"))
         .withColumn("run", F.sum("begins").over(along))
         .groupBy(*pair, "run")
-        .agg(
-            F.min("at").alias("first"),
-            F.max(F.col("at") + F.when(F.col("goes_on"), min_words).otherwise(GRAM)).alias("end"),
-        )
+        .agg(F.min("at").alias("first"), (F.max("at") + GRAM).alias("end"))
     )
     # The word next to each end of the origin, and the direction to read on from there.
     sides = F.array(

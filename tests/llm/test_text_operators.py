@@ -145,7 +145,7 @@ def _without_later_passages(texts, size=50):
 
 def test_passages_inside_lines_equal_brute_force(spark):
     choose = random.Random(9)
-    passages = [_words(300 + k, size) for k, size in enumerate((39, 50, 51, 75, 300, 1500))]
+    passages = [_words(300 + k, size) for k, size in enumerate((25, 50, 51, 75, 300, 1500))]
     texts = {}
     for i in range(60):
         words = _words(400 + i, choose.choice((0, 3, 40, 1100)))
