@@ -1,12 +1,14 @@
 """SentencePiece BPE encoding by suffix array, and decoding.
 
 Pieces never reach across the start of a word, so distinct words are encoded once and
-remembered. The new words of a batch are concatenated and their suffixes sorted; a binary
+remembered. New words are cut further wherever no piece holds the two characters side by
+side, as between most letters and marks, since nothing merges there; words share many of
+these parts. The new parts of a batch are concatenated and their suffixes sorted; a binary
 search finds the range of suffixes that begin with each piece of the vocabulary. Every
-occurrence is an edge of a word's lattice. Edges are sorted by position and relaxed from
+occurrence is an edge of a part's lattice. Edges are sorted by position and relaxed from
 left to right: an edge extends the encoding that ends where it starts when merging would
 keep the last piece and the new one apart. Exactly one edge into each position does, and
-the encoding at a word's end is the one that merging the best pair first would give.
+the encoding at a part's end is the one that merging the best pair first would give.
 
 Characters outside the vocabulary become byte pieces. The model must be a BPE model with
 byte pieces and without text normalisation.
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,7 +124,7 @@ def stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 class PieceEncoder(dict):
-    """Ids of words as little-endian 32-bit values; :meth:`encode` learns new words."""
+    """Ids of words and their parts as little-endian 32-bit values, learned as they come."""
 
     def __init__(self, model: PieceModel):
         super().__init__()
@@ -136,34 +139,52 @@ class PieceEncoder(dict):
         padded = np.zeros((len(used), WIDEST), dtype=np.uint16)
         for row, i in enumerate(used):
             padded[row, : self.lengths[row]] = self.code[[ord(c) for c in model.pieces[i]]]
-        # Marks that no piece joins to a letter before them are encoded by themselves.
-        joined = {b for p in model.pieces for a, b in zip(p, p[1:]) if a.isalpha()}
-        self.marks = {c: model.pieces.index(c) for c in ",.;:!?" if c in letters and c not in joined}
+        self.code[ord(" ")] = self.code[ord(SPACE)]
+        # Neighbouring characters that some piece holds side by side.
+        self.joined = np.unique(_pairs(padded)[padded[:, 1:] > 0])
         self.first_keys = _pack(padded)
         padded[np.arange(WIDEST) >= self.lengths[:, None]] = 0xFFFF
         self.last_keys = _pack(padded)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null is empty."""
-        split = [split_words(text) if text else [] for text in texts]
-        new = {word for text in split for word in text if word not in self}
+        split = split_words(texts)
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-            new = {word for text in split for word in text}
-        marked = {word for word in new if word[-1] in self.marks and word[-2:-1].isalpha()}
-        new = (new - marked) | {word[:-1] for word in marked if word[:-1] not in self}
+            new = words
         if new:
-            self._learn(sorted(new))
-        for word in marked:
-            self[word] = self[word[:-1]] + struct.pack("<I", self.marks[word[-1]])
-        return [b"".join(map(self.__getitem__, text)) for text in split]
+            parts = self._cut(new)
+            unknown = {part for own in parts for part in own if part not in self}
+            if unknown:
+                self._learn(list(unknown))
+            for word, own in zip(new, parts):
+                if len(own) != 1:
+                    self[word] = b"".join(map(self.__getitem__, own))
+        ids = _lists(list(map(self.__getitem__, words))).take(found.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _cut(self, words: list[str]) -> list[list[str]]:
+        """The parts of each word; no piece reaches from one part into the next."""
+        text = "".join(words)
+        pairs = _pairs(self.code[_points(text)])
+        at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+        apart = np.concatenate(([True], self.joined[at] != pairs, [True]))
+        ends = np.cumsum([len(word) for word in words])
+        apart[ends] = True
+        cuts = np.flatnonzero(apart)
+        last = np.searchsorted(cuts, ends).tolist()
+        cuts = cuts.tolist()
+        parts = [text[start:end] for start, end in zip(cuts, cuts[1:])]
+        return [parts[first:stop] for first, stop in zip([0, *last], last)]
 
     def _learn(self, new: list[str]) -> None:
         text = "\0".join(new) + "\0"
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         sizes = np.array([len(word) for word in new])
         begins = np.cumsum(sizes + 1) - sizes - 1
-        codes = self.code[points]
+        codes = self.code[_points(text)]
         codes[begins + sizes] = 0
         start, end, piece = self._edges(codes)
         # Every character is an edge of its own, known or not.
@@ -188,25 +209,38 @@ class PieceEncoder(dict):
             good = stay_apart(self.model, before, piece[here])
             last[end[here][good]] = piece[here][good]
             came[end[here][good]] = start[here][good]
-        self._collect(new, begins, sizes, last.tolist(), came.tolist())
+        self._collect(new, begins, sizes, last, came)
 
     def _collect(self, new, begins, sizes, last, came) -> None:
-        for word, begin, size in zip(new, begins.tolist(), sizes.tolist()):
-            ids, at = [], begin + size
-            while at > begin:
-                if last[at] >= 0:
-                    ids.append(last[at])
-                else:
-                    raw = word[came[at] - begin].encode("utf-8", "replace")
-                    ids.extend(self.model.byte_ids[b] for b in reversed(raw))
-                at = came[at]
-            self[word] = struct.pack(f"<{len(ids)}I", *reversed(ids))
+        """Walk back from the end of every part at once and keep the pieces met."""
+        met = np.zeros(len(last), dtype=bool)
+        at, begin = begins + sizes, begins
+        while len(at):
+            met[at] = True
+            at = came[at]
+            inside = at > begin
+            at, begin = at[inside], begin[inside]
+        places = np.flatnonzero(met)
+        pieces = last[places]
+        ids = pieces.astype("<u4").tobytes()
+        stops = np.searchsorted(places, begins + sizes, side="right") * 4
+        for part, first, stop in zip(new, [0, *stops.tolist()], stops.tolist()):
+            self[part] = ids[first:stop]
+        # Characters without a piece are written as their bytes.
+        unknown = np.flatnonzero(pieces < 0)
+        for k in np.unique(np.searchsorted(stops, unknown * 4, side="right")).tolist():
+            first = stops[k - 1] // 4 if k else 0
+            raw = []
+            for place, piece in zip(places[first : stops[k] // 4], pieces[first : stops[k] // 4]):
+                letter = new[k][place - 1 - begins[k]].encode("utf-8", "replace")
+                raw += [piece] if piece >= 0 else [self.model.byte_ids[b] for b in letter]
+            self[new[k]] = struct.pack(f"<{len(raw)}I", *raw)
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every occurrence of every piece, from the sorted suffixes of the text."""
         padded = np.concatenate((codes, np.zeros(WIDEST, dtype=np.uint16)))
         keys = _pack(np.lib.stride_tricks.sliding_window_view(padded, WIDEST)[: len(codes)])
-        suffixes = np.lexsort(keys[::-1])
+        suffixes = _sort_suffixes(keys[0])
         keys = [k[suffixes] for k in keys]
         low = _search(keys, self.first_keys, after_equal=False)
         high = _search(keys, self.last_keys, after_equal=True)
@@ -216,18 +250,29 @@ class PieceEncoder(dict):
         return start, start + np.repeat(self.lengths, count), np.repeat(self.piece_ids, count)
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text, with a space before it, in front of each run of spaces."""
-    words, spaces = [], SPACE
-    for part in text.replace(SPACE, " ").split(" "):
-        if part:
-            words.append(spaces + part)
-            spaces = SPACE
-        else:
-            spaces += SPACE
-    if len(spaces) > 1:
-        words.append(spaces[1:])
-    return words
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text, with a space before it, in front of each run of spaces."""
+    plain = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+    spaced = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(" ", plain, ""))
+    # The sign for a space is free now, so it can mark the cuts.
+    marked = pc.replace_substring(pc.replace_substring(spaced, " ", SPACE + " "), " " + SPACE, " ")
+    return pc.split_pattern(marked, SPACE)
+
+
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Little-endian 32-bit values as lists."""
+    ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), dtype="<i4"))
+
+
+def _points(text: str) -> np.ndarray:
+    """The code points of a text."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Each two neighbouring 16-bit codes as one number."""
+    return codes[..., :-1].astype(np.uint32) << np.uint32(16) | codes[..., 1:]
 
 
 def _pack(rows: np.ndarray) -> list[np.ndarray]:
@@ -241,6 +286,19 @@ def _pack(rows: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
+def _sort_suffixes(key: np.ndarray) -> np.ndarray:
+    """Order suffixes by their first sixteen codes, given keys of the first four.
+
+    Ranks by four codes, joined with those four places on, sort by eight, and so again.
+    """
+    for known in (4, 8):
+        order = np.argsort(key)
+        ranks = np.zeros(len(key) + known, dtype=np.int64)
+        ranks[order[1:]] = np.cumsum(np.diff(key[order]) != 0)
+        key = ranks[:-known] << 32 | ranks[known:]
+    return np.argsort(key)
+
+
 def _search(keys: list[np.ndarray], wanted: list[np.ndarray], after_equal: bool) -> np.ndarray:
     """Binary search of all wanted keys at once among the sorted suffixes."""
     low = np.zeros(len(wanted[0]), dtype=np.int64)
@@ -281,13 +339,8 @@ def encode_documents(
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                packed = encoder.encode(part["text"].to_pylist())
-                ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(packed), dtype="<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)],
-                    ["doc_id", "ids"],
-                )
+                ids = encoder.encode(part["text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     texts = documents.select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -234,6 +235,18 @@ def test_pieces_equal_the_library_and_decode(documents):
         assert texts[7 * k + 3].text == (text or "")
 
 
+def test_words_share_the_parts_that_no_piece_joins():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    encoder = piece_encoding.PieceEncoder(piece_encoding.read_pieces(path))
+    texts = ["river.\nBank river,sea", "  river;\0 ▁▁sea ", None, "", " ", "河流river😀"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(t or "") for t in texts]
+    learned, learn = [], encoder._learn
+    encoder._learn = lambda parts: (learned.extend(parts), learn(parts))
+    encoder.encode(pa.array(["river.\nsea river,Bank river;harbour"]))
+    assert learned == ["harbour"]
+
+
 def test_language_of_held_out_texts(spark):
     endings = {"aa": "ka lo mi", "bb": "szt grz prz", "cc": "øy ærd åsk"}
     choose = random.Random(4)
