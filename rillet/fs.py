@@ -83,3 +83,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def move_own(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder this process created itself to the new path ``target``."""
+    fs, p = _fs_and_path(spark, path)
+    _, to = _fs_and_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"cannot move {path} to {target}")
