@@ -7,6 +7,9 @@ counts however late it arrives, and the cost of a batch follows the months it to
 
 A pane also keeps its sums from before its latest batch. A batch given twice, as after a
 restart, is therefore added to what was there before it, and counts once.
+
+A batch may touch as many panes and windows as whole months hold, so they are joined by
+shuffling both sides; no side is gathered and sent to every task.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ def _add_sums(store: TableStore, group: WindowGroup, sums: DataFrame, batch: str
     months = [r.yyyy_mm for r in sums.select("yyyy_mm").distinct().collect()]
     held = store.read(group.pane_table).where(F.col("yyyy_mm").isin(months))
     joined = sums.alias("new").join(
-        held.alias("old"), null_safe_match("new", "old", ["zip", "pane"]), "left"
+        held.alias("old").hint("merge"), null_safe_match("new", "old", ["zip", "pane"]), "left"
     )
     repeated = F.col("old.batch") == batch
     before = {
@@ -117,7 +120,9 @@ def _touched_windows(store: TableStore, group: WindowGroup, sums: DataFrame) ->
         .distinct()
     )
     return windows.alias("all").join(
-        touched.alias("touched"), null_safe_match("all", "touched", ["zip", "window_end"]), "left_semi"
+        touched.alias("touched").hint("merge"),
+        null_safe_match("all", "touched", ["zip", "window_end"]),
+        "left_semi",
     )
 
 

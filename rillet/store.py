@@ -37,6 +37,8 @@ from rillet.session import scratch_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE = "write"
+# Up to this many rows, a merge's input may be sent to every task.
+FEW_ROWS = 100_000
 
 
 class DuplicateKeyError(ValueError):
@@ -99,6 +101,16 @@ def null_safe_match(left: str, right: str, keys: list[str]):
     return reduce(lambda a, b: a & b, conds)
 
 
+def rows_without_match(old: DataFrame, new: DataFrame, keys: list[str], n_new: int) -> DataFrame:
+    """The rows of ``old`` whose key none of the ``n_new`` rows of ``new`` has.
+
+    Spark judges ``new`` by the size of its files, which may be a twentieth of what its rows
+    take in memory. So many rows are always shuffled, never gathered and sent to every task.
+    """
+    new = new.alias("new") if n_new <= FEW_ROWS else new.alias("new").hint("merge")
+    return old.alias("old").join(new, null_safe_match("old", "new", keys), "left_anti")
+
+
 def _sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
@@ -357,9 +369,7 @@ class TableStore:
             existing = self.spark.table(name).select(*columns)
             if parts:
                 existing = existing.where(partition_filter(parts, touched))
-            kept = existing.alias("old").join(
-                staged.alias("new"), null_safe_match("old", "new", keys), "left_anti"
-            )
+            kept = rows_without_match(existing, staged, keys, sum(r["rows"] for r in touched))
             merged = kept.unionByName(staged.where("NOT _gone").drop("_gone"))
             folder = self._new_folder(name)
             if parts:

@@ -5,7 +5,13 @@ import os
 import pytest
 
 from rillet.session import scratch_path
-from rillet.store import ColumnTypeError, DuplicateKeyError, TableStore
+from rillet.store import (
+    FEW_ROWS,
+    ColumnTypeError,
+    DuplicateKeyError,
+    TableStore,
+    rows_without_match,
+)
 
 SCHEMA = "zip int, ts int, yyyy_mm string, v int"
 
@@ -213,3 +219,11 @@ def test_partition_values_that_paths_escape(spark, store):
 def test_tables_are_found_in_sql(spark, store):
     store.replace("db.d", spark.createDataFrame([(1, 1, "a", 5)], SCHEMA), "derived")
     assert spark.sql("SELECT sum(v) AS s FROM db.d").first().s == 5
+
+
+def test_many_new_rows_are_not_broadcast(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    new = spark.range(FEW_ROWS + 1).selectExpr("nullif(cast(id + 2 as int), 3) AS k")
+    kept = rows_without_match(old, new, ["k"], FEW_ROWS + 1)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in kept.collect()] == [(1, "a")]

@@ -123,3 +123,25 @@ def test_lost_windows_around_the_last_second(spark):
     found = {r.id: (r.lost_pickup_windows, r.lost_dropoff_windows)
              for r in trips_with_lost_windows(trips).collect()}
     assert found == {1: (1, 0), 2: (3, 0), 3: (4, 1), 4: (4, 1)}
+
+
+def test_batches_are_joined_without_broadcasts(spark, monkeypatch):
+    plans = []
+    merge = TableStore.merge
+
+    def recorded(self, name, updates, removed=None):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        merge(self, name, updates, removed)
+
+    monkeypatch.setattr(TableStore, "merge", recorded)
+    store = TableStore(spark, scratch_path(spark, "test-batches"))
+    rows = [(at(2016, 1, 5, hour), 10.0, 7) for hour in range(20)]
+    trips = spark.createDataFrame(
+        rows, "tpep_pickup_datetime timestamp, fare_amount double, pickup_zip int"
+    )
+    for batch in ("one", "two"):
+        feature_upkeep.add_trips(store, feature_upkeep.PICKUPS, trips, batch)
+    assert len(plans) == 2  # the panes and the features of the second batch
+    assert all("Join" in plan and "Broadcast" not in plan for plan in plans)
+    counts = store.read(feature_upkeep.PICKUPS.table).select("count_trips_window_1h_pickup_zip")
+    assert {r[0] for r in counts.collect()} == {2}
